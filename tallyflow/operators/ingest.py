@@ -92,8 +92,9 @@ def classify(records: DataFrame) -> DataFrame:
 
     Columns: the record's topic, partition, offset and publish_time; ``reason``;
     ``raw_value`` (body text, invalid bytes replaced); ``event_time_utc``
-    (microseconds); and the event columns of :data:`ACCEPTED_COLUMNS` plus
-    ``source``.
+    (microseconds); the event columns of :data:`ACCEPTED_COLUMNS`; ``source``;
+    ``body``, the decoded top-level fields, for reports on other keys; and the
+    record's ``value``.
     """
     d = decode(records)
     f = F.col("_fields")
@@ -129,12 +130,14 @@ def classify(records: DataFrame) -> DataFrame:
         money.refund_amount(t, amount).alias("refund_amount"),
         F.col("_text").alias("payload_json"),
         src,
+        f.alias("body"),
+        "value",
     )
 
 
 def accepted(classified: DataFrame) -> DataFrame:
     """Accepted events, keeping ``publish_time`` and ``source`` for reports."""
-    return classified.where(F.col("reason").isNull()).drop("reason", "raw_value", "event_time_utc")
+    return classified.where(F.col("reason").isNull()).drop("reason", "raw_value", "event_time_utc", "value")
 
 
 def rejected(classified: DataFrame) -> DataFrame:
