@@ -12,10 +12,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.operators import rollup
@@ -48,13 +49,22 @@ class IngestTables:
         return f"{self.root}/progress"
 
 
-def write_batch(tables: IngestTables, classified: DataFrame, batch_id: Column, ingest_time: Column) -> dict:
+def write_batch(
+    tables: IngestTables,
+    classified: DataFrame,
+    batch_id: Column,
+    ingest_time: Column,
+    after_step: Callable[[str], None] | None = None,
+) -> dict:
     """Write one batch of classified records to the three tables; returns the batch's counts.
 
     Each table's partitions for this batch are replaced, so running the same
-    batch again (same ``batch_id``, same records) changes nothing. ``classified``
-    should be persisted by the caller: it feeds three writes.
+    batch again (same ``batch_id``, same records) changes nothing. The
+    classified records are persisted while they feed the three writes.
+    ``after_step`` is called with ``"raw_events"``, ``"metric_states"`` and
+    ``"rejects"`` after each write (a hook for stopping a run part way).
     """
+    after_step = after_step or (lambda step: None)
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         events = classified.where(F.col("reason").isNull())
@@ -76,16 +86,19 @@ def write_batch(tables: IngestTables, classified: DataFrame, batch_id: Column, i
             batch_id.cast("long").alias("batch_id"),
         )
         write_partitions(raw, tables.raw_events, ("month", "batch_id"), ("topic", "partition", "offset"))
-        write_states(tables, events, batch_id)
+        after_step("raw_events")
+        state_rows = write_states(tables, events, batch_id)
+        after_step("metric_states")
         rejects = classified.where(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "publish_time", "reason", "raw_value", batch_id.cast("long").alias("batch_id")
         )
         write_partitions(rejects, tables.rejects, ("batch_id",), ("topic", "partition", "offset"))
+        after_step("rejects")
         counts = classified.agg(
             F.count_if(F.col("reason").isNull()).alias("accepted"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         ).first()
-        return {"accepted": counts["accepted"], "rejected": counts["rejected"]}
+        return {"accepted": counts["accepted"], "rejected": counts["rejected"], "state_rows": state_rows}
     finally:
         classified.unpersist()
 
@@ -182,10 +195,13 @@ def backlog_batch(publish_time: str = "publish_time") -> Column:
     return F.date_format(F.col(publish_time), "yyyyMMdd").cast("long")
 
 
-def write_states(tables: IngestTables, events: DataFrame, batch_id: Column) -> None:
-    """Append-style partial states per batch (each batch's partitions replaced)."""
+def write_states(tables: IngestTables, events: DataFrame, batch_id: Column) -> int:
+    """Partial states per batch (each batch's partitions replaced); returns the state rows written."""
     states = rollup.build_states(events, batch=batch_id.cast("long")).withColumn("month", month_of("time_window"))
-    write_partitions(states, tables.metric_states, ("month", "batch_id"), STATE_KEY)
+    observed = Observation("state_rows")
+    rows = states.observe(observed, F.count(F.lit(1)).alias("rows"))
+    write_partitions(rows, tables.metric_states, ("month", "batch_id"), STATE_KEY)
+    return int(observed.get["rows"])
 
 
 def compact_states(spark: SparkSession, source: str, target: str) -> DataFrame:
