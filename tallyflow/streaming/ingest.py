@@ -66,6 +66,7 @@ def ingest_batch(
             F.lit(counts["accepted"]).cast("long").alias("accepted"),
             F.lit(counts["rejected"]).cast("long").alias("rejected"),
             F.lit(counts["state_rows"]).cast("long").alias("state_rows"),
+            F.current_timestamp().alias("written_at"),
         )
         write_partitions(progress, tables.progress, ("batch_id",))
         log.info("batch %s: %s accepted, %s rejected, %s state rows", batch_id, counts["accepted"],
