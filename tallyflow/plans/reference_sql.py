@@ -1,0 +1,212 @@
+"""DuckDB SQL stating what several jobs return, over the input tables registered as views by name.
+
+Used as an independent check of the Spark jobs: DuckDB's own JSON reader and
+regular expressions decode the topic records, so a mismatch points at a rule
+read two ways. Timestamps are naive UTC.
+"""
+
+from __future__ import annotations
+
+# Both topic logs, every record, with its body decoded as a JSON object (or null).
+DECODED_RECORDS = r"""
+records AS (
+    SELECT topic, "partition", "offset", timezone('UTC', publish_time) AS publish_time, value FROM order_topic_log
+    UNION ALL
+    SELECT topic, "partition", "offset", timezone('UTC', publish_time) AS publish_time, value FROM payment_topic_log
+),
+texts AS (SELECT *, try(decode(value)) AS body FROM records),
+objects AS (
+    SELECT *,
+        CASE WHEN body IS NOT NULL AND json_valid(body)
+             THEN CASE WHEN json_type(body::JSON) = 'OBJECT' THEN body::JSON END END AS j
+    FROM texts
+),
+fields AS (
+    SELECT *,
+        json_type(j, '$.event_time') AS et_type,
+        j->>'$.event_time' AS et,
+        json_type(j, '$.amount') AS amount_type,
+        j->>'$.amount' AS amount_text,
+        j->>'$.event_type' AS raw_type,
+        j->>'$.source' AS source
+    FROM objects
+),
+times AS (
+    SELECT *,
+        coalesce(
+            regexp_extract(et, '^(\d{4})-(\d{2})-(\d{2})(?:[T ]([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:[.,](\d+))?)?(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?)?$',
+                ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'z']),
+            NULL) AS ext,
+        regexp_extract(et, '^(\d{4})(\d{2})(\d{2})T([01]\d|2[0-3])([0-5]\d)([0-5]\d)?(?:[.,](\d+))?(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?$',
+                ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'z']) AS cmp
+    FROM fields
+),
+parts AS (
+    SELECT *, CASE WHEN et_type = 'VARCHAR' AND ext.y <> '' THEN ext
+                   WHEN et_type = 'VARCHAR' AND cmp.y <> '' THEN cmp END AS p
+    FROM times
+),
+parsed AS (
+    SELECT *,
+        try(make_timestamp(p.y::BIGINT, p.mo::BIGINT, p.d::BIGINT,
+                           coalesce(nullif(p.h, '')::BIGINT, 0), coalesce(nullif(p.mi, '')::BIGINT, 0),
+                           coalesce(nullif(p.s, '')::DOUBLE, 0)
+                           + coalesce(('0.' || substr(nullif(p.f, '') || '000000', 1, 6))::DOUBLE, 0)))
+        - to_minutes(CASE WHEN p.z IS NULL OR p.z IN ('', 'Z') THEN 0
+                          ELSE (CASE WHEN p.z[1] = '-' THEN -1 ELSE 1 END)
+                               * (regexp_replace(p.z, '[^0-9]', '', 'g')[1:2]::BIGINT * 60
+                                  + coalesce(nullif(regexp_replace(p.z, '[^0-9]', '', 'g')[3:4], '')::BIGINT, 0)) END)
+          AS event_time_utc
+    FROM parts
+),
+classified AS (
+    SELECT *,
+        CASE WHEN amount_type IS NULL THEN 0.0
+             WHEN amount_type IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN amount_text::DOUBLE
+             WHEN amount_type = 'VARCHAR' THEN try_cast(amount_text AS DOUBLE) END AS amount,
+        (raw_type = 'order' AND source IN ('LowLoadTest', 'HighLoadTest')) AS earns,
+        (raw_type = 'payment_refund') AS refunds
+    FROM parsed
+),
+outcomes AS (
+    SELECT *,
+        CASE WHEN j IS NULL THEN 'malformed_json'
+             WHEN et_type IS NULL OR et_type = 'NULL' OR (et_type = 'VARCHAR' AND et = '') THEN 'missing_event_time'
+             WHEN event_time_utc IS NULL THEN 'bad_event_time'
+             WHEN (coalesce(earns, false) OR coalesce(refunds, false)) AND amount IS NULL THEN 'bad_amount' END AS reason
+    FROM classified
+),
+accepted AS (
+    SELECT topic, "partition", "offset", publish_time,
+        j->>'$.event_id' AS event_id,
+        date_trunc('second', event_time_utc) AS event_time,
+        coalesce(raw_type, 'None') AS event_type,
+        CASE WHEN json_exists(j, '$.dimension_channel') THEN coalesce(j->>'$.dimension_channel', 'None') ELSE 'Unknown' END AS dimension_channel,
+        CASE WHEN json_exists(j, '$.order_id') THEN coalesce(j->>'$.order_id', 'None') ELSE '' END AS order_id,
+        CASE WHEN json_exists(j, '$.user_id') THEN coalesce(j->>'$.user_id', 'None') ELSE '' END AS user_id,
+        amount,
+        CASE WHEN coalesce(earns, false) THEN amount ELSE 0.0 END AS gmv,
+        CASE WHEN coalesce(refunds, false) THEN amount ELSE 0.0 END AS refund_amount,
+        body AS payload_json
+    FROM outcomes WHERE reason IS NULL
+),
+state_totals AS (
+    SELECT date_trunc('minute', event_time) AS time_window, topic AS event_source, event_type, dimension_channel,
+        count(*)::BIGINT AS total_events_count,
+        round(sum(gmv), 2) AS total_gmv_sum,
+        round(sum(refund_amount), 2) AS total_refund_sum,
+        count_if(event_type = 'payment_refund')::BIGINT AS total_refunded_order_count,
+        count(DISTINCT user_id)::BIGINT AS unique_users_count,
+        count(DISTINCT order_id)::BIGINT AS unique_orders_count
+    FROM accepted GROUP BY ALL
+),
+kpi_sums AS (
+    SELECT time_window, dimension_channel,
+        sum(total_events_count)::BIGINT AS total_events_count,
+        round(sum(total_gmv_sum), 2) AS total_gmv_sum,
+        round(sum(total_refund_sum), 2) AS total_refund_sum,
+        sum(total_refunded_order_count)::BIGINT AS total_refunded_order_count,
+        max(unique_orders_count)::BIGINT AS unique_orders_count,
+        max(unique_users_count)::BIGINT AS unique_users_count
+    FROM state_totals GROUP BY ALL
+),
+kpis AS (
+    SELECT *,
+        CASE WHEN total_gmv_sum > 0 THEN total_refund_sum / total_gmv_sum ELSE 0.0 END AS gmv_refund_rate_ratio,
+        CASE WHEN total_events_count > 0 THEN total_refunded_order_count / total_events_count ELSE 0.0 END AS order_refund_rate_ratio
+    FROM kpi_sums
+)
+"""
+
+ACCEPTED_EVENTS = """SELECT topic, "partition", "offset", event_id, event_time, event_type, dimension_channel, order_id,
+    user_id, amount, gmv, refund_amount, payload_json FROM accepted"""
+
+REJECT_REASONS = """SELECT topic, "partition", "offset", publish_time, reason FROM outcomes WHERE reason IS NOT NULL"""
+
+STATE_KEY_TOTALS = "SELECT * FROM state_totals"
+
+CHANNEL_MINUTE_KPIS = "SELECT * FROM kpis"
+
+TRUE_DISTINCT_KPIS = """
+SELECT {name}, dimension_channel, total_events_count, total_gmv_sum, total_refund_sum, total_refunded_order_count,
+    unique_orders_count, unique_users_count,
+    CASE WHEN total_gmv_sum > 0 THEN total_refund_sum / total_gmv_sum ELSE 0.0 END AS gmv_refund_rate_ratio,
+    CASE WHEN total_events_count > 0 THEN total_refunded_order_count / total_events_count ELSE 0.0 END AS order_refund_rate_ratio
+FROM (
+    SELECT {window} AS {name}, dimension_channel,
+        count(*)::BIGINT AS total_events_count,
+        round(sum(gmv), 2) AS total_gmv_sum,
+        round(sum(refund_amount), 2) AS total_refund_sum,
+        count_if(event_type = 'payment_refund')::BIGINT AS total_refunded_order_count,
+        count(DISTINCT order_id)::BIGINT AS unique_orders_count,
+        count(DISTINCT user_id)::BIGINT AS unique_users_count
+    FROM accepted GROUP BY ALL
+)"""
+
+UNIQUE_USERS_PER_MINUTE = """SELECT date_trunc('minute', event_time) AS minute_window,
+    count(DISTINCT user_id)::BIGINT AS unique_users_count FROM accepted GROUP BY ALL"""
+
+UNIQUE_ORDERS_PER_MINUTE = """SELECT date_trunc('minute', event_time) AS minute_window,
+    count(DISTINCT order_id)::BIGINT AS unique_orders_count FROM accepted GROUP BY ALL"""
+
+TOP_GMV_MINUTES = """SELECT row_number() OVER (ORDER BY total_gmv_sum DESC, time_window DESC, dimension_channel)::INTEGER AS rank,
+    time_window, dimension_channel, total_gmv_sum, total_events_count
+FROM kpis ORDER BY rank LIMIT 10"""
+
+INGEST_PROGRESS = """SELECT coalesce(topic, 'ALL') AS topic, count(*)::BIGINT AS records_read,
+    count_if(reason IS NULL)::BIGINT AS accepted, count_if(reason IS NOT NULL)::BIGINT AS rejected
+FROM outcomes GROUP BY ROLLUP (topic)"""
+
+PARTITION_OFFSET_PROGRESS = """SELECT topic, "partition", count(*)::BIGINT AS records, min("offset") AS min_offset,
+    max("offset") AS max_offset, (max("offset") - min("offset") + 1 - count(*))::BIGINT AS missing_offsets,
+    timezone('UTC', max(publish_time)) AS last_publish_time
+FROM (SELECT * FROM order_topic_log UNION ALL SELECT * FROM payment_topic_log) GROUP BY ALL"""
+
+RAW_EVENT_COUNT = "SELECT count(*)::BIGINT AS total_count FROM event_store"
+
+RAW_EVENT_COUNT_DEDUPED = """SELECT ((SELECT count(*) FROM (SELECT DISTINCT event_id, event_time FROM event_store
+    WHERE event_id IS NOT NULL)) + (SELECT count(*) FROM event_store WHERE event_id IS NULL))::BIGINT AS total_count"""
+
+DUPLICATE_EVENT_VERSIONS = """SELECT event_id, timezone('UTC', event_time) AS event_time, count(*)::BIGINT AS row_count,
+    count(DISTINCT ingest_time)::BIGINT AS version_count, timezone('UTC', min(ingest_time)) AS first_ingest,
+    timezone('UTC', max(ingest_time)) AS last_ingest, count(DISTINCT payload_json)::BIGINT AS payload_variants
+FROM event_store WHERE event_id IS NOT NULL GROUP BY event_id, event_time HAVING count(*) >= 2"""
+
+MONTH_PARTITION_COUNTS = """SELECT (year(timezone('UTC', event_time)) * 100 + month(timezone('UTC', event_time)))::INTEGER AS month,
+    count(*)::BIGINT AS stored_rows,
+    (count(DISTINCT (event_id, event_time)) FILTER (WHERE event_id IS NOT NULL) + count_if(event_id IS NULL))::BIGINT AS deduped_rows
+FROM event_store GROUP BY 1"""
+
+EVENT_ID_RESTAMPS = """SELECT event_id, count(DISTINCT event_time)::BIGINT AS time_count,
+    timezone('UTC', min(event_time)) AS first_time, timezone('UTC', max(event_time)) AS last_time,
+    (epoch(max(event_time)) - epoch(min(event_time)))::BIGINT AS spread_seconds
+FROM event_store WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(DISTINCT event_time) >= 2"""
+
+
+def over_logs(select: str) -> str:
+    """A SELECT over the decoded-records CTEs (``accepted``, ``outcomes``, ``state_totals``, ``kpis``)."""
+    return "WITH " + DECODED_RECORDS.strip() + "\n" + select
+
+
+def statements() -> dict[str, str]:
+    """Job name -> DuckDB SQL stating its result."""
+    return {
+        "accepted_events": over_logs(ACCEPTED_EVENTS),
+        "state_key_totals": over_logs(STATE_KEY_TOTALS),
+        "channel_minute_kpis": over_logs(CHANNEL_MINUTE_KPIS),
+        "channel_minute_kpis_true_distinct": over_logs(
+            TRUE_DISTINCT_KPIS.format(window="date_trunc('minute', event_time)", name="time_window")),
+        "hourly_channel_kpis": over_logs(
+            TRUE_DISTINCT_KPIS.format(window="date_trunc('hour', event_time)", name="hour_window")),
+        "daily_channel_kpis": over_logs(TRUE_DISTINCT_KPIS.format(window="CAST(event_time AS DATE)", name="day")),
+        "unique_users_per_minute": over_logs(UNIQUE_USERS_PER_MINUTE),
+        "unique_orders_per_minute": over_logs(UNIQUE_ORDERS_PER_MINUTE),
+        "top_gmv_minutes": over_logs(TOP_GMV_MINUTES),
+        "ingest_progress": over_logs(INGEST_PROGRESS),
+        "partition_offset_progress": PARTITION_OFFSET_PROGRESS,
+        "raw_event_count": RAW_EVENT_COUNT,
+        "raw_event_count_deduped": RAW_EVENT_COUNT_DEDUPED,
+        "duplicate_event_versions": DUPLICATE_EVENT_VERSIONS,
+        "month_partition_counts": MONTH_PARTITION_COUNTS,
+        "event_id_restamps": EVENT_ID_RESTAMPS,
+    }

@@ -1,0 +1,34 @@
+import pytest
+
+from tallyflow.plans import logs, reference_sql, states, store
+from tests.compare import assert_same, duck
+
+JOBS = {
+    "accepted_events": logs.accepted_events,
+    "state_key_totals": logs.state_key_totals,
+    "channel_minute_kpis": states.channel_minute_kpis,
+    "channel_minute_kpis_true_distinct": logs.channel_minute_kpis_true_distinct,
+    "hourly_channel_kpis": logs.hourly_channel_kpis,
+    "daily_channel_kpis": logs.daily_channel_kpis,
+    "unique_users_per_minute": logs.unique_users_per_minute,
+    "unique_orders_per_minute": logs.unique_orders_per_minute,
+    "top_gmv_minutes": logs.top_gmv_minutes,
+    "ingest_progress": logs.ingest_progress,
+    "partition_offset_progress": logs.partition_offset_progress,
+    "raw_event_count": store.raw_event_count,
+    "raw_event_count_deduped": store.raw_event_count_deduped,
+    "duplicate_event_versions": store.duplicate_event_versions,
+    "month_partition_counts": store.month_partition_counts,
+    "event_id_restamps": store.event_id_restamps,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, name, folder, request):
+    folder = request.getfixturevalue(folder)
+    assert_same(JOBS[name](spark, folder), duck(folder), reference_sql.statements()[name])
+
+
+def test_every_statement_has_a_job():
+    assert set(reference_sql.statements()) == set(JOBS)
