@@ -10,7 +10,7 @@ numbers, free text) is not an event time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ZONE = r"(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)"
@@ -29,33 +29,60 @@ OK = "ok"
 
 
 def _extended(text: Column) -> Column:
-    text = F.regexp_replace(text, COMPACT_WITH_SECONDS, "$1-$2-$3T$4:$5:$6")
-    return F.regexp_replace(text, COMPACT_WITH_MINUTES, "$1-$2-$3T$4:$5")
-
+    """Compact date-times rewritten to the extended form (other text is left as it is)."""
+    compact = F.substring(text, 9, 1) == "T"
+    rewritten = F.regexp_replace(
+        F.regexp_replace(text, COMPACT_WITH_SECONDS, "$1-$2-$3T$4:$5:$6"), COMPACT_WITH_MINUTES, "$1-$2-$3T$4:$5"
+    )
+    return F.when(compact, rewritten).otherwise(text)
 
-def _group(text: Column, i: int) -> Column:
-    return F.nullif(F.regexp_extract(text, EXTENDED_FORM, i), F.lit(""))
 
+def with_event_time(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Adds ``out``: the UTC instant (with microseconds) that column ``text`` denotes, or null when not valid.
 
-def parse_event_time(text: Column) -> Column:
-    """The UTC instant the text denotes, with microseconds; null when not valid."""
-    t = _extended(text)
-    year, month, day = (_group(t, i).cast("int") for i in (1, 2, 3))
-    hour, minute = (F.coalesce(_group(t, i).cast("int"), F.lit(0)) for i in (4, 5))
-    fraction = F.substring(F.concat(F.coalesce(_group(t, 7), F.lit("")), F.lit("000000")), 1, 6)
-    seconds = F.concat(F.coalesce(_group(t, 6), F.lit("00")), F.lit("."), fraction).cast("decimal(8,6)")
-    wall = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
-    zone = F.coalesce(_group(t, 8), F.lit("Z"))
-    zone_digits = F.regexp_replace(zone, r"[^0-9]", "")
-    offset_minutes = F.when(zone == "Z", F.lit(0)).otherwise(
+    Built in stages of their own projections, so each regular expression runs
+    once per row: validate the extended form, then slice the fixed-position
+    fields and match only the short tail for fraction and zone.
+    """
+    t = F.col("_et_norm")
+    staged = df.select("*", _extended(F.col(text)).alias("_et_norm"))
+    staged = staged.select(
+        "*",
+        t.rlike(EXTENDED_FORM).alias("_et_ok"),
+        F.when(F.substring(t, 17, 1) == ":", F.substring(t, 20, 64))
+        .when(F.length(t) > 10, F.substring(t, 17, 64))
+        .otherwise(F.lit(""))
+        .alias("_et_tail"),
+    )
+    tail = F.col("_et_tail")
+    staged = staged.select(
+        "*",
+        F.regexp_extract(tail, r"^[.,](\d+)", 1).alias("_et_fraction"),
+        F.regexp_extract(tail, r"(Z|[+-][0-9:]+)$", 1).alias("_et_zone"),
+    )
+    has_time = F.length(t) > 10
+    hour = F.when(has_time, F.substring(t, 12, 2).cast("int")).otherwise(F.lit(0))
+    minute = F.when(has_time, F.substring(t, 15, 2).cast("int")).otherwise(F.lit(0))
+    second = F.when(F.substring(t, 17, 1) == ":", F.substring(t, 18, 2)).otherwise(F.lit("00"))
+    fraction = F.substring(F.concat(F.col("_et_fraction"), F.lit("000000")), 1, 6)
+    seconds = F.concat(second, F.lit("."), fraction).cast("decimal(8,6)")
+    wall = F.try_make_timestamp(
+        F.substring(t, 1, 4).cast("int"), F.substring(t, 6, 2).cast("int"), F.substring(t, 9, 2).cast("int"),
+        hour, minute, seconds, F.lit("UTC"),
+    )
+    zone = F.col("_et_zone")
+    digits = F.regexp_replace(zone, ":", "")
+    offset_minutes = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
         F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
         * (
-            F.substring(zone_digits, 1, 2).cast("int") * 60
-            + F.coalesce(F.nullif(F.substring(zone_digits, 3, 2), F.lit("")).cast("int"), F.lit(0))
+            F.substring(digits, 2, 2).cast("int") * 60
+            + F.when(F.length(digits) > 3, F.substring(digits, 4, 2).cast("int")).otherwise(F.lit(0))
         )
     )
     utc = F.timestamp_micros(F.unix_micros(wall) - offset_minutes.cast("long") * F.lit(60_000_000))
-    return F.when(t.rlike(EXTENDED_FORM), utc)
+    return staged.select("*", F.when(F.col("_et_ok"), utc).alias(out)).drop(
+        "_et_norm", "_et_ok", "_et_tail", "_et_fraction", "_et_zone"
+    )
 
 
 def event_time_status(text: Column, parsed: Column) -> Column:

@@ -48,22 +48,33 @@ ACCEPTED_COLUMNS = [
 REJECTED_COLUMNS = ["topic", "partition", "offset", "publish_time", "reason", "raw_value"]
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Records spread over the session's cores when the scan yields fewer splits than that.
+
+    Decoding is CPU-bound. A large input already arrives in many splits and
+    is left as it is (no shuffle); only an input of a few small files is
+    redistributed, which is cheap because it is small.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.isStreaming or records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Records with ``_text`` (UTF-8 body or null) and ``_fields`` (top-level key -> text, or null).
 
-    ``_fields`` is computed in a projection of its own and referenced by name,
-    so the optimizer keeps one JSON parse per record.
+    The parsed map comes out of a one-row generator: Catalyst pushes no
+    filter on ``_fields`` below a Generate, so the parse runs once per record
+    instead of once per reference in later filters.
     """
     with_text = records.select("*", body_text(F.col("value")).alias("_text"))
-    # The parsed map comes out of a one-row generator: Catalyst pushes no
-    # filter on _fields below a Generate, so the parse runs once per record
-    # instead of once per reference in later filters.
     return with_text.select("*", F.explode(F.array(body_fields(F.col("_text")))).alias("_fields"))
 
 
 def decoded_fields(records: DataFrame) -> DataFrame:
     """Each record's top-level fields as text; ``decoded`` false and fields null for bad bodies."""
-    d = decode(records)
+    d = decode(spread(records))
     f = F.col("_fields")
     return d.select(
         *RECORD_KEY,
@@ -95,29 +106,33 @@ def classify(records: DataFrame) -> DataFrame:
     (microseconds); the event columns of :data:`ACCEPTED_COLUMNS`; ``source``;
     ``body``, the decoded top-level fields, for reports on other keys; and the
     record's ``value``.
+
+    The reason comes out of a one-row generator as well, so a filter on it
+    (accepted or rejected) runs after the parse instead of repeating it.
     """
-    d = decode(records)
+    d = decode(spread(records))
     f = F.col("_fields")
-    time_text = field(f, "event_time")
-    parsed = d.select(
+    d = d.select(
         "*",
-        et.parse_event_time(time_text).alias("event_time_utc"),
+        field(f, "event_time").alias("_time_text"),
         money.amount_from(f).alias("amount"),
         field(f, "event_type").alias("_type"),
         field(f, "source").alias("source"),
     )
+    d = et.with_event_time(d, "_time_text", "event_time_utc")
     t, src, amount = F.col("_type"), F.col("source"), F.col("amount")
-    time_status = et.event_time_status(field(f, "event_time"), F.col("event_time_utc"))
+    time_status = et.event_time_status(F.col("_time_text"), F.col("event_time_utc"))
     reason = (
         F.when(f.isNull(), F.lit(MALFORMED_JSON))
         .when(time_status != et.OK, time_status)
         .when(money.needs_amount(t, src) & amount.isNull(), F.lit(BAD_AMOUNT))
     )
-    return parsed.select(
+    d = d.select("*", F.explode(F.array(reason)).alias("reason"))
+    return d.select(
         *RECORD_KEY,
         "publish_time",
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), readable_text(F.col("value"))).alias("raw_value"),
+        "reason",
+        F.when(F.col("reason").isNotNull(), readable_text(F.col("value"))).alias("raw_value"),
         "event_time_utc",
         field(f, "event_id").alias("event_id"),
         et.whole_seconds(F.col("event_time_utc")).alias("event_time"),
@@ -156,13 +171,13 @@ def rejected_messages(records: DataFrame) -> DataFrame:
 
 def parsed_event_times(records: DataFrame) -> DataFrame:
     """For records whose body is a JSON object: the UTC event time (microseconds) and its status."""
-    d = decode(records).where(F.col("_fields").isNotNull())
-    text = field(F.col("_fields"), "event_time")
-    parsed = d.select("*", et.parse_event_time(text).alias("event_time_utc"))
+    d = decode(spread(records)).where(F.col("_fields").isNotNull())
+    d = d.select("*", field(F.col("_fields"), "event_time").alias("_time_text"))
+    parsed = et.with_event_time(d, "_time_text", "event_time_utc")
     return parsed.select(
         *RECORD_KEY,
         "event_time_utc",
-        et.event_time_status(field(F.col("_fields"), "event_time"), F.col("event_time_utc")).alias("status"),
+        et.event_time_status(F.col("_time_text"), F.col("event_time_utc")).alias("status"),
     )
 
 
