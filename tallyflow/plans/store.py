@@ -73,9 +73,21 @@ def new_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.raw_rows(log_events(spark, tables_dir), F.current_timestamp())
 
 
-def event_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge accepted log events into the stored table; the newest version of every event wins."""
+def compacted_store(spark: SparkSession, tables_dir: str) -> str:
+    """A month-partitioned copy of the store with every event at its newest version; returns its folder."""
     path = provisioned_store(spark, tables_dir)
+    stores.compact_event_store(spark, path)
+    return path
+
+
+def event_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge accepted log events into the stored table; the newest version of every event wins.
+
+    The store is compacted first (only months holding duplicates are
+    rewritten), so the merged table keeps one version of every event in
+    every month, touched by the new rows or not.
+    """
+    path = compacted_store(spark, tables_dir)
     return stores.upsert_event_store(spark, path, new_raw_rows(spark, tables_dir)).select(*RAW_EVENT_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import rollup
 from tallyflow.plans.logs import topic_records
-from tallyflow.plans.store import event_store, provisioned_store
+from tallyflow.plans.store import compacted_store
 from tallyflow.schemas import INGESTED_EVENT_COLUMNS, RAW_EVENT_COLUMNS
 from tallyflow.session import new_run_dir
 from tallyflow.sources.topics import land_in_publish_order, read_topic_stream
@@ -129,7 +129,7 @@ def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_event_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each micro-batch of accepted events into the stored event table; returns the table."""
     run = new_run_dir(spark, "stream-upsert")
-    store_path = provisioned_store(spark, tables_dir)
+    store_path = compacted_store(spark, tables_dir)
     stream = replayed_stream(spark, tables_dir, run)
     live.start(stream, live.upsert_store_batch(store_path, f"{run}/clock"), f"{run}/checkpoint",
                output_mode="append").awaitTermination()

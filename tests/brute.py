@@ -70,6 +70,7 @@ def classify(record: dict) -> dict:
     """Outcome of one record: reason None for accepted events, with the event fields."""
     text, obj = decode(record["value"])
     out = {k: record[k] for k in ("topic", "partition", "offset", "publish_time")}
+    out["value"] = record["value"]
     if obj is None:
         return {**out, "reason": "malformed_json"}
     t, status = parse_time(obj.get("event_time"))
@@ -104,4 +105,5 @@ def classify(record: dict) -> dict:
         "refund_amount": amount if refund else 0.0,
         "payload_json": text,
         "source": None if source is None else as_text(source),
+        "obj": obj,
     }
