@@ -64,4 +64,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used before a job overwrites partitions of a table it also reads.
     """
+    from tallyflow.session import shared_root
+
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
