@@ -66,7 +66,7 @@ def decode(records: DataFrame) -> DataFrame:
 
     The parsed map comes out of a one-row generator: Catalyst pushes no
     filter on ``_fields`` below a Generate, so the parse runs once per record
-    instead of once per reference in later filters.
+    instead of once per use in later filters.
     """
     with_text = records.select("*", body_text(F.col("value")).alias("_text"))
     return with_text.select("*", F.explode(F.array(body_fields(F.col("_text")))).alias("_fields"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions import money
 from tallyflow.functions.channels import close_to_known, is_known
 from tallyflow.functions.json_body import field, nested_text
-from tallyflow.operators.rollup import minute
+from tallyflow.operators.rollup import minute, rollup_with
 from tallyflow.tables.layout import month_of
 
 
@@ -28,6 +28,25 @@ def ingest_progress(classified: DataFrame) -> DataFrame:
     )
 
 
+def stored_progress(raw_events: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Records read, accepted and rejected per topic plus ``ALL``, from the stored events and quarantine."""
+    outcomes = raw_events.select("topic", F.lit(True).alias("ok")).unionByName(
+        rejects.select("topic", F.lit(False).alias("ok"))
+    )
+    out = outcomes.rollup("topic").agg(
+        F.count(F.lit(1)).alias("records_read"),
+        F.count_if(F.col("ok")).alias("accepted"),
+        F.count_if(~F.col("ok")).alias("rejected"),
+        F.grouping("topic").alias("_total"),
+    )
+    return out.select(
+        F.when(F.col("_total") == 1, F.lit("ALL")).otherwise(F.col("topic")).alias("topic"),
+        "records_read",
+        "accepted",
+        "rejected",
+    )
+
+
 def reject_reasons_hourly(classified: DataFrame) -> DataFrame:
     """Rejected records per publish hour, topic and reason, with their share of that hour's records."""
     hour = F.date_trunc("hour", F.col("publish_time"))
@@ -191,18 +210,10 @@ def payment_status_counts(events: DataFrame) -> DataFrame:
 def custom_dimension_rollup(events: DataFrame) -> DataFrame:
     """Per-minute totals with an extra dimension (``region``) and an extra summed measure (``shipping_fee``)."""
     body = F.col("body")
-    region = F.coalesce(field(body, "region"), F.lit("N/A"))
-    fee = F.coalesce(field(body, "shipping_fee").try_cast("double"), F.lit(0.0))
-    return events.groupBy(
-        minute().alias("time_window"),
-        F.col("topic").alias("event_source"),
-        "event_type",
-        "dimension_channel",
-        region.alias("region"),
-    ).agg(
-        F.count(F.lit(1)).alias("total_events_count"),
-        money.cents(F.sum("gmv")).alias("total_gmv_sum"),
-        money.cents(F.sum(fee)).alias("total_shipping_fee"),
+    return rollup_with(
+        events,
+        dimensions={"region": F.coalesce(field(body, "region"), F.lit("N/A"))},
+        measures={"total_shipping_fee": F.coalesce(field(body, "shipping_fee").try_cast("double"), F.lit(0.0))},
     )
 
 

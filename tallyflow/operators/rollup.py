@@ -108,6 +108,24 @@ def distinct_kpis(events: DataFrame, window: Column, window_name: str) -> DataFr
     return with_rates(out).select(window_name, "dimension_channel", *KPI_VIEW_ORDER)
 
 
+def rollup_with(events: DataFrame, dimensions: dict[str, Column] | None = None,
+                measures: dict[str, Column] | None = None) -> DataFrame:
+    """Per-minute totals by the state key plus extra dimensions, with extra summed measures.
+
+    ``dimensions`` and ``measures`` map output names to columns computed from
+    the events (for example from their ``body``); measures are summed and
+    rounded to cents like GMV. Summing the result over the extra dimensions
+    gives the state totals' counts and sums.
+    """
+    dimensions, measures = dimensions or {}, measures or {}
+    keys = state_key_columns(events) + [c.alias(n) for n, c in dimensions.items()]
+    return events.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_events_count"),
+        cents(F.sum("gmv")).alias("total_gmv_sum"),
+        *[cents(F.sum(c)).alias(n) for n, c in measures.items()],
+    )
+
+
 def sketch_id(col: str) -> Column:
     return F.concat(F.lit(SKETCH_ID_PREFIX), F.col(col))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.operators import ingest, rollup
+from tallyflow.operators import ingest, reports, rollup
 from tallyflow.plans.logs import classified_records, events, topic_records
 from tallyflow.schemas import INGESTED_EVENT_COLUMNS
 from tallyflow.session import new_run_dir
@@ -28,10 +28,21 @@ def register_views(spark: SparkSession, states: DataFrame, raw: DataFrame | None
 
 
 def ingest_backlog(spark: SparkSession, tables_dir: str, tables: stores.IngestTables) -> dict:
-    """Load both topic logs as a backlog, one batch per publish day, into the ingest tables."""
-    return stores.write_batch(
-        tables, classified_records(spark, tables_dir), stores.backlog_batch(), F.current_timestamp()
-    )
+    """Load both topic logs as a backlog, one batch per publish day, into the ingest tables.
+
+    Each batch's counts are stored in the progress table and logged with the running totals.
+    """
+    now = spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
+    counts = stores.write_batch(tables, classified_records(spark, tables_dir), stores.backlog_batch(), F.lit(now))
+    stores.record_progress(spark, tables, counts["batches"], now)
+    return counts
+
+
+def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the logs, then report records read, accepted and rejected per topic and in total from what was stored."""
+    tables = stores.IngestTables(new_run_dir(spark, "ingest-progress"))
+    ingest_backlog(spark, tables_dir, tables)
+    return reports.stored_progress(stores.read_raw_events(spark, tables), stores.read_rejects(spark, tables))
 
 
 def batch_ingest_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ event of any age updates its own minute, and no state outlives a batch.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators import ingest
 from tallyflow.tables import stores
-from tallyflow.tables.layout import read_table, write_partitions
-
-log = logging.getLogger(__name__)
-
+from tallyflow.tables.layout import read_table
 
 class StopRequested(RuntimeError):
     """Raised by a stop hook to end a stream part way, as a crash would."""
@@ -34,8 +30,8 @@ def batch_clock(spark: SparkSession, tables: stores.IngestTables, batch_id: int)
     except Exception:  # no progress recorded yet
         done = None
     if done is not None:
-        return F.lit(done["ingest_time"]).cast("timestamp")
-    return F.lit(spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]).cast("timestamp")
+        return done["ingest_time"]
+    return spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
 
 
 def input_files(records: DataFrame) -> list[str]:
@@ -58,19 +54,8 @@ def ingest_batch(
             return
         clock = batch_clock(spark, tables, batch_id)
         hook = (lambda step: stop_hook(batch_id, step)) if stop_hook else None
-        counts = stores.write_batch(tables, ingest.classify(records), F.lit(batch_id), clock, after_step=hook)
-        progress = spark.range(1).select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            clock.alias("ingest_time"),
-            F.array(*[F.lit(f) for f in input_files(records)]).cast("array<string>").alias("input_files"),
-            F.lit(counts["accepted"]).cast("long").alias("accepted"),
-            F.lit(counts["rejected"]).cast("long").alias("rejected"),
-            F.lit(counts["state_rows"]).cast("long").alias("state_rows"),
-            F.current_timestamp().alias("written_at"),
-        )
-        write_partitions(progress, tables.progress, ("batch_id",))
-        log.info("batch %s: %s accepted, %s rejected, %s state rows", batch_id, counts["accepted"],
-                 counts["rejected"], counts["state_rows"])
+        counts = stores.write_batch(tables, ingest.classify(records), F.lit(batch_id), F.lit(clock), after_step=hook)
+        stores.record_progress(spark, tables, counts["batches"], clock, input_files(records))
 
     return write
 

@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from tallyflow.tables.layout import cut_lineage, month_of, read_table, write_par
 
 EVENT_KEY = ["event_id", "event_time"]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IngestTables:
@@ -94,13 +97,52 @@ def write_batch(
         )
         write_partitions(rejects, tables.rejects, ("batch_id",), ("topic", "partition", "offset"))
         after_step("rejects")
-        counts = classified.agg(
+        per_batch = classified.groupBy(batch_id.cast("long").alias("batch_id")).agg(
             F.count_if(F.col("reason").isNull()).alias("accepted"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        ).first()
-        return {"accepted": counts["accepted"], "rejected": counts["rejected"], "state_rows": state_rows}
+        ).collect()
     finally:
         classified.unpersist()
+    states_by_batch = {per_batch[0]["batch_id"]: state_rows} if len(per_batch) == 1 else state_rows_by_batch(
+        tables, [b["batch_id"] for b in per_batch]
+    )
+    batches = [
+        {"batch_id": b["batch_id"], "accepted": b["accepted"], "rejected": b["rejected"],
+         "state_rows": states_by_batch.get(b["batch_id"], 0)}
+        for b in sorted(per_batch, key=lambda b: b["batch_id"])
+    ]
+    return {
+        "accepted": sum(b["accepted"] for b in batches),
+        "rejected": sum(b["rejected"] for b in batches),
+        "state_rows": state_rows,
+        "batches": batches,
+    }
+
+
+def state_rows_by_batch(tables: IngestTables, batch_ids: list[int]) -> dict[int, int]:
+    """State rows stored per batch, read from the batch partitions only."""
+    spark = SparkSession.getActiveSession()
+    rows = read_table(spark, tables.metric_states).where(F.col("batch_id").isin(batch_ids)).groupBy("batch_id").count()
+    return {r["batch_id"]: r["count"] for r in rows.collect()}
+
+
+def record_progress(spark: SparkSession, tables: IngestTables, batches: list[dict], ingest_time,
+                    input_files: list[str] | None = None) -> None:
+    """Store one progress row per batch and log its counts with the running totals."""
+    rows = [
+        (b["batch_id"], ingest_time, b["accepted"], b["rejected"], b["state_rows"], input_files or [])
+        for b in batches
+    ]
+    progress = spark.createDataFrame(
+        rows, "batch_id bigint, ingest_time timestamp, accepted bigint, rejected bigint, state_rows bigint, "
+              "input_files array<string>"
+    ).withColumn("written_at", F.current_timestamp())
+    write_partitions(progress, tables.progress, ("batch_id",))
+    totals = read_table(spark, tables.progress).agg(F.sum("accepted").alias("a"), F.sum("rejected").alias("r")).first()
+    for b in batches:
+        log.info("batch %s: %s accepted, %s rejected, %s state rows", b["batch_id"], b["accepted"], b["rejected"],
+                 b["state_rows"])
+    log.info("ingest totals: %s accepted, %s rejected", totals["a"], totals["r"])
 
 
 def read_raw_events(spark: SparkSession, tables: IngestTables) -> DataFrame:

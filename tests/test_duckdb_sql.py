@@ -1,6 +1,6 @@
 import pytest
 
-from tallyflow.plans import logs, reference_sql, states, store
+from tallyflow.plans import logs, duckdb_sql, states, store
 from tests.compare import assert_same, duck
 
 JOBS = {
@@ -13,7 +13,7 @@ JOBS = {
     "unique_users_per_minute": logs.unique_users_per_minute,
     "unique_orders_per_minute": logs.unique_orders_per_minute,
     "top_gmv_minutes": logs.top_gmv_minutes,
-    "ingest_progress": logs.ingest_progress,
+    "ingest_progress": states.ingest_progress,
     "partition_offset_progress": logs.partition_offset_progress,
     "raw_event_count": store.raw_event_count,
     "raw_event_count_deduped": store.raw_event_count_deduped,
@@ -25,10 +25,10 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, folder, request):
+def test_job_matches_duckdb_sql(spark, name, folder, request):
     folder = request.getfixturevalue(folder)
-    assert_same(JOBS[name](spark, folder), duck(folder), reference_sql.statements()[name])
+    assert_same(JOBS[name](spark, folder), duck(folder), duckdb_sql.statements()[name])
 
 
 def test_every_statement_has_a_job():
-    assert set(reference_sql.statements()) == set(JOBS)
+    assert set(duckdb_sql.statements()) == set(JOBS)

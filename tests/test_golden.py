@@ -81,7 +81,8 @@ def test_two_batches_through_stored_states(spark, scratch):
         counts = stores.write_batch(tables, ingest.classify(records), F.lit(batch_id), F.current_timestamp())
         states = read_table(spark, tables.metric_states).drop("month", "batch_id")
         approx_equal(kpis_of(rollup.channel_view(rollup.finalize_states(states))), want)
-    assert counts == {"accepted": 2, "rejected": 0, "state_rows": 2}
+    assert (counts["accepted"], counts["rejected"], counts["state_rows"]) == (2, 0, 2)
+    assert counts["batches"] == [{"batch_id": 2, "accepted": 2, "rejected": 0, "state_rows": 2}]
     assert stores.read_raw_events(spark, tables).count() == 8
     rejects = {(r.offset, r.reason) for r in stores.read_rejects(spark, tables).collect()}
     assert rejects == {(7, "missing_event_time"), (8, "bad_event_time")}
