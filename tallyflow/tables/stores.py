@@ -28,6 +28,12 @@ EVENT_KEY = ["event_id", "event_time"]
 
 log = logging.getLogger(__name__)
 
+# Columns of classified records that the ingest writes read.
+BATCH_COLUMNS = [
+    "topic", "partition", "offset", "publish_time", "reason", "raw_value", "event_id", "event_time", "event_type",
+    "dimension_channel", "order_id", "user_id", "amount", "gmv", "refund_amount", "payload_json",
+]
+
 
 @dataclass(frozen=True)
 class IngestTables:
@@ -68,7 +74,11 @@ def write_batch(
     ``"rejects"`` after each write (a hook for stopping a run part way).
     """
     after_step = after_step or (lambda step: None)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    # Only what the three writes read is kept: the body is cached once, as text.
+    classified = classified.select(*BATCH_COLUMNS, batch_id.cast("long").alias("_batch")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    batch_id = F.col("_batch")
     try:
         events = classified.where(F.col("reason").isNull())
         raw = events.select(
