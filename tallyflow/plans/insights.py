@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.operators import insights, rollup
+from tallyflow.operators import insights
 from tallyflow.plans import states as state_plans
 from tallyflow.plans.logs import events, kpi_view_exact
-from tallyflow.plans.store import event_store, provisioned_store, write_store_states
+from tallyflow.plans.store import provisioned_store, write_store_states
 from tallyflow.plans.streams import run_ingest
 from tallyflow.operators.store_events import events_from_store
 from tallyflow.session import new_run_dir
-from tallyflow.tables import stores
 from tallyflow.tables.layout import read_table
 
 LATENCY_TARGET_SECONDS = 5.0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators import ingest, reports, rollup
-from tallyflow.plans.logs import classified_records, events, topic_records
+from tallyflow.plans.logs import classified_records, events
 from tallyflow.schemas import INGESTED_EVENT_COLUMNS
 from tallyflow.session import new_run_dir
 from tallyflow.tables import stores

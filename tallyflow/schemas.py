@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql.types import (
     BinaryType,
     ByteType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -64,41 +63,3 @@ INGESTED_EVENT_COLUMNS = [
 
 # The state key of the per-minute metric states.
 STATE_KEY = ["time_window", "event_source", "event_type", "dimension_channel"]
-
-# Per-minute metric states: additive totals and mergeable distinct-count sketches.
-METRIC_STATE = StructType(
-    [
-        StructField("time_window", TimestampType()),
-        StructField("event_source", StringType()),
-        StructField("event_type", StringType()),
-        StructField("dimension_channel", StringType()),
-        StructField("total_events_state", LongType()),
-        StructField("total_gmv_state", DoubleType()),
-        StructField("unique_users_state", BinaryType()),
-        StructField("unique_orders_state", BinaryType()),
-        StructField("refund_sum_state", DoubleType()),
-        StructField("refunded_order_count_state", LongType()),
-    ]
-)
-
-# Columns of the KPI view, in order.
-KPI_COLUMNS = [
-    "total_events_count",
-    "total_gmv_sum",
-    "total_refund_sum",
-    "total_refunded_order_count",
-    "unique_orders_count",
-    "unique_users_count",
-    "gmv_refund_rate_ratio",
-    "order_refund_rate_ratio",
-]
-
-# Finalized state columns, in order, after the state key.
-STATE_TOTAL_COLUMNS = [
-    "total_events_count",
-    "total_gmv_sum",
-    "total_refund_sum",
-    "total_refunded_order_count",
-    "unique_users_count",
-    "unique_orders_count",
-]

@@ -52,14 +52,6 @@ def read_topic_stream(spark: SparkSession, folder: str, glob: str, max_files_per
     )
 
 
-def read_topic_streams(
-    spark: SparkSession, folders: Iterable[str], glob: str = "*.parquet", max_files_per_trigger: int = 1
-) -> DataFrame:
-    """Both topics as one stream: a union of one file stream per topic folder."""
-    streams = [read_topic_stream(spark, f, glob, max_files_per_trigger) for f in folders]
-    return union_topics(streams)
-
-
 def kafka_options(bootstrap_servers: str, topics: Iterable[str] = TOPICS, max_offsets_per_trigger: int = 5000) -> dict:
     """Options for ``readStream.format("kafka")`` over the order and payment topics.
 

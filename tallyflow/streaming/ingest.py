@@ -84,20 +84,3 @@ def batch_input(spark: SparkSession, tables: stores.IngestTables, batch_id: int)
     if row is None or not row["input_files"]:
         raise ValueError(f"batch {batch_id} has no recorded input")
     return spark.read.schema(TOPIC_RECORD).parquet(*row["input_files"])
-
-
-def running_totals(spark: SparkSession, tables: stores.IngestTables) -> DataFrame:
-    """Per batch: accepted, rejected and state rows, with running totals."""
-    from pyspark.sql import Window
-
-    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    p = read_table(spark, tables.progress)
-    return p.select(
-        "batch_id",
-        "ingest_time",
-        "accepted",
-        "rejected",
-        "state_rows",
-        F.sum("accepted").over(upto).alias("accepted_total"),
-        F.sum("rejected").over(upto).alias("rejected_total"),
-    )

@@ -74,6 +74,7 @@ def write_batch(
     ``"rejects"`` after each write (a hook for stopping a run part way).
     """
     after_step = after_step or (lambda step: None)
+    spark = classified.sparkSession
     # Only what the three writes read is kept: the body is cached once, as text.
     classified = classified.select(*BATCH_COLUMNS, batch_id.cast("long").alias("_batch")).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -114,7 +115,7 @@ def write_batch(
     finally:
         classified.unpersist()
     states_by_batch = {per_batch[0]["batch_id"]: state_rows} if len(per_batch) == 1 else state_rows_by_batch(
-        tables, [b["batch_id"] for b in per_batch]
+        spark, tables, [b["batch_id"] for b in per_batch]
     )
     batches = [
         {"batch_id": b["batch_id"], "accepted": b["accepted"], "rejected": b["rejected"],
@@ -129,9 +130,8 @@ def write_batch(
     }
 
 
-def state_rows_by_batch(tables: IngestTables, batch_ids: list[int]) -> dict[int, int]:
+def state_rows_by_batch(spark: SparkSession, tables: IngestTables, batch_ids: list[int]) -> dict[int, int]:
     """State rows stored per batch, read from the batch partitions only."""
-    spark = SparkSession.getActiveSession()
     rows = read_table(spark, tables.metric_states).where(F.col("batch_id").isin(batch_ids)).groupBy("batch_id").count()
     return {r["batch_id"]: r["count"] for r in rows.collect()}
 
@@ -159,10 +159,6 @@ def read_raw_events(spark: SparkSession, tables: IngestTables) -> DataFrame:
     return read_table(spark, tables.raw_events)
 
 
-def read_states(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path)
-
-
 def read_rejects(spark: SparkSession, tables: IngestTables) -> DataFrame:
     return read_table(spark, tables.rejects)
 

@@ -2,7 +2,6 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tallyflow.operators import ingest
 from tallyflow.sources.topics import log_paths, read_topic_logs
