@@ -55,16 +55,16 @@ def batch_ingest_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stores.read_raw_events(spark, tables).select(*INGESTED_EVENT_COLUMNS)
 
 
-def stored_states(spark: SparkSession, tables_dir: str) -> str:
-    """Write per-batch metric states of both logs to a fresh folder; returns its path."""
+def stored_states(spark: SparkSession, tables_dir: str) -> stores.IngestTables:
+    """Write per-batch metric states of both logs (one batch per publish day) to a fresh folder."""
     tables = stores.IngestTables(new_run_dir(spark, "states"))
     stores.write_states(tables, events(spark, tables_dir), stores.backlog_batch())
-    return tables.metric_states
+    return tables
 
 
 def channel_minute_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI view, registered over the stored per-minute metric states."""
-    states = read_table(spark, stored_states(spark, tables_dir))
+    states = stores.current_states(spark, stored_states(spark, tables_dir))
     register_views(spark, states)
     return spark.table(KPI_VIEW)
 
@@ -74,7 +74,7 @@ def channel_kpis_for_range(spark: SparkSession, tables_dir: str, start: str = EX
     """KPI rows of minutes in [start, end), reading only the monthly partitions the range touches."""
     if start >= end:
         raise ValueError("start must be before end")
-    states = read_table(spark, stored_states(spark, tables_dir))
+    states = stores.current_states(spark, stored_states(spark, tables_dir))
     return kpis_for_range(states, start, end)
 
 
@@ -121,10 +121,9 @@ def approx_unique_orders_per_hour(spark: SparkSession, tables_dir: str) -> DataF
 
 def metric_state_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the per-batch states to one mergeable row per key; returns the compacted states finalized."""
-    source = stored_states(spark, tables_dir)
-    target = new_run_dir(spark, "states-compacted")
-    compacted = stores.compact_states(spark, source, target)
-    return rollup.finalize_states(compacted.drop("month"))
+    tables = stored_states(spark, tables_dir)
+    stores.compact_states(spark, tables)
+    return rollup.finalize_states(read_table(spark, tables.compacted_states).drop("month", "through_batch"))
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,5 +138,5 @@ def ingest_tables_and_views(spark: SparkSession, tables_dir: str) -> stores.Inge
     """Load the logs and register raw events, states and the KPI view for SQL."""
     tables = stores.IngestTables(new_run_dir(spark, "ingest"))
     ingest_backlog(spark, tables_dir, tables)
-    register_views(spark, read_table(spark, tables.metric_states), stores.read_raw_events(spark, tables))
+    register_views(spark, stores.current_states(spark, tables), stores.read_raw_events(spark, tables))
     return tables

@@ -83,12 +83,13 @@ def compacted_store(spark: SparkSession, tables_dir: str) -> str:
 def event_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge accepted log events into the stored table; the newest version of every event wins.
 
-    The store is compacted first (only months holding duplicates are
-    rewritten), so the merged table keeps one version of every event in
-    every month, touched by the new rows or not.
+    Months holding duplicate versions are rewritten in the same pass as the
+    months the new rows touch, so the merged table keeps one version of
+    every event in every month.
     """
-    path = compacted_store(spark, tables_dir)
-    return stores.upsert_event_store(spark, path, new_raw_rows(spark, tables_dir)).select(*RAW_EVENT_COLUMNS)
+    path = provisioned_store(spark, tables_dir)
+    merged = stores.upsert_event_store(spark, path, new_raw_rows(spark, tables_dir), compact=True)
+    return merged.select(*RAW_EVENT_COLUMNS)
 
 
 def _deduped_events(rows: DataFrame) -> DataFrame:

@@ -57,6 +57,10 @@ class IngestTables:
     def progress(self) -> str:
         return f"{self.root}/progress"
 
+    @property
+    def compacted_states(self) -> str:
+        return f"{self.root}/metric_states_compacted"
+
 
 def write_batch(
     tables: IngestTables,
@@ -219,15 +223,19 @@ def compact_event_store(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def upsert_event_store(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFrame:
+def upsert_event_store(spark: SparkSession, path: str, new_rows: DataFrame, compact: bool = False) -> DataFrame:
     """Merge new raw rows into the store: per touched month, the newest version of each event wins.
 
     Only the months the new rows touch are read and rewritten; rows with a
-    null event_id are appended to their month as they are.
+    null event_id are appended to their month as they are. With ``compact``,
+    months holding duplicate versions are rewritten in the same pass, so the
+    whole table ends with one version per event (this scans the table's keys).
     """
     new_rows = new_rows.select(*RAW_EVENT_COLUMNS, month_of("event_time").alias("month"))
     new_rows = cut_lineage(new_rows)
     touched = months_in(new_rows)
+    if compact:
+        touched = sorted(set(touched) | set(months_with_duplicates(read_table(spark, path))))
     store = read_table(spark, path).where(F.col("month").isin(touched))
     merged = cut_lineage(dedupe_latest(store.unionByName(new_rows)))
     write_partitions(merged, path, ("month",), EVENT_KEY)
@@ -252,13 +260,50 @@ def write_states(tables: IngestTables, events: DataFrame, batch_id: Column) -> i
     return int(observed.get["rows"])
 
 
-def compact_states(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Merge the partial states of ``source`` into one still-mergeable row per key in ``target``.
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        read_table(spark, path).schema
+        return True
+    except Exception:  # no table written there yet
+        return False
+
+
+def current_states(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """The metric states readers should use: compacted months plus the batches newer than their compaction.
 
-    ``target`` is partitioned by month; each month is committed whole, and
-    compacting a compacted table gives the same rows.
+    Each compacted month records the newest batch it folded in; batch
+    partitions up to that mark are already inside the compacted rows and are
+    skipped. The marks are one number per month, a calendar-bounded list.
+    """
+    batches = read_table(spark, tables.metric_states)
+    if not _exists(spark, tables.compacted_states):
+        return batches
+    compacted = read_table(spark, tables.compacted_states)
+    marks = {r["month"]: r["mark"] for r in
+             compacted.groupBy("month").agg(F.max("through_batch").alias("mark")).collect()}
+    mark = F.lit(-1).cast("long")
+    for month, through in marks.items():
+        mark = F.when(F.col("month") == month, F.lit(through).cast("long")).otherwise(mark)
+    newer = batches.where(F.col("batch_id") > mark).drop("batch_id")
+    return compacted.drop("through_batch").unionByName(newer)
+
+
+def compact_states(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """Fold every month's states into one still-mergeable row per key; returns the current states.
+
+    A month is rewritten whole in the compacted table (staged and moved into
+    place at commit), so a reader sees either the old or the new month.
+    Compacting again folds only batches that arrived since, and leaves the
+    results of every query unchanged.
     """
-    states = read_table(spark, source)
-    merged = rollup.merge_states(states, ["month", *STATE_KEY])
-    write_partitions(merged, target, ("month",), STATE_KEY)
-    return read_table(spark, target)
+    states = current_states(spark, tables)
+    batches = read_table(spark, tables.metric_states).select("month", "batch_id")
+    newest = batches.groupBy("month").agg(F.max("batch_id").alias("through_batch"))
+    merged = rollup.merge_states(states, ["month", *STATE_KEY]).join(newest, "month", "left")
+    if _exists(spark, tables.compacted_states):
+        kept = read_table(spark, tables.compacted_states).groupBy("month").agg(F.max("through_batch").alias("_kept"))
+        merged = merged.join(kept, "month", "left").withColumn(
+            "through_batch", F.greatest("through_batch", "_kept")
+        ).drop("_kept")
+    write_partitions(cut_lineage(merged), tables.compacted_states, ("month",), STATE_KEY)
+    return current_states(spark, tables)

@@ -126,18 +126,32 @@ def test_backfill_reads_only_overlapping_months(spark, sf_dir):
     assert "PartitionFilters: [isnotnull(month" in plan and "202510" in plan and "202511" in plan
 
 
-def test_state_compaction_keeps_results_and_is_idempotent(spark, sf_dir, scratch):
+def test_state_compaction_keeps_results_and_is_idempotent(spark, sf_dir):
     exact = keyed(logs.state_key_totals(spark, sf_dir), STATE_KEY)
-    source = states.stored_states(spark, sf_dir)
-    assert read_table(spark, source).count() > len(exact), "partial states to compact"
-    once = stores.compact_states(spark, source, f"{scratch}/compacted")
-    assert once.count() == len(exact)
-    assert keyed(rollup.finalize_states(once.drop("month")), STATE_KEY) == exact
-    twice = stores.compact_states(spark, f"{scratch}/compacted", f"{scratch}/compacted-again")
-    assert keyed(rollup.finalize_states(twice.drop("month")), STATE_KEY) == exact
+    tables = states.stored_states(spark, sf_dir)
+    assert read_table(spark, tables.metric_states).count() > len(exact), "partial states to compact"
+    once = stores.compact_states(spark, tables)
+    assert read_table(spark, tables.compacted_states).count() == len(exact)
+    assert keyed(rollup.finalize_states(once), STATE_KEY) == exact
+    twice = stores.compact_states(spark, tables)
+    assert read_table(spark, tables.compacted_states).count() == len(exact)
+    assert keyed(rollup.finalize_states(twice), STATE_KEY) == exact
     assert keyed(states.metric_state_compaction(spark, sf_dir), STATE_KEY) == exact
 
 
+def test_batches_after_compaction_are_still_counted(spark, sf_dir):
+    events = logs.events(spark, sf_dir)
+    tables = states.stored_states(spark, sf_dir)
+    stores.compact_states(spark, tables)
+    late = events.where(F.col("dimension_channel") == "Web")
+    stores.write_states(tables, late, F.lit(99_999_999).cast("long"))
+    want = keyed(rollup.state_totals(events.unionByName(late)), STATE_KEY)
+    got = keyed(rollup.finalize_states(stores.current_states(spark, tables)), STATE_KEY)
+    assert got == want
+    stores.compact_states(spark, tables)
+    assert keyed(rollup.finalize_states(stores.current_states(spark, tables)), STATE_KEY) == want
+
+
 def test_range_kpis_read_only_the_months_touched(spark, sf_dir):
     start, end = states.EXAMPLE_RANGE
     full = keyed(logs.kpi_view_exact(spark, sf_dir), KPI_KEY)
