@@ -37,7 +37,7 @@ def replayed_stream(spark: SparkSession, tables_dir: str, run: str) -> DataFrame
 def run_ingest(spark: SparkSession, tables_dir: str, run: str, stop_hook=None) -> stores.IngestTables:
     tables = stores.IngestTables(f"{run}/tables")
     q = stream_ingest.start_ingest(replayed_stream(spark, tables_dir, run), tables, f"{run}/checkpoint",
-                                   stop_hook=stop_hook)
+                                   stop_hook=stop_hook, record_input_files=True)
     q.awaitTermination()
     return tables
 
@@ -59,13 +59,13 @@ def stream_resume_after_stop(spark: SparkSession, tables_dir: str, stop_batch: i
 
     tables = stores.IngestTables(f"{run}/tables")
     stream = replayed_stream(spark, tables_dir, run)
-    first = stream_ingest.start_ingest(stream, tables, f"{run}/checkpoint", stop_hook=stop)
+    first = stream_ingest.start_ingest(stream, tables, f"{run}/checkpoint", stop_hook=stop, record_input_files=True)
     try:
         first.awaitTermination()
     except Exception:  # the requested stop ends the first run with an error
         pass
     again = read_topic_stream(spark, f"{run}/landing", "*.parquet", FILES_PER_BATCH)
-    stream_ingest.start_ingest(again, tables, f"{run}/checkpoint").awaitTermination()
+    stream_ingest.start_ingest(again, tables, f"{run}/checkpoint", record_input_files=True).awaitTermination()
     return stores.read_raw_events(spark, tables).select(*RESUME_COLUMNS)
 
 
@@ -73,7 +73,8 @@ def idempotent_batch_retry(spark: SparkSession, tables_dir: str, batch_id: int =
     """Run the ingest, then process one of its batches again with the same id; returns the raw events."""
     run = new_run_dir(spark, "stream-retry")
     tables = run_ingest(spark, tables_dir, run)
-    stream_ingest.ingest_batch(tables)(stream_ingest.batch_input(spark, tables, batch_id), batch_id)
+    retry = stream_ingest.ingest_batch(tables, record_input_files=True)
+    retry(stream_ingest.batch_input(spark, tables, batch_id), batch_id)
     return stores.read_raw_events(spark, tables).select(*RESUME_COLUMNS)
 
 
@@ -115,17 +116,37 @@ def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted events deduplicated by (event_id, event_time) across all batches of the stream."""
     run = new_run_dir(spark, "stream-dedupe")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     events = live.accepted_stream(replayed_stream(spark, tables_dir, run))
-    (
+    writer = (
         live.deduped_events(events).writeStream.format("parquet").outputMode("append")
         .option("path", f"{run}/deduped").option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True).start().awaitTermination()
+        .trigger(availableNow=True)
     )
+    with_rocksdb_state(spark, writer.start).awaitTermination()
     return read_table(spark, f"{run}/deduped").select(*live.DEDUPED_COLUMNS)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def with_rocksdb_state(spark: SparkSession, start):
+    """Start a query whose state (every key seen) lives in RocksDB on local disk, not the JVM heap.
+
+    The session setting is changed only while the query starts; the provider
+    is then recorded in the query's checkpoint.
+    """
+    previous = spark.conf.get(STATE_PROVIDER_KEY, None)
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        return start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_PROVIDER_KEY)
+        else:
+            spark.conf.set(STATE_PROVIDER_KEY, previous)
+
+
 def stream_event_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each micro-batch of accepted events into the stored event table; returns the table."""
     run = new_run_dir(spark, "stream-upsert")

@@ -45,8 +45,13 @@ def input_files(records: DataFrame) -> list[str]:
 def ingest_batch(
     tables: stores.IngestTables,
     stop_hook: Callable[[int, str], None] | None = None,
+    record_input_files: bool = False,
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of the ingest stream."""
+    """The ``foreachBatch`` function of the ingest stream.
+
+    With ``record_input_files`` (file-fed streams), the batch's input files are
+    stored with its progress, so the batch can be re-read and processed again.
+    """
 
     def write(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
@@ -55,7 +60,8 @@ def ingest_batch(
         clock = batch_clock(spark, tables, batch_id)
         hook = (lambda step: stop_hook(batch_id, step)) if stop_hook else None
         counts = stores.write_batch(tables, ingest.classify(records), F.lit(batch_id), F.lit(clock), after_step=hook)
-        stores.record_progress(spark, tables, counts["batches"], clock, input_files(records))
+        files = input_files(records) if record_input_files else []
+        stores.record_progress(spark, tables, counts["batches"], clock, files)
 
     return write
 
@@ -66,10 +72,11 @@ def start_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     stop_hook: Callable[[int, str], None] | None = None,
+    record_input_files: bool = False,
 ) -> StreamingQuery:
     """Start the ingest of a record stream; progress is saved in ``checkpoint`` after each committed batch."""
     return (
-        records.writeStream.foreachBatch(ingest_batch(tables, stop_hook))
+        records.writeStream.foreachBatch(ingest_batch(tables, stop_hook, record_input_files))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -57,7 +57,7 @@ def test_retried_batch_changes_nothing(spark, sf_dir, scratch, accepted, totals)
     before = sorted(tuple(r) for r in stores.read_raw_events(spark, tables).collect())
     from tallyflow.streaming import ingest as stream_ingest
 
-    stream_ingest.ingest_batch(tables)(stream_ingest.batch_input(spark, tables, 1), 1)
+    stream_ingest.ingest_batch(tables, record_input_files=True)(stream_ingest.batch_input(spark, tables, 1), 1)
     after = sorted(tuple(r) for r in stores.read_raw_events(spark, tables).collect())
     assert after == before
     assert finalized_states(spark, tables) == totals
