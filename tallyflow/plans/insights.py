@@ -15,6 +15,8 @@ from tallyflow.session import new_run_dir
 from tallyflow.tables.layout import read_table
 
 LATENCY_TARGET_SECONDS = 5.0
+# Records per micro-batch in the latency check, the batch cap of the service being matched.
+LATENCY_BATCH_RECORDS = 5000
 
 DEFAULT_AD_HOC_SQL = """
 SELECT k.dimension_channel,
@@ -41,7 +43,7 @@ def event_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_latency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ingest batch: seconds from the batch being picked up to its states being stored and queryable."""
     run = new_run_dir(spark, "latency")
-    tables = run_ingest(spark, tables_dir, run)
+    tables = run_ingest(spark, tables_dir, run, batch_records=LATENCY_BATCH_RECORDS)
     progress = read_table(spark, tables.progress)
     seconds = (F.unix_micros("written_at") - F.unix_micros("ingest_time")) / F.lit(1_000_000.0)
     return progress.select(

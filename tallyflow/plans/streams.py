@@ -27,16 +27,24 @@ RESUME_COLUMNS = ["topic", "partition", "offset", "event_id", "event_time", "eve
                   "order_id", "user_id"]
 
 
-def replayed_stream(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
-    """Both logs replayed into ``run/landing`` and read back as one stream of several batches."""
+def replayed_stream(spark: SparkSession, tables_dir: str, run: str, slices: int = REPLAY_FILES,
+                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Both logs replayed into ``run/landing`` as ``slices`` files and read back as one stream."""
     landing = f"{run}/landing"
-    land_in_publish_order(topic_records(spark, tables_dir), landing, REPLAY_FILES)
-    return read_topic_stream(spark, landing, "*.parquet", FILES_PER_BATCH)
+    land_in_publish_order(topic_records(spark, tables_dir), landing, slices)
+    return read_topic_stream(spark, landing, "*.parquet", files_per_batch)
 
 
-def run_ingest(spark: SparkSession, tables_dir: str, run: str, stop_hook=None) -> stores.IngestTables:
+def run_ingest(spark: SparkSession, tables_dir: str, run: str, stop_hook=None,
+               batch_records: int | None = None) -> stores.IngestTables:
+    """Ingest a replay of both logs to completion; ``batch_records`` sets the micro-batch size."""
     tables = stores.IngestTables(f"{run}/tables")
-    q = stream_ingest.start_ingest(replayed_stream(spark, tables_dir, run), tables, f"{run}/checkpoint",
+    if batch_records:
+        records = topic_records(spark, tables_dir).count()
+        stream = replayed_stream(spark, tables_dir, run, max(1, -(-records // batch_records)), 1)
+    else:
+        stream = replayed_stream(spark, tables_dir, run)
+    q = stream_ingest.start_ingest(stream, tables, f"{run}/checkpoint",
                                    stop_hook=stop_hook, record_input_files=True)
     q.awaitTermination()
     return tables

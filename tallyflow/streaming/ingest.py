@@ -9,6 +9,7 @@ event of any age updates its own minute, and no state outlives a batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators import ingest
 from tallyflow.tables import stores
-from tallyflow.tables.layout import read_table
+from tallyflow.schemas import TOPIC_RECORD
 
 class StopRequested(RuntimeError):
     """Raised by a stop hook to end a stream part way, as a crash would."""
 
 
-def batch_clock(spark: SparkSession, tables: stores.IngestTables, batch_id: int):
+def batch_clock(spark: SparkSession, tables: stores.IngestTables, batch_id: int) -> dt.datetime:
     """The ingest time of a batch: recorded on its first attempt, reused on any retry."""
-    try:
-        done = read_table(spark, tables.progress).where(F.col("batch_id") == batch_id).select("ingest_time").first()
-    except Exception:  # no progress recorded yet
-        done = None
+    done = stores.batch_progress(spark, tables, batch_id)
     if done is not None:
         return done["ingest_time"]
-    return spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def input_files(records: DataFrame) -> list[str]:
@@ -53,15 +51,19 @@ def ingest_batch(
     stored with its progress, so the batch can be re-read and processed again.
     """
 
+    totals: dict = {}
+
     def write(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         if records.isEmpty():
             return
+        if not totals:
+            totals.update(stores.progress_totals(spark, tables))
         clock = batch_clock(spark, tables, batch_id)
         hook = (lambda step: stop_hook(batch_id, step)) if stop_hook else None
-        counts = stores.write_batch(tables, ingest.classify(records), F.lit(batch_id), F.lit(clock), after_step=hook)
+        counts = stores.write_batch(tables, ingest.classify(records), batch_id, F.lit(clock), after_step=hook)
         files = input_files(records) if record_input_files else []
-        stores.record_progress(spark, tables, counts["batches"], clock, files)
+        totals.update(stores.record_progress(spark, tables, counts["batches"], clock, files, dict(totals)))
 
     return write
 
@@ -85,9 +87,7 @@ def start_ingest(
 
 def batch_input(spark: SparkSession, tables: stores.IngestTables, batch_id: int) -> DataFrame:
     """The records of a committed batch of a file-fed ingest, re-read from its recorded input files."""
-    from tallyflow.schemas import TOPIC_RECORD
-
-    row = read_table(spark, tables.progress).where(F.col("batch_id") == batch_id).select("input_files").first()
+    row = stores.batch_progress(spark, tables, batch_id)
     if row is None or not row["input_files"]:
         raise ValueError(f"batch {batch_id} has no recorded input")
     return spark.read.schema(TOPIC_RECORD).parquet(*row["input_files"])

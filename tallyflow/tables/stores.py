@@ -65,7 +65,7 @@ class IngestTables:
 def write_batch(
     tables: IngestTables,
     classified: DataFrame,
-    batch_id: Column,
+    batch_id: Column | int,
     ingest_time: Column,
     after_step: Callable[[str], None] | None = None,
 ) -> dict:
@@ -76,17 +76,29 @@ def write_batch(
     classified records are persisted while they feed the three writes.
     ``after_step`` is called with ``"raw_events"``, ``"metric_states"`` and
     ``"rejects"`` after each write (a hook for stopping a run part way).
+
+    ``batch_id`` is a number for one micro-batch, or a column that splits a
+    backlog into several batches in one run.
     """
+    single = None if isinstance(batch_id, Column) else int(batch_id)
+    batch_id = F.lit(single) if single is not None else batch_id
     after_step = after_step or (lambda step: None)
     spark = classified.sparkSession
     # Only what the three writes read is kept: the body is cached once, as text.
     classified = classified.select(*BATCH_COLUMNS, batch_id.cast("long").alias("_batch")).persist(
-        StorageLevel.MEMORY_AND_DISK
+        StorageLevel.MEMORY_AND_DISK_DESER
     )
     batch_id = F.col("_batch")
     try:
         events = classified.where(F.col("reason").isNull())
-        raw = events.select(
+        # Both counts are observed while the raw-event write scans every classified row.
+        outcome = Observation("outcome")
+        observed = classified.observe(
+            outcome,
+            F.count_if(F.col("reason").isNull()).alias("accepted"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        )
+        raw = observed.where(F.col("reason").isNull()).select(
             "topic",
             "partition",
             "offset",
@@ -105,17 +117,24 @@ def write_batch(
         )
         write_partitions(raw, tables.raw_events, ("month", "batch_id"), ("topic", "partition", "offset"))
         after_step("raw_events")
-        state_rows = write_states(tables, events, batch_id)
+        seen = observed_row(outcome, classified.agg(
+            F.count_if(F.col("reason").isNull()).alias("accepted"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        ))
+        state_rows = write_states(tables, events, batch_id) if seen["accepted"] else 0
         after_step("metric_states")
         rejects = classified.where(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "publish_time", "reason", "raw_value", batch_id.cast("long").alias("batch_id")
         )
         write_partitions(rejects, tables.rejects, ("batch_id",), ("topic", "partition", "offset"))
         after_step("rejects")
-        per_batch = classified.groupBy(batch_id.cast("long").alias("batch_id")).agg(
-            F.count_if(F.col("reason").isNull()).alias("accepted"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        ).collect()
+        if single is not None:
+            per_batch = [{"batch_id": single, "accepted": seen["accepted"], "rejected": seen["rejected"]}]
+        else:
+            per_batch = classified.groupBy(batch_id.cast("long").alias("batch_id")).agg(
+                F.count_if(F.col("reason").isNull()).alias("accepted"),
+                F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+            ).collect()
     finally:
         classified.unpersist()
     states_by_batch = {per_batch[0]["batch_id"]: state_rows} if len(per_batch) == 1 else state_rows_by_batch(
@@ -134,29 +153,66 @@ def write_batch(
     }
 
 
+def observed_row(observation: Observation, fallback: DataFrame) -> dict:
+    """The metrics an observation collected, or the fallback aggregate when no task reported any."""
+    try:
+        return observation.get
+    except Exception:  # an empty input can finish without reporting metrics
+        return fallback.first().asDict()
+
+
 def state_rows_by_batch(spark: SparkSession, tables: IngestTables, batch_ids: list[int]) -> dict[int, int]:
     """State rows stored per batch, read from the batch partitions only."""
     rows = read_table(spark, tables.metric_states).where(F.col("batch_id").isin(batch_ids)).groupBy("batch_id").count()
     return {r["batch_id"]: r["count"] for r in rows.collect()}
 
 
+def progress_totals(spark: SparkSession, tables: IngestTables) -> dict:
+    """Accepted and rejected records over all recorded batches (read once when an ingest starts)."""
+    if not _exists(spark, tables.progress):
+        return {"accepted": 0, "rejected": 0}
+    row = read_table(spark, tables.progress).agg(
+        F.coalesce(F.sum("accepted"), F.lit(0)).alias("accepted"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected"),
+    ).first()
+    return {"accepted": row["accepted"], "rejected": row["rejected"]}
+
+
+def batch_progress(spark: SparkSession, tables: IngestTables, batch_id: int):
+    """The recorded progress row of one batch, read from its own partition folder, or None."""
+    try:
+        return read_table(spark, f"{tables.progress}/batch_id={batch_id}").first()
+    except Exception:  # the batch has not been recorded
+        return None
+
+
 def record_progress(spark: SparkSession, tables: IngestTables, batches: list[dict], ingest_time,
-                    input_files: list[str] | None = None) -> None:
-    """Store one progress row per batch and log its counts with the running totals."""
-    rows = [
-        (b["batch_id"], ingest_time, b["accepted"], b["rejected"], b["state_rows"], input_files or [])
-        for b in batches
-    ]
+                    input_files: list[str] | None = None, totals: dict | None = None) -> dict:
+    """Store one progress row per batch with running totals, log it, and return the new totals.
+
+    ``totals`` are the running totals before these batches; when not given
+    they are read from the progress table. A batch recorded again (a retry)
+    replaces its row and is not added twice.
+    """
+    if totals is None:
+        totals = progress_totals(spark, tables)
+    rows = []
+    for b in batches:
+        before = batch_progress(spark, tables, b["batch_id"]) if len(batches) == 1 else None
+        if before is not None:
+            totals = {"accepted": totals["accepted"] - before["accepted"],
+                      "rejected": totals["rejected"] - before["rejected"]}
+        totals = {"accepted": totals["accepted"] + b["accepted"], "rejected": totals["rejected"] + b["rejected"]}
+        rows.append((b["batch_id"], ingest_time, b["accepted"], b["rejected"], b["state_rows"], input_files or [],
+                     totals["accepted"], totals["rejected"]))
+        log.info("batch %s: %s accepted, %s rejected, %s state rows; totals %s accepted, %s rejected",
+                 b["batch_id"], b["accepted"], b["rejected"], b["state_rows"], totals["accepted"], totals["rejected"])
     progress = spark.createDataFrame(
         rows, "batch_id bigint, ingest_time timestamp, accepted bigint, rejected bigint, state_rows bigint, "
-              "input_files array<string>"
+              "input_files array<string>, accepted_total bigint, rejected_total bigint"
     ).withColumn("written_at", F.current_timestamp())
     write_partitions(progress, tables.progress, ("batch_id",))
-    totals = read_table(spark, tables.progress).agg(F.sum("accepted").alias("a"), F.sum("rejected").alias("r")).first()
-    for b in batches:
-        log.info("batch %s: %s accepted, %s rejected, %s state rows", b["batch_id"], b["accepted"], b["rejected"],
-                 b["state_rows"])
-    log.info("ingest totals: %s accepted, %s rejected", totals["a"], totals["r"])
+    return totals
 
 
 def read_raw_events(spark: SparkSession, tables: IngestTables) -> DataFrame:
@@ -257,7 +313,7 @@ def write_states(tables: IngestTables, events: DataFrame, batch_id: Column) -> i
     observed = Observation("state_rows")
     rows = states.observe(observed, F.count(F.lit(1)).alias("rows"))
     write_partitions(rows, tables.metric_states, ("month", "batch_id"), STATE_KEY)
-    return int(observed.get["rows"])
+    return int(observed_row(observed, states.agg(F.count(F.lit(1)).alias("rows")))["rows"])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

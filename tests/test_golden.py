@@ -78,7 +78,7 @@ def test_two_batches_through_stored_states(spark, scratch):
     tables = stores.IngestTables(f"{scratch}/golden")
     for batch_id, rows, want in ((1, BATCH_1, AFTER_BATCH_1), (2, BATCH_2, AFTER_BATCH_2)):
         records = spark.createDataFrame(rows, SCHEMA)
-        counts = stores.write_batch(tables, ingest.classify(records), F.lit(batch_id), F.current_timestamp())
+        counts = stores.write_batch(tables, ingest.classify(records), batch_id, F.current_timestamp())
         states = read_table(spark, tables.metric_states).drop("month", "batch_id")
         approx_equal(kpis_of(rollup.channel_view(rollup.finalize_states(states))), want)
     assert (counts["accepted"], counts["rejected"], counts["state_rows"]) == (2, 0, 2)
@@ -128,3 +128,11 @@ def test_event_fields_and_defaults(spark):
     assert got[16].reason is None
     assert got[17].raw_value == "��{}"
     assert got[1].event_time == dt.datetime(2025, 10, 15, 10, 5, 30)
+
+
+def test_batch_of_rejects_only(spark, scratch):
+    tables = stores.IngestTables(f"{scratch}/rejects-only")
+    records = spark.createDataFrame([BATCH_1[6], BATCH_1[7]], SCHEMA)
+    counts = stores.write_batch(tables, ingest.classify(records), 5, F.current_timestamp())
+    assert (counts["accepted"], counts["rejected"], counts["state_rows"]) == (0, 2, 0)
+    assert stores.read_rejects(spark, tables).count() == 2

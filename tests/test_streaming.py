@@ -42,6 +42,7 @@ def test_stream_ingest_equals_batch(spark, sf_dir, scratch, accepted, totals):
     progress = read_table(spark, tables.progress).collect()
     assert len(progress) > 1, "several micro-batches"
     assert sum(p.accepted for p in progress) == len(accepted)
+    assert max(p.accepted_total for p in progress) == len(accepted)
 
 
 @pytest.mark.parametrize("step", ["raw_events", "metric_states"])
