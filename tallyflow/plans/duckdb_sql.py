@@ -87,7 +87,9 @@ accepted AS (
         amount,
         CASE WHEN coalesce(earns, false) THEN amount ELSE 0.0 END AS gmv,
         CASE WHEN coalesce(refunds, false) THEN amount ELSE 0.0 END AS refund_amount,
-        body AS payload_json
+        body AS payload_json,
+        source,
+        j
     FROM outcomes WHERE reason IS NULL
 ),
 state_totals AS (
@@ -183,6 +185,112 @@ EVENT_ID_RESTAMPS = """SELECT event_id, count(DISTINCT event_time)::BIGINT AS ti
 FROM event_store WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(DISTINCT event_time) >= 2"""
 
 
+ORDER_AMOUNT_BY_SOURCE = """SELECT source, count(*)::BIGINT AS orders, round(sum(amount), 2) AS amount_sum,
+    coalesce(source IN ('LowLoadTest', 'HighLoadTest'), false) AS earns_gmv, round(sum(gmv), 2) AS gmv_sum
+FROM accepted WHERE event_type = 'order' GROUP BY source"""
+
+PAYMENT_STATUS_COUNTS = """SELECT CAST(event_time AS DATE) AS day,
+    coalesce(j->>'$.data.status', 'unknown') AS status,
+    count(*)::BIGINT AS payments, count(DISTINCT user_id)::BIGINT AS users,
+    avg(CASE WHEN json_type(j, '$.data.duration_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+             THEN (j->>'$.data.duration_ms')::DOUBLE END) AS avg_duration_ms
+FROM accepted WHERE event_type = 'payment' GROUP BY ALL"""
+
+REJECT_REASONS_HOURLY = """SELECT * FROM (
+    SELECT hour_window, topic, reason, rejected,
+        rejected / sum(rejected) OVER (PARTITION BY hour_window, topic) AS share
+    FROM (SELECT date_trunc('hour', publish_time) AS hour_window, topic, reason, count(*)::BIGINT AS rejected
+          FROM outcomes GROUP BY ALL)
+) WHERE reason IS NOT NULL"""
+
+REDELIVERY_AUDIT = """SELECT topic, count(*)::BIGINT AS records, count(DISTINCT value)::BIGINT AS distinct_bodies,
+    (count(*) - count(DISTINCT value))::BIGINT AS repeated_records,
+    count_if(reason IS NULL)::BIGINT AS accepted,
+    count(DISTINCT CASE WHEN reason IS NULL AND j->>'$.event_id' IS NOT NULL
+                        THEN (j->>'$.event_id', date_trunc('second', event_time_utc)) END)::BIGINT AS distinct_event_keys,
+    count_if(reason IS NULL AND j->>'$.event_id' IS NULL)::BIGINT AS null_id_events
+FROM outcomes GROUP BY topic"""
+
+LATE_ARRIVAL_PROFILE = """SELECT topic, band, count(*)::BIGINT AS events, count_if(other)::BIGINT AS other_month,
+    max(delay) AS max_delay_s FROM (
+    SELECT topic, (epoch_us(publish_time) - epoch_us(event_time)) / 1e6 AS delay,
+        CASE WHEN delay < 0 THEN 'future' WHEN delay < 60 THEN 'under_1m' WHEN delay < 3600 THEN 'under_1h'
+             WHEN delay < 86400 THEN 'under_1d' ELSE 'over_1d' END AS band,
+        date_trunc('month', publish_time) <> date_trunc('month', event_time) AS other
+    FROM accepted
+) GROUP BY ALL"""
+
+PARTITION_FREE_KPIS = """SELECT time_window, dimension_channel, total_events_count, total_gmv_sum, total_refund_sum,
+    total_refunded_order_count, gmv_refund_rate_ratio, order_refund_rate_ratio FROM kpis"""
+
+REFUND_HEAVY_MINUTES = """SELECT * FROM kpis
+WHERE gmv_refund_rate_ratio > 1 OR (total_gmv_sum <= 0 AND total_refunded_order_count > 0)"""
+
+CUSTOM_DIMENSION_ROLLUP = """SELECT date_trunc('minute', event_time) AS time_window, topic AS event_source, event_type,
+    dimension_channel, coalesce(j->>'$.region', 'N/A') AS region, count(*)::BIGINT AS total_events_count,
+    round(sum(gmv), 2) AS total_gmv_sum,
+    round(sum(CASE WHEN json_type(j, '$.shipping_fee') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                   THEN (j->>'$.shipping_fee')::DOUBLE
+                   WHEN json_type(j, '$.shipping_fee') = 'VARCHAR' THEN coalesce(try_cast(j->>'$.shipping_fee' AS DOUBLE), 0)
+                   ELSE 0 END), 2) AS total_shipping_fee
+FROM accepted GROUP BY ALL"""
+
+REPLAY_INFLATION_AUDIT = """SELECT time_window, dimension_channel, total_events_count, distinct_events,
+    (total_events_count - distinct_events)::BIGINT AS extra_events, gmv_deduped,
+    round(total_gmv_sum - gmv_deduped, 2) AS extra_gmv
+FROM (
+    SELECT time_window, dimension_channel, sum(copies)::BIGINT AS total_events_count, count(*)::BIGINT AS distinct_events,
+        round(sum(gmv_all), 2) AS total_gmv_sum, round(sum(gmv_first), 2) AS gmv_deduped
+    FROM (
+        SELECT date_trunc('minute', event_time) AS time_window, dimension_channel, count(*) AS copies,
+            sum(gmv) AS gmv_all, arg_min(gmv, (topic, "partition", "offset")) AS gmv_first
+        FROM accepted
+        GROUP BY date_trunc('minute', event_time), dimension_channel, event_id, event_time,
+                 CASE WHEN event_id IS NULL THEN (topic, "partition", "offset") END
+    ) GROUP BY ALL
+) WHERE total_events_count > distinct_events"""
+
+UNION_TOPIC_LOGS = """SELECT topic, "partition", "offset", timezone('UTC', publish_time) AS publish_time, value
+FROM order_topic_log UNION ALL
+SELECT topic, "partition", "offset", timezone('UTC', publish_time) AS publish_time, value FROM payment_topic_log"""
+
+# The event store deduplicated (newest ingest per key; null ids kept) and re-read from payload_json.
+STORE_EVENTS = r"""
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY event_id, event_time ORDER BY ingest_time DESC) AS n
+    FROM event_store WHERE event_id IS NOT NULL
+),
+deduped AS (
+    SELECT * EXCLUDE (n) FROM ranked WHERE n = 1
+    UNION ALL SELECT * FROM event_store WHERE event_id IS NULL
+),
+store_parsed AS (
+    SELECT *, payload_json::JSON AS j FROM deduped
+),
+store_events AS (
+    SELECT event_source, timezone('UTC', event_time) AS event_time, event_type, dimension_channel, order_id, user_id,
+        coalesce(CASE WHEN json_type(j, '$.amount') IS NULL THEN 0.0
+                      WHEN json_type(j, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j->>'$.amount')::DOUBLE
+                      WHEN json_type(j, '$.amount') = 'VARCHAR' THEN try_cast(j->>'$.amount' AS DOUBLE) END, 0.0) AS amount,
+        j->>'$.event_type' AS raw_type, j->>'$.source' AS source
+    FROM store_parsed
+)
+"""
+
+REBUILD_STATES_FROM_STORE = """SELECT date_trunc('minute', event_time) AS time_window, event_source, event_type,
+    dimension_channel, count(*)::BIGINT AS total_events_count,
+    round(sum(CASE WHEN raw_type = 'order' AND source IN ('LowLoadTest', 'HighLoadTest') THEN amount ELSE 0 END), 2) AS total_gmv_sum,
+    round(sum(CASE WHEN raw_type = 'payment_refund' THEN amount ELSE 0 END), 2) AS total_refund_sum,
+    count_if(event_type = 'payment_refund')::BIGINT AS total_refunded_order_count,
+    count(DISTINCT user_id)::BIGINT AS unique_users_count, count(DISTINCT order_id)::BIGINT AS unique_orders_count
+FROM store_events GROUP BY ALL"""
+
+
+def over_store(select: str) -> str:
+    """A SELECT over the deduplicated store's events (``store_events``)."""
+    return "WITH " + STORE_EVENTS.strip() + "\n" + select
+
+
 def over_logs(select: str) -> str:
     """A SELECT over the decoded-records CTEs (``accepted``, ``outcomes``, ``state_totals``, ``kpis``)."""
     return "WITH " + DECODED_RECORDS.strip() + "\n" + select
@@ -204,6 +312,21 @@ def statements() -> dict[str, str]:
         "top_gmv_minutes": over_logs(TOP_GMV_MINUTES),
         "ingest_progress": over_logs(INGEST_PROGRESS),
         "partition_offset_progress": PARTITION_OFFSET_PROGRESS,
+        "union_topic_logs": UNION_TOPIC_LOGS,
+        "order_amount_by_source": over_logs(ORDER_AMOUNT_BY_SOURCE),
+        "payment_status_counts": over_logs(PAYMENT_STATUS_COUNTS),
+        "reject_reasons_hourly": over_logs(REJECT_REASONS_HOURLY),
+        "redelivery_audit": over_logs(REDELIVERY_AUDIT),
+        "late_arrival_profile": over_logs(LATE_ARRIVAL_PROFILE),
+        "refund_heavy_minutes": over_logs(REFUND_HEAVY_MINUTES),
+        "custom_dimension_rollup": over_logs(CUSTOM_DIMENSION_ROLLUP),
+        "replay_inflation_audit": over_logs(REPLAY_INFLATION_AUDIT),
+        "channel_minute_kpis_sketched": over_logs(CHANNEL_MINUTE_KPIS),
+        "metric_state_compaction": over_logs(STATE_KEY_TOTALS),
+        "stream_minute_kpis_update": over_logs(PARTITION_FREE_KPIS),
+        "incremental_kpi_refresh": over_logs(CHANNEL_MINUTE_KPIS),
+        "rebuild_states_from_store": over_store(REBUILD_STATES_FROM_STORE),
+        "monthly_backfill_sweep": over_store(REBUILD_STATES_FROM_STORE),
         "raw_event_count": RAW_EVENT_COUNT,
         "raw_event_count_deduped": RAW_EVENT_COUNT_DEDUPED,
         "duplicate_event_versions": DUPLICATE_EVENT_VERSIONS,
