@@ -193,12 +193,16 @@ def channel_value_variants(events: DataFrame) -> DataFrame:
 
 
 def payment_status_counts(events: DataFrame) -> DataFrame:
-    """Payments per UTC day and ``data.status``: count, distinct users and mean ``data.duration_ms``."""
+    """Payments per UTC day and ``data.status``: count, distinct users and mean ``data.duration_ms``.
+
+    Only a JSON number counts as a duration (the typed read leaves text such as ``"105"`` null).
+    """
     payments = events.where(F.col("event_type") == "payment").select(
         F.to_date("event_time").alias("day"),
         F.coalesce(nested_text(F.col("body"), "data", "$.status"), F.lit("unknown")).alias("status"),
         "user_id",
-        nested_text(F.col("body"), "data", "$.duration_ms").try_cast("double").alias("duration_ms"),
+        F.from_json(field(F.col("body"), "data"), "struct<duration_ms: double>", {"mode": "PERMISSIVE"})
+        .getField("duration_ms").alias("duration_ms"),
     )
     return payments.groupBy("day", "status").agg(
         F.count(F.lit(1)).alias("payments"),
