@@ -55,10 +55,14 @@ def spread(records: DataFrame) -> DataFrame:
     is left as it is (no shuffle); only an input of a few small files is
     redistributed, which is cheap because it is small.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.isStreaming or records.rdd.getNumPartitions() >= cores:
+    if records.isStreaming:
         return records
-    return records.repartition(cores)
+    try:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan's splits
+        return records
+    return records if splits >= cores else records.repartition(cores)
 
 
 def decode(records: DataFrame) -> DataFrame:
