@@ -23,6 +23,9 @@ from tallyflow.schemas import STATE_KEY
 
 LG_NOM_ENTRIES = 16
 
+# Sub-groups per state key in the first of the two aggregations that build sketches.
+STATE_SALTS = 8
+
 # Sketches skip empty strings; a constant prefix keeps '' a countable id.
 SKETCH_ID_PREFIX = "id:"
 
@@ -130,12 +133,20 @@ def sketch_id(col: str) -> Column:
     return F.concat(F.lit(SKETCH_ID_PREFIX), F.col(col))
 
 
-def build_states(events: DataFrame, batch: Column | None = None, lg_nom_entries: int = LG_NOM_ENTRIES) -> DataFrame:
-    """Mergeable states per state key (and per batch when ``batch`` is given)."""
+def build_states(events: DataFrame, batch: Column | None = None, lg_nom_entries: int = LG_NOM_ENTRIES,
+                 salts: int = STATE_SALTS) -> DataFrame:
+    """Mergeable states per state key (and per batch when ``batch`` is given).
+
+    Built in two aggregations: first per key and salt (a hash of the event),
+    then the salted partial states of a key are merged. The final sketch
+    union of a hot key thus runs in ``salts`` tasks instead of one, while
+    every partial state stays bounded in size.
+    """
     keys = state_key_columns(events)
     if batch is not None:
         keys = [batch.alias("batch_id"), *keys]
-    return events.groupBy(*keys).agg(
+    salt = F.pmod(F.xxhash64("user_id", "order_id", "event_time", "event_type"), F.lit(salts))
+    partial = events.groupBy(*keys, salt.alias("_salt")).agg(
         F.count(F.lit(1)).alias("total_events_state"),
         F.sum("gmv").alias("total_gmv_state"),
         F.theta_sketch_agg(sketch_id("user_id"), lg_nom_entries).alias("unique_users_state"),
@@ -143,6 +154,8 @@ def build_states(events: DataFrame, batch: Column | None = None, lg_nom_entries:
         F.sum("refund_amount").alias("refund_sum_state"),
         F.count_if(is_refund(F.col("event_type"))).alias("refunded_order_count_state"),
     )
+    names = (["batch_id"] if batch is not None else []) + STATE_KEY
+    return merge_states(partial, names, lg_nom_entries)
 
 
 def merge_states(states: DataFrame, keys: Sequence[str] = STATE_KEY, lg_nom_entries: int = LG_NOM_ENTRIES) -> DataFrame:
