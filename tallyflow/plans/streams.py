@@ -27,6 +27,27 @@ RESUME_COLUMNS = ["topic", "partition", "offset", "event_id", "event_time", "eve
                   "order_id", "user_id"]
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def with_rocksdb_state(spark: SparkSession, start):
+    """Start a query whose state (every key seen) lives in RocksDB on local disk, not the JVM heap.
+
+    The session setting is changed only while the query starts; the provider
+    is then recorded in the query's checkpoint.
+    """
+    previous = spark.conf.get(STATE_PROVIDER_KEY, None)
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        return start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_PROVIDER_KEY)
+        else:
+            spark.conf.set(STATE_PROVIDER_KEY, previous)
+
+
 def replayed_stream(spark: SparkSession, tables_dir: str, run: str, slices: int = REPLAY_FILES,
                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Both logs replayed into ``run/landing`` as ``slices`` files and read back as one stream."""
@@ -90,7 +111,9 @@ def stream_minute_kpis_update(spark: SparkSession, tables_dir: str) -> DataFrame
     """Live one-minute KPI windows per channel; returns the last emitted value of every window."""
     run = new_run_dir(spark, "stream-kpis")
     events = live.accepted_stream(replayed_stream(spark, tables_dir, run))
-    live.start(live.minute_channel_totals(events), live.record_updates(f"{run}/updates"), f"{run}/checkpoint").awaitTermination()
+    query = with_rocksdb_state(spark, lambda: live.start(
+        live.minute_channel_totals(events), live.record_updates(f"{run}/updates"), f"{run}/checkpoint"))
+    query.awaitTermination()
     latest = live.latest_updates(spark, f"{run}/updates", ["time_window", "dimension_channel"])
     return live.finish_minute_kpis(latest)
 
@@ -99,7 +122,9 @@ def stream_late_event_revisions(spark: SparkSession, tables_dir: str) -> DataFra
     """Minutes and channels that received events at least a minute after they ended."""
     run = new_run_dir(spark, "stream-late")
     events = live.accepted_stream(replayed_stream(spark, tables_dir, run))
-    live.start(live.late_revisions(events), live.record_updates(f"{run}/updates"), f"{run}/checkpoint").awaitTermination()
+    query = with_rocksdb_state(spark, lambda: live.start(
+        live.late_revisions(events), live.record_updates(f"{run}/updates"), f"{run}/checkpoint"))
+    query.awaitTermination()
     latest = live.latest_updates(spark, f"{run}/updates", ["time_window", "dimension_channel"])
     return latest.where(F.col("late_events") > 0)
 
@@ -115,7 +140,8 @@ def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
         .option("path", f"{run}/quarantine").option("checkpointLocation", f"{run}/checkpoint-quarantine")
         .trigger(availableNow=True).start()
     )
-    counts = live.start(live.reject_counts(stream), live.record_updates(f"{run}/updates"), f"{run}/checkpoint")
+    counts = with_rocksdb_state(spark, lambda: live.start(
+        live.reject_counts(stream), live.record_updates(f"{run}/updates"), f"{run}/checkpoint"))
     quarantine.awaitTermination()
     counts.awaitTermination()
     return live.latest_updates(spark, f"{run}/updates", ["topic", "reason"])
@@ -134,27 +160,6 @@ def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{run}/deduped").select(*live.DEDUPED_COLUMNS)
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-
-
-def with_rocksdb_state(spark: SparkSession, start):
-    """Start a query whose state (every key seen) lives in RocksDB on local disk, not the JVM heap.
-
-    The session setting is changed only while the query starts; the provider
-    is then recorded in the query's checkpoint.
-    """
-    previous = spark.conf.get(STATE_PROVIDER_KEY, None)
-    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
-    try:
-        return start()
-    finally:
-        if previous is None:
-            spark.conf.unset(STATE_PROVIDER_KEY)
-        else:
-            spark.conf.set(STATE_PROVIDER_KEY, previous)
-
-
 def stream_event_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each micro-batch of accepted events into the stored event table; returns the table."""
     run = new_run_dir(spark, "stream-upsert")
