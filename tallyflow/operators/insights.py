@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Scores above this many robust standard deviations from the channel's median are flagged.
@@ -13,13 +13,24 @@ MEAN_AD_TO_SIGMA = 1.2533
 MEASURES = {"events": "total_events_count", "gmv": "total_gmv_sum", "refund_rate": "gmv_refund_rate_ratio"}
 
 
+def _noise_floor(measure: str) -> Column:
+    """The least spread a measure is given: counts vary at least like a Poisson count, GMV like its own size."""
+    if measure == "events":
+        return F.sqrt(F.greatest(F.col("events_median"), F.lit(1.0)))
+    if measure == "gmv":
+        return F.abs(F.col("gmv_median"))
+    return F.lit(0.0)
+
+
 def anomaly_flags(kpis: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Minutes and channels whose events, GMV or refund rate lie far from the channel's usual values.
 
     "Usual" is learned per channel as the median and the median absolute
     deviation of each measure (approximate percentiles, merged from partial
     aggregates, so a busy channel costs no more than a quiet one). A row is
-    flagged when a robust z-score exceeds ``threshold``.
+    flagged when a robust z-score exceeds ``threshold``; event counts are
+    given at least Poisson spread and GMV at least its median, so a quiet
+    channel's ordinary two-event minute is not an anomaly.
     """
     med = kpis.groupBy("dimension_channel").agg(
         *[F.percentile_approx(c, 0.5, 10000).alias(f"{k}_median") for k, c in MEASURES.items()]
@@ -32,10 +43,14 @@ def anomaly_flags(kpis: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Data
         *[F.avg(f"{k}_dev").alias(f"{k}_meanad") for k in MEASURES],
     )
     scored = dev.join(spread, "dimension_channel")
-    # A measure that is usually constant (median deviation 0) is scaled by its mean deviation instead.
+    # A measure that is usually constant (median deviation 0) is scaled by its mean deviation instead,
+    # and no measure is scaled below its noise floor.
     sigma = {
-        k: F.when(F.col(f"{k}_mad") > 0, F.lit(MAD_TO_SIGMA) * F.col(f"{k}_mad")).otherwise(
-            F.lit(MEAN_AD_TO_SIGMA) * F.col(f"{k}_meanad")
+        k: F.greatest(
+            F.when(F.col(f"{k}_mad") > 0, F.lit(MAD_TO_SIGMA) * F.col(f"{k}_mad")).otherwise(
+                F.lit(MEAN_AD_TO_SIGMA) * F.col(f"{k}_meanad")
+            ),
+            _noise_floor(k),
         )
         for k in MEASURES
     }
