@@ -286,6 +286,56 @@ REBUILD_STATES_FROM_STORE = """SELECT date_trunc('minute', event_time) AS time_w
 FROM store_events GROUP BY ALL"""
 
 
+CHANNEL_KPIS_FOR_RANGE = """SELECT * FROM kpis
+WHERE time_window >= TIMESTAMP '2025-10-31 22:00:00' AND time_window < TIMESTAMP '2025-11-01 02:00:00'"""
+
+LATEST_UNIQUE_USERS = UNIQUE_USERS_PER_MINUTE + " ORDER BY minute_window DESC LIMIT 10"
+
+REJECT_COUNTS = """SELECT topic, reason, count(*)::BIGINT AS rejected FROM outcomes
+WHERE reason IS NOT NULL GROUP BY ALL"""
+
+ACCEPTED_RECORD_FIELDS = """SELECT topic, "partition", "offset", event_id, event_time, event_type, dimension_channel,
+    order_id, user_id FROM accepted"""
+
+LATE_EVENT_REVISIONS = """SELECT * FROM (
+    SELECT date_trunc('minute', event_time) AS time_window, dimension_channel, count(*)::BIGINT AS total_events_count,
+        count_if(publish_time >= date_trunc('minute', event_time) + INTERVAL 120 SECOND)::BIGINT AS late_events,
+        max(CASE WHEN publish_time >= date_trunc('minute', event_time) + INTERVAL 120 SECOND THEN publish_time END)
+            AS latest_publish_time
+    FROM accepted GROUP BY ALL
+) WHERE late_events > 0"""
+
+PARSE_EVENT_TIMES = """SELECT topic, "partition", "offset",
+    CASE WHEN et_type IS NULL OR et_type = 'NULL' OR (et_type = 'VARCHAR' AND et = '') THEN NULL
+         ELSE event_time_utc END AS event_time_utc,
+    CASE WHEN et_type IS NULL OR et_type = 'NULL' OR (et_type = 'VARCHAR' AND et = '') THEN 'missing_event_time'
+         WHEN event_time_utc IS NULL THEN 'bad_event_time' ELSE 'ok' END AS status
+FROM outcomes WHERE j IS NOT NULL"""
+
+# Known channels, and the characters trimmed before comparing a variant with them.
+CHANNEL_VALUE_VARIANTS = r"""SELECT dimension_channel, count(*)::BIGINT AS events,
+    CASE lower(regexp_replace(dimension_channel,
+                 '^[\s\x{200B}\x{200C}\x{200D}\x{2060}\x{FEFF}]+|[\s\x{200B}\x{200C}\x{200D}\x{2060}\x{FEFF}]+$', '', 'g'))
+        WHEN 'web' THEN 'Web' WHEN 'mobile_app' THEN 'Mobile_App'
+        WHEN 'retail_store' THEN 'Retail_Store' WHEN 'partner_api' THEN 'Partner_API' END AS close_to
+FROM accepted WHERE dimension_channel NOT IN ('Web', 'Mobile_App', 'Retail_Store', 'Partner_API')
+GROUP BY dimension_channel"""
+
+BACKFILL_KPIS = """SELECT time_window, dimension_channel, total_events_count, total_gmv_sum, total_refund_sum,
+    total_refunded_order_count, unique_orders_count, unique_users_count,
+    CASE WHEN total_gmv_sum > 0 THEN total_refund_sum / total_gmv_sum ELSE 0.0 END AS gmv_refund_rate_ratio,
+    CASE WHEN total_events_count > 0 THEN total_refunded_order_count / total_events_count ELSE 0.0 END AS order_refund_rate_ratio
+FROM (
+    SELECT time_window, dimension_channel, sum(total_events_count)::BIGINT AS total_events_count,
+        round(sum(total_gmv_sum), 2) AS total_gmv_sum, round(sum(total_refund_sum), 2) AS total_refund_sum,
+        sum(total_refunded_order_count)::BIGINT AS total_refunded_order_count,
+        max(unique_orders_count)::BIGINT AS unique_orders_count, max(unique_users_count)::BIGINT AS unique_users_count
+    FROM (""" + REBUILD_STATES_FROM_STORE + """)
+    WHERE time_window >= TIMESTAMP '2025-10-20 00:00:00' AND time_window < TIMESTAMP '2025-10-22 00:00:00'
+    GROUP BY ALL
+)"""
+
+
 def over_store(select: str) -> str:
     """A SELECT over the deduplicated store's events (``store_events``)."""
     return "WITH " + STORE_EVENTS.strip() + "\n" + select
@@ -327,6 +377,15 @@ def statements() -> dict[str, str]:
         "incremental_kpi_refresh": over_logs(CHANNEL_MINUTE_KPIS),
         "rebuild_states_from_store": over_store(REBUILD_STATES_FROM_STORE),
         "monthly_backfill_sweep": over_store(REBUILD_STATES_FROM_STORE),
+        "backfill_minute_range": over_store(BACKFILL_KPIS),
+        "channel_kpis_for_range": over_logs(CHANNEL_KPIS_FOR_RANGE),
+        "latest_unique_users": over_logs(LATEST_UNIQUE_USERS),
+        "stream_reject_monitor": over_logs(REJECT_COUNTS),
+        "stream_resume_after_stop": over_logs(ACCEPTED_RECORD_FIELDS),
+        "idempotent_batch_retry": over_logs(ACCEPTED_RECORD_FIELDS),
+        "stream_late_event_revisions": over_logs(LATE_EVENT_REVISIONS),
+        "parse_event_times": over_logs(PARSE_EVENT_TIMES),
+        "channel_value_variants": over_logs(CHANNEL_VALUE_VARIANTS),
         "raw_event_count": RAW_EVENT_COUNT,
         "raw_event_count_deduped": RAW_EVENT_COUNT_DEDUPED,
         "duplicate_event_versions": DUPLICATE_EVENT_VERSIONS,
