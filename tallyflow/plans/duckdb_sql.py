@@ -336,6 +336,14 @@ FROM (
 )"""
 
 
+DECODE_MESSAGE_BODIES = """SELECT topic, "partition", "offset", j IS NOT NULL AS decoded,
+    j->>'$.event_id' AS event_id, j->>'$.event_time' AS event_time,
+    CASE WHEN j IS NOT NULL THEN json_exists(j, '$.event_time') END AS has_event_time,
+    j->>'$.event_type' AS event_type, j->>'$.dimension_channel' AS dimension_channel, j->>'$.user_id' AS user_id,
+    j->>'$.order_id' AS order_id, j->>'$.amount' AS amount, j->>'$.source' AS source
+FROM objects"""
+
+
 def over_store(select: str) -> str:
     """A SELECT over the deduplicated store's events (``store_events``)."""
     return "WITH " + STORE_EVENTS.strip() + "\n" + select
@@ -385,6 +393,7 @@ def statements() -> dict[str, str]:
         "idempotent_batch_retry": over_logs(ACCEPTED_RECORD_FIELDS),
         "stream_late_event_revisions": over_logs(LATE_EVENT_REVISIONS),
         "parse_event_times": over_logs(PARSE_EVENT_TIMES),
+        "decode_message_bodies": over_logs(DECODE_MESSAGE_BODIES),
         "channel_value_variants": over_logs(CHANNEL_VALUE_VARIANTS),
         "raw_event_count": RAW_EVENT_COUNT,
         "raw_event_count_deduped": RAW_EVENT_COUNT_DEDUPED,
