@@ -344,6 +344,25 @@ DECODE_MESSAGE_BODIES = """SELECT topic, "partition", "offset", j IS NOT NULL AS
 FROM objects"""
 
 
+EVENT_VOLUME_FORECAST = """
+SELECT a.dimension_channel, a.hour_window, a.step::INTEGER AS step, coalesce(p.fe, 0.0) AS forecast_events,
+    round(coalesce(p.fg, 0.0), 2) AS forecast_gmv
+FROM (
+    SELECT dimension_channel, t.step, last_hour + t.step * INTERVAL 1 HOUR AS hour_window
+    FROM (SELECT dimension_channel, max(hour_window) AS last_hour FROM hourly GROUP BY ALL), range(1, 7) t(step)
+) a
+LEFT JOIN (
+    SELECT s.dimension_channel, hour(s.hour_window) AS hod, sum(s.events) / 7.0 AS fe, sum(s.gmv) / 7.0 AS fg
+    FROM hourly s JOIN (SELECT dimension_channel, max(hour_window) AS last_hour FROM hourly GROUP BY ALL) l
+        USING (dimension_channel)
+    WHERE s.hour_window > l.last_hour - INTERVAL 7 DAY
+    GROUP BY ALL
+) p ON a.dimension_channel = p.dimension_channel AND hour(a.hour_window) = p.hod"""
+
+HOURLY_SERIES = """hourly AS (SELECT date_trunc('hour', event_time) AS hour_window, dimension_channel, count(*) AS events,
+    sum(gmv) AS gmv FROM accepted GROUP BY ALL)"""
+
+
 def over_store(select: str) -> str:
     """A SELECT over the deduplicated store's events (``store_events``)."""
     return "WITH " + STORE_EVENTS.strip() + "\n" + select
@@ -394,6 +413,7 @@ def statements() -> dict[str, str]:
         "stream_late_event_revisions": over_logs(LATE_EVENT_REVISIONS),
         "parse_event_times": over_logs(PARSE_EVENT_TIMES),
         "decode_message_bodies": over_logs(DECODE_MESSAGE_BODIES),
+        "event_volume_forecast": "WITH " + DECODED_RECORDS.strip() + ",\n" + HOURLY_SERIES + "\n" + EVENT_VOLUME_FORECAST,
         "channel_value_variants": over_logs(CHANNEL_VALUE_VARIANTS),
         "raw_event_count": RAW_EVENT_COUNT,
         "raw_event_count_deduped": RAW_EVENT_COUNT_DEDUPED,

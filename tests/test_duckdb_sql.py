@@ -1,6 +1,6 @@
 import pytest
 
-from tallyflow.plans import duckdb_sql, logs, states, store, streams
+from tallyflow.plans import duckdb_sql, insights, logs, states, store, streams
 from tests.compare import assert_same, duck
 
 JOBS = {
@@ -44,6 +44,7 @@ JOBS = {
     "stream_late_event_revisions": streams.stream_late_event_revisions,
     "parse_event_times": logs.parse_event_times,
     "decode_message_bodies": logs.decode_message_bodies,
+    "event_volume_forecast": insights.event_volume_forecast,
     "channel_value_variants": logs.channel_value_variants,
 }
 
