@@ -1,8 +1,9 @@
 """Streaming jobs over both topics, run to completion over a replay of the logs.
 
-Each job lands the topic logs as publish-ordered files (a replay of the
-backlog) and reads them as one stream of several micro-batches, with its
-progress in a checkpoint folder of its own.
+Each job replays the topic logs into Parquet files that each hold a range
+of publish time, and reads them as one stream of several micro-batches, with
+its progress in a checkpoint folder of its own. No result depends on the
+order in which the batches arrive.
 """
 
 from __future__ import annotations
@@ -26,13 +27,12 @@ FILES_PER_BATCH = 2
 RESUME_COLUMNS = ["topic", "partition", "offset", "event_id", "event_time", "event_type", "dimension_channel",
                   "order_id", "user_id"]
 
-
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
 def with_rocksdb_state(spark: SparkSession, start):
-    """Start a query whose state (every key seen) lives in RocksDB on local disk, not the JVM heap.
+    """Start a stateful query whose state (open windows, seen keys) lives in RocksDB on local disk, not the JVM heap.
 
     The session setting is changed only while the query starts; the provider
     is then recorded in the query's checkpoint.
