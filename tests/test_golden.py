@@ -136,3 +136,17 @@ def test_batch_of_rejects_only(spark, scratch):
     counts = stores.write_batch(tables, ingest.classify(records), 5, F.current_timestamp())
     assert (counts["accepted"], counts["rejected"], counts["state_rows"]) == (0, 2, 0)
     assert stores.read_rejects(spark, tables).count() == 2
+
+
+def test_kafka_rows_become_topic_records(spark):
+    from tallyflow.sources.topics import from_kafka, kafka_options
+
+    # Made-up rows with the columns the Kafka source yields.
+    kafka_rows = spark.createDataFrame(
+        [(None, BATCH_1[0][4], "order_topic", 3, 41, PUBLISHED, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    events = ingest.accepted_events(from_kafka(kafka_rows)).collect()
+    assert [(e.topic, e.partition, e.offset, e.event_id, e.gmv) for e in events] == [("order_topic", 3, 41, "e1", 100.0)]
+    options = kafka_options("broker:9092")
+    assert options["subscribe"] == "order_topic,payment_topic" and options["kafka.bootstrap.servers"] == "broker:9092"
