@@ -172,3 +172,24 @@ def test_batch_ingest_is_replaceable(spark, sf_dir, scratch):
     exact = keyed(logs.state_key_totals(spark, sf_dir), STATE_KEY)
     finalized = rollup.finalize_states(read_table(spark, tables.metric_states).drop("month", "batch_id"))
     assert keyed(finalized, STATE_KEY) == exact
+
+
+def test_compaction_leaves_clean_months_untouched(spark, scratch):
+    # Made-up store rows: October holds two versions of one event, November none.
+    t = dt.datetime
+    rows = [
+        ("a", t(2025, 10, 5, 1), t(2025, 10, 5, 2), "order_topic", "order", "O1", "1", "Web", '{"amount": 1}', 0),
+        ("a", t(2025, 10, 5, 1), t(2025, 10, 6, 2), "order_topic", "order", "O1", "1", "Web", '{"amount": 2}', 0),
+        ("b", t(2025, 11, 5, 1), t(2025, 11, 5, 2), "order_topic", "order", "O2", "2", "Web", '{"amount": 3}', 0),
+        (None, t(2025, 11, 6, 1), t(2025, 11, 6, 2), "order_topic", "order", "O3", "3", "Web", '{"amount": 4}', 0),
+    ]
+    from tallyflow.schemas import RAW_EVENT
+
+    path = f"{scratch}/store"
+    stores.provision_event_store(spark, spark.createDataFrame(rows, RAW_EVENT), path)
+    november = sorted(read_table(spark, path).where("month = 202511").inputFiles())
+    compacted = stores.compact_event_store(spark, path)
+    assert sorted(read_table(spark, path).where("month = 202511").inputFiles()) == november
+    assert sorted((r.event_id, r.payload_json) for r in compacted.collect() if r.event_id) == [
+        ("a", '{"amount": 2}'), ("b", '{"amount": 3}')]
+    assert compacted.count() == 3
