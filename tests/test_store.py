@@ -187,9 +187,12 @@ def test_compaction_leaves_clean_months_untouched(spark, scratch):
 
     path = f"{scratch}/store"
     stores.provision_event_store(spark, spark.createDataFrame(rows, RAW_EVENT), path)
-    november = sorted(read_table(spark, path).where("month = 202511").inputFiles())
+    def november_files():
+        return sorted(f for f in read_table(spark, path).inputFiles() if "month=202511" in f)
+
+    before = november_files()
     compacted = stores.compact_event_store(spark, path)
-    assert sorted(read_table(spark, path).where("month = 202511").inputFiles()) == november
+    assert before and november_files() == before
     assert sorted((r.event_id, r.payload_json) for r in compacted.collect() if r.event_id) == [
         ("a", '{"amount": 2}'), ("b", '{"amount": 3}')]
     assert compacted.count() == 3
