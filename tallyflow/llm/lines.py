@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.frames import WHITE, carry, restore
+from tallyflow.llm.frames import WHITE, broadcast_if_small, carry, restore
+from tallyflow.tables.layout import cut_lineage
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -31,7 +32,8 @@ def drop_shared_lines(
     text replaced, plus ``n_lines`` (before) and ``n_dropped``.
 
     Lines are compared by a 64-bit hash, so only the hashes are shuffled for counting: first by (line, id),
-    which spreads a line that a third of all documents hold, then as partial counts by line. A null or empty
+    which spreads a line that a third of all documents hold, then as partial counts by line. The shared lines are
+    stored before they are joined back: few are broadcast, and with many, Spark can split the rows of a common one. A null or empty
     text is one empty line. Rows without an id don't count as documents and keep their text. Rows that repeat
     an id count once and are treated alike. An empty table gives an empty result.
     """
@@ -43,7 +45,7 @@ def drop_shared_lines(
     )
     shared = held.groupBy("line").agg(F.count_distinct("id").alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs)
     losses = (
-        held.join(shared, "line")
+        held.join(broadcast_if_small(cut_lineage(shared)), "line")
         .where(F.col("id") != F.col("keeper"))
         .groupBy("id")
         .agg(F.collect_set("line").alias("lost"))
