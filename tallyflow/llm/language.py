@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.frames import carry, held_out, restore
+from tallyflow.llm.frames import broadcast_if_small, carry, held_out, restore
+from tallyflow.tables.layout import cut_lineage
 
 LENGTHS = (1, 2, 3)
 FEATURES = 1 << 14
@@ -85,7 +86,7 @@ def fit_languages(
     )
     grams = F.pandas_udf(lambda texts: pd.Series([np.packbits(present(t)).tobytes() for t in texts]), "binary")
     texts = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sample = texts.join(drawn, "id").select("id", "lang", grams("text").alias("grams")).collect()
+    sample = texts.join(broadcast_if_small(cut_lineage(drawn)), "id").select("id", "lang", grams("text").alias("grams")).collect()
     if not sample:
         return None
     sample.sort(key=lambda r: (hash(r.id) * 2654435761 % (1 << 32), r.id, r.lang))
