@@ -80,9 +80,9 @@ def document_frequencies(docs: DataFrame, text_col: str, vocabulary: dict[str, i
         at = np.flatnonzero(seen[:-1])
         yield pd.DataFrame({"word": np.append(at, -1), "n": np.append(seen[at], total)})
 
-    counts = docs.select(text_col).mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.select(text_col).mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(len(vocabulary) + 1)
-    frequency[counts["word"]] = counts["n"]
+    frequency[counts["word"].to_numpy()] = counts["n"].to_numpy()
     return frequency[:-1], int(frequency[-1])
 
 
@@ -113,11 +113,11 @@ def latent_space(benchmark: DataFrame, items: Items, weights: np.ndarray) -> np.
     sums = (
         benchmark.select("text").mapInPandas(parts, "row long, values array<double>")
         .select("row", F.posexplode("values").alias("place", "value"))
-        .groupBy("row", "place").agg(F.sum("value").alias("value")).toPandas()
+        .groupBy("row", "place").agg(F.sum("value").alias("value")).toArrow()
     )
     table = np.zeros((width + len(weights), width))
-    at = sums["row"].to_numpy()
-    table[np.where(at < 0, -1 - at, width + at), sums["place"]] = sums["value"]
+    at, place, value = (sums[c].to_numpy() for c in ("row", "place", "value"))
+    table[np.where(at < 0, -1 - at, width + at), place] = value
     size, turn = np.linalg.eigh(table[:width])
     good = size > size.max() * 1e-10
     small = (turn[:, good] / np.sqrt(size[good])).T @ table[width:].T

@@ -88,7 +88,6 @@ def written(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{k}:{a}:{b}" for k, a, b in sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2])))
 
 
-@F.pandas_udf("n_assign long, n_access long, n_hex long, n_entropy long, base_sha256 string, spans string")
 def _scan(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
@@ -109,8 +108,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     sliding-window entropy, judged for each character class apart, less UUIDs, numbers, and names made of
     words. A null or empty text has no spans. Rows are independent: repeated rows get equal results.
     """
-    rows = carry(docs, text=F.col(text_col)).select("_row", _scan("text").alias("s"))
     fields = ("n_assign", "n_access", "n_hex", "n_entropy", "base_sha256", "spans")
+    scan = F.pandas_udf(_scan, "n_assign long, n_access long, n_hex long, n_entropy long, base_sha256 string, spans string")
+    rows = carry(docs, text=F.col(text_col)).select("_row", scan("text").alias("s"))
     return restore(rows, **{f: F.col(f"s.{f}") for f in fields})
 
 

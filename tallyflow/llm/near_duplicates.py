@@ -82,7 +82,6 @@ def index_keys(places: np.ndarray) -> np.ndarray:
     return _mixed(keys).astype(np.int64).ravel()
 
 
-@F.pandas_udf("n long, same string, places array<int>, keys array<long>")
 def _sign(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
@@ -96,7 +95,6 @@ def _sign(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n", "same", "places", "keys"])
 
 
-@F.pandas_udf("array<long>")
 def _shingle_set(texts: pd.Series) -> pd.Series:
     return pd.Series([shingles(text).astype(np.int64) for text in texts])
 
@@ -135,7 +133,7 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: in
     )
     near = cut_lineage(near)
     needed = near.select(F.col("a").alias("id")).unionByName(near.select(F.col("b").alias("id"))).distinct()
-    known = sets.join(needed, "id").select("id", _shingle_set("text").alias("set"))
+    known = sets.join(needed, "id").select("id", F.pandas_udf(_shingle_set, "array<long>")("text").alias("set"))
     both = near.join(side(known, "a", "set"), "a").join(side(known, "b", "set"), "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - F.col("shared")
@@ -156,7 +154,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Null texts and texts without words have no shingles and stay alone. Rows without an id have no component
     and are kept. Rows that share an id count as one document. An empty table gives an empty result.
     """
-    rows = cut_lineage(docs.select(F.col(id_col).alias("id"), _sign(text_col).alias("s")).select("id", "s.*"))
+    sign = F.pandas_udf(_sign, "n long, same string, places array<int>, keys array<long>")
+    rows = cut_lineage(docs.select(F.col(id_col).alias("id"), sign(text_col).alias("s")).select("id", "s.*"))
     classes = rows.where("n > 0 AND id IS NOT NULL").groupBy("same").agg(F.min_by(F.struct("id", "places", "keys"), "id").alias("first"))
     classes = cut_lineage(classes.select("same", "first.*"))
     signed = classes.select("id", "places")
