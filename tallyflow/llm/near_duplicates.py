@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.llm.frames import broadcast_if_small
 from tallyflow.tables.layout import cut_lineage
 
 SHINGLE = 5
 CHUNKS, CHUNK = 10, 5
 PLACES = CHUNKS * CHUNK
+BLOCK = 64
 #: Pairs with more differing places than this are no candidates. At a similarity of 0.75, 12.5 places differ on
 #: average, and more than 26 in one pair of a hundred thousand.
 MOST_DIFFERENT = 26
@@ -89,10 +91,14 @@ def _sign(texts: pd.Series) -> pd.DataFrame:
         if len(found):
             places = signature(found)
             same = f"{len(found):x}-{int(found.sum()):x}-{int(np.bitwise_xor.reduce(_mixed(found * _MIX[0]))):x}"
-            rows.append((len(found), same, places, index_keys(places)))
+            rows.append((len(found), same, places))
         else:
-            rows.append((0, None, None, None))
-    return pd.DataFrame(rows, columns=["n", "same", "places", "keys"])
+            rows.append((0, None, None))
+    return pd.DataFrame(rows, columns=["n", "same", "places"])
+
+
+def _keys(signatures: pd.Series) -> pd.Series:
+    return pd.Series([index_keys(places) for places in signatures])
 
 
 def _shingle_set(texts: pd.Series) -> pd.Series:
@@ -122,6 +128,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(roots)
 
 
+def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, set) for the given ids, from their texts. With few ids, the texts of others aren't shuffled."""
+    wanted = broadcast_if_small(cut_lineage(ids.distinct()))
+    return texts.join(wanted, "id").select("id", F.pandas_udf(_shingle_set, "array<long>")("text").alias("set"))
+
+
+def _own_shingles(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, own): how many of a document's shingles no other of the given documents has."""
+    held = _sets_of(ids, texts).select("id", F.explode("set").alias("shingle")).distinct()
+    once = held.groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    return once.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+
+
 def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The candidate pairs whose full shingle sets are similar enough."""
     side = lambda table, n, *cols: table.select(F.col("id").alias(n), *[F.col(c).alias(f"{n}_{c}") for c in cols])
@@ -132,14 +151,56 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: in
         .select("a", "b")
     )
     near = cut_lineage(near)
-    needed = near.select(F.col("a").alias("id")).unionByName(near.select(F.col("b").alias("id"))).distinct()
-    known = sets.join(needed, "id").select("id", F.pandas_udf(_shingle_set, "array<long>")("text").alias("set"))
+    known = _sets_of(near.select(F.col("a").alias("id")).unionByName(near.select(F.col("b").alias("id"))), sets)
     both = near.join(side(known, "a", "set"), "a").join(side(known, "b", "set"), "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - F.col("shared")
     return both.withColumn("shared", shared).where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
+def _mixed_keys(filed: DataFrame, links: DataFrame, *more: Column) -> DataFrame:
+    """The rows of (key, id) whose key holds more than one component, with each id's component."""
+    named = filed.select("key", "id").join(connected_components(links), "id", "left")
+    named = named.select("key", "id", F.coalesce("component", "id").alias("component"))
+    span = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), *more)
+    return named.join(span.where("low != high"), "key")
+
+
+def _across_components(still: DataFrame, sizes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All links between documents of different components that share a key.
+
+    The documents of the smaller component are each compared with the larger one's, which lie in blocks of
+    bounded size. So a document beside a component of thousands makes a few rows, not thousands of pairs.
+    Pairs of document and component are left out where their sizes rule a link out: what two sets share is at
+    most the shingles that some other document has as well.
+    """
+    ids = cut_lineage(still.select("id", "component").distinct())
+    own = _own_shingles(ids.select("id"), texts)
+    ids = ids.join(sizes.groupBy("id").agg(F.max("n").alias("n")), "id").join(own, "id", "left")
+    ids = ids.withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+    members = ids.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    ids = cut_lineage(ids.join(members, "component"))
+    filed = still.select("key", "id").join(ids, "id")
+    groups = filed.groupBy("key", "component", "members").agg(F.min("n").alias("n"), F.max("common").alias("common"))
+    most = "least(x.common, y.common)"
+    possible = f"x.key = y.key AND (x.members, x.component) < (y.members, y.component) AND 100 * {most} >= {percent} * (x.n + y.n - {most})"
+    beside = filed.alias("x").join(groups.alias("y"), F.expr(possible)).select("x.id", "y.component", "y.members").distinct()
+    sets = _sets_of(ids.select("id"), texts)
+    blocks = F.ceil(F.col("members") / BLOCK)
+    asked = beside.join(sets, "id").select("id", "set", "component", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    packed = (
+        ids.join(sets, "id")
+        .groupBy("component", F.pmod(F.xxhash64("id"), blocks).alias("block"))
+        .agg(F.collect_list(F.struct("id", "set")).alias("others"))
+    )
+    shared = F.transform("others", lambda o: F.struct(
+        o["id"].alias("id"), (F.size(o["set"]) + F.size("set")).alias("both"), F.size(F.array_intersect(o["set"], "set")).alias("shared")
+    ))
+    near = F.filter(shared, lambda o: 100 * o["shared"] >= percent * (o["both"] - o["shared"]))
+    found = asked.join(packed, ["component", "block"]).select("id", F.explode(near["id"]).alias("other"))
+    return found.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -149,41 +210,27 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Documents with equal sets are one node from the start. The nodes are filed under the keys of their
     signatures (see ``index_keys``). Within a key, each is first compared with the least id, then with a
     drawn one; that joins a large group without listing its pairs. What is left are keys that hold several
-    components; there all pairs across components are compared, so that no link is lost.
+    components; there documents are compared across all components, so that no link is lost.
 
     Null texts and texts without words have no shingles and stay alone. Rows without an id have no component
     and are kept. Rows that share an id count as one document. An empty table gives an empty result.
     """
-    sign = F.pandas_udf(_sign, "n long, same string, places array<int>, keys array<long>")
+    sign = F.pandas_udf(_sign, "n long, same string, places array<int>")
     rows = cut_lineage(docs.select(F.col(id_col).alias("id"), sign(text_col).alias("s")).select("id", "s.*"))
-    classes = rows.where("n > 0 AND id IS NOT NULL").groupBy("same").agg(F.min_by(F.struct("id", "places", "keys"), "id").alias("first"))
+    classes = rows.where("n > 0 AND id IS NOT NULL").groupBy("same").agg(F.min_by(F.struct("id", "n", "places"), "id").alias("first"))
     classes = cut_lineage(classes.select("same", "first.*"))
     signed = classes.select("id", "places")
     sets = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    filed = classes.select("id", F.explode("keys").alias("key"))
+    filed = classes.select("id", F.explode(F.pandas_udf(_keys, "array<long>")("places")).alias("key"))
     first = filed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a != last").select("key", "a")
     shared = cut_lineage(filed.join(first, "key"))
     links = cut_lineage(_confirmed(shared.where("id != a").select("a", F.col("id").alias("b")).distinct(), signed, sets, percent))
-    tested = shared.where("id != a").select("a", F.col("id").alias("b"))
-    for all_pairs in (False, True):
-        groups = connected_components(links)
-        named = shared.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        mixed = named.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "component"), F.xxhash64("key", "id")).alias("drawn"),
-        ).where("low != high")
-        still = named.join(mixed, "key")
-        if all_pairs:
-            still = still.select("key", "id", "component")
-            pairs = still.alias("x").join(still.alias("y"), F.expr("x.key = y.key AND x.id < y.id AND x.component != y.component"))
-            pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        else:
-            pairs = still.where("component != drawn.component").select(
-                F.least("id", "drawn.id").alias("a"), F.greatest("id", "drawn.id").alias("b")
-            )
-        pairs = cut_lineage(pairs.distinct().join(tested, ["a", "b"], "left_anti"))
-        links = cut_lineage(links.unionByName(_confirmed(pairs, signed, sets, percent)))
-        tested = tested.unionByName(pairs)
+    drawn = F.min_by(F.struct("id", "component"), F.xxhash64("key", "id")).alias("drawn")
+    still = _mixed_keys(shared, links, drawn).where("component != drawn.component")
+    pairs = still.select(F.least("id", "drawn.id").alias("a"), F.greatest("id", "drawn.id").alias("b"))
+    links = cut_lineage(links.unionByName(_confirmed(pairs.distinct(), signed, sets, percent)))
+    still = cut_lineage(_mixed_keys(shared, links).select("key", "id", "component"))
+    links = links.unionByName(_across_components(still, classes.select("id", "n"), sets, percent))
     groups = classes.select("same", "id").join(connected_components(links), "id", "left")
     groups = groups.select("same", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
