@@ -129,14 +129,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """(id, set) for the given ids, from their texts. With few ids, the texts of others aren't shuffled."""
+    """(id, set) for the given ids, from their texts, stored. With few ids, the texts of others aren't shuffled."""
     wanted = broadcast_if_small(cut_lineage(ids.distinct()))
-    return texts.join(wanted, "id").select("id", F.pandas_udf(_shingle_set, "array<long>")("text").alias("set"))
+    return cut_lineage(texts.join(wanted, "id").select("id", F.pandas_udf(_shingle_set, "array<long>")("text").alias("set")))
 
 
-def _own_shingles(ids: DataFrame, texts: DataFrame) -> DataFrame:
+def _own_shingles(sets: DataFrame) -> DataFrame:
     """(id, own): how many of a document's shingles no other of the given documents has."""
-    held = _sets_of(ids, texts).select("id", F.explode("set").alias("shingle")).distinct()
+    held = sets.select("id", F.explode("set").alias("shingle")).distinct()
     once = held.groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")
     return once.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
 
@@ -175,7 +175,8 @@ def _across_components(still: DataFrame, sizes: DataFrame, texts: DataFrame, per
     most the shingles that some other document has as well.
     """
     ids = cut_lineage(still.select("id", "component").distinct())
-    own = _own_shingles(ids.select("id"), texts)
+    sets = _sets_of(ids.select("id"), texts)
+    own = _own_shingles(sets)
     ids = ids.join(sizes.groupBy("id").agg(F.max("n").alias("n")), "id").join(own, "id", "left")
     ids = ids.withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
     members = ids.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
@@ -185,7 +186,6 @@ def _across_components(still: DataFrame, sizes: DataFrame, texts: DataFrame, per
     most = "least(x.common, y.common)"
     possible = f"x.key = y.key AND (x.members, x.component) < (y.members, y.component) AND 100 * {most} >= {percent} * (x.n + y.n - {most})"
     beside = filed.alias("x").join(groups.alias("y"), F.expr(possible)).select("x.id", "y.component", "y.members").distinct()
-    sets = _sets_of(ids.select("id"), texts)
     blocks = F.ceil(F.col("members") / BLOCK)
     asked = beside.join(sets, "id").select("id", "set", "component", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     packed = (
