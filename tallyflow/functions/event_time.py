@@ -17,11 +17,11 @@ _ZONE = r"(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)"
 # Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction, 8 zone.
 EXTENDED_FORM = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ]([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:[.,](\d+))?)?" + _ZONE + r"?)?$"
+    r"(?:[T ]([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:[.,](\d+))?)?" + _ZONE + r"?)?\z"
 )
 # Compact date and time, rewritten to the extended form before matching.
-COMPACT_WITH_SECONDS = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})(?=[.,Z+-]|$)"
-COMPACT_WITH_MINUTES = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(?=[Z+-]|$)"
+COMPACT_WITH_SECONDS = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})(?=[.,Z+-]|\z)"
+COMPACT_WITH_MINUTES = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(?=[Z+-]|\z)"
 
 MISSING = "missing_event_time"
 BAD = "bad_event_time"

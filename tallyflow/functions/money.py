@@ -13,11 +13,14 @@ ORDER = "order"
 REFUND = "payment_refund"
 
 
+# A decimal number, with an exponent as JSON allows; no "NaN", "Infinity", hexadecimal or type suffix.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def amount_from(fields: Column, key: str = "amount") -> Column:
     """A top-level number or numeric text; 0 when the key is absent, null for JSON null or other text."""
-    return F.when(~has_key(fields, key), F.lit(0.0)).otherwise(
-        field(fields, key).try_cast("double")
-    )
+    text = field(fields, key)
+    return F.when(~has_key(fields, key), F.lit(0.0)).when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def earns_gmv(event_type: Column, source: Column) -> Column:

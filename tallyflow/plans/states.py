@@ -122,8 +122,7 @@ def approx_unique_orders_per_hour(spark: SparkSession, tables_dir: str) -> DataF
 def metric_state_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the per-batch states to one mergeable row per key; returns the compacted states finalized."""
     tables = stored_states(spark, tables_dir)
-    stores.compact_states(spark, tables)
-    return rollup.finalize_states(read_table(spark, tables.compacted_states).drop("month", "through_batch"))
+    return rollup.finalize_states(stores.compact_states(spark, tables).drop("month"))
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

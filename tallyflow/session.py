@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -26,6 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tallyflow-")
         try:
             spark.conf.set(CHECKPOINT_DIR_KEY, root)

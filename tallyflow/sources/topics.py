@@ -52,17 +52,18 @@ def read_topic_stream(spark: SparkSession, folder: str, glob: str, max_files_per
     )
 
 
-def kafka_options(bootstrap_servers: str, topics: Iterable[str] = TOPICS, max_offsets_per_trigger: int = 5000) -> dict:
+def kafka_options(bootstrap_servers: str, topics: Iterable[str] = TOPICS, max_offsets_per_trigger: int | None = None) -> dict:
     """Options for ``readStream.format("kafka")`` over the order and payment topics.
 
     The Kafka source yields ``topic, partition, offset, timestamp, value``;
-    :func:`from_kafka` renames ``timestamp`` to ``publish_time``.
+    :func:`from_kafka` renames ``timestamp`` to ``publish_time``. A batch takes all records there are, unless
+    ``max_offsets_per_trigger`` sets a limit.
     """
-    return {
+    limit = {"maxOffsetsPerTrigger": str(max_offsets_per_trigger)} if max_offsets_per_trigger else {}
+    return limit | {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": str(max_offsets_per_trigger),
         "failOnDataLoss": "true",
     }
 

@@ -59,6 +59,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to a folder. Other errors, such as a store that can't be reached, are raised."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(folder) and any(not f.getPath().getName().startswith(("_", ".")) for f in store.listStatus(folder))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the session's checkpoint folder (reliable, survives lost executors).
 

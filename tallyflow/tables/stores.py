@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import rollup
 from tallyflow.schemas import RAW_EVENT_COLUMNS, STATE_KEY
-from tallyflow.tables.layout import cut_lineage, month_of, read_table, write_partitions
+from tallyflow.tables.layout import cut_lineage, month_of, read_table, table_exists, write_partitions
 
 EVENT_KEY = ["event_id", "event_time"]
 
@@ -169,7 +169,7 @@ def state_rows_by_batch(spark: SparkSession, tables: IngestTables, batch_ids: li
 
 def progress_totals(spark: SparkSession, tables: IngestTables) -> dict:
     """Accepted and rejected records over all recorded batches (read once when an ingest starts)."""
-    if not _exists(spark, tables.progress):
+    if not table_exists(spark, tables.progress):
         return {"accepted": 0, "rejected": 0}
     row = read_table(spark, tables.progress).agg(
         F.coalesce(F.sum("accepted"), F.lit(0)).alias("accepted"),
@@ -180,10 +180,8 @@ def progress_totals(spark: SparkSession, tables: IngestTables) -> dict:
 
 def batch_progress(spark: SparkSession, tables: IngestTables, batch_id: int):
     """The recorded progress row of one batch, read from its own partition folder, or None."""
-    try:
-        return read_table(spark, f"{tables.progress}/batch_id={batch_id}").first()
-    except Exception:  # the batch has not been recorded
-        return None
+    folder = f"{tables.progress}/batch_id={batch_id}"
+    return read_table(spark, folder).first() if table_exists(spark, folder) else None
 
 
 def record_progress(spark: SparkSession, tables: IngestTables, batches: list[dict], ingest_time,
@@ -316,50 +314,52 @@ def write_states(tables: IngestTables, events: DataFrame, batch_id: Column) -> i
     return int(observed_row(observed, states.agg(F.count(F.lit(1)).alias("rows")))["rows"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        read_table(spark, path).schema
-        return True
-    except Exception:  # no table written there yet
-        return False
+def _states_without_marks(spark: SparkSession, tables: IngestTables) -> tuple[DataFrame | None, dict[int, list[int]]]:
+    """The compacted states, and for each month the batches that they hold."""
+    if not table_exists(spark, tables.compacted_states):
+        return None, {}
+    compacted = read_table(spark, tables.compacted_states)
+    marks = compacted.where(F.col("folded").isNotNull()).select("month", "folded").collect()
+    return compacted.where(F.col("folded").isNull()).drop("folded"), {r["month"]: r["folded"] for r in marks}
+
+
+def _in_batches(batches: dict[int, list[int]]) -> Column:
+    """Partition filter for the given batches of each month."""
+    held = F.lit(False)
+    for month, ids in batches.items():
+        held = held | ((F.col("month") == month) & F.col("batch_id").isin(ids))
+    return held
 
 
 def current_states(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    """The metric states readers should use: compacted months plus the batches newer than their compaction.
+    """The metric states readers should use: compacted months plus the batches that aren't folded into them.
 
-    Each compacted month records the newest batch it folded in; batch
-    partitions up to that mark are already inside the compacted rows and are
-    skipped. The marks are one number per month, a calendar-bounded list.
+    Each compacted month lists the batches it holds. A batch that arrives later is read whatever its id, such
+    as an older day of a backlog.
     """
+    compacted, folded = _states_without_marks(spark, tables)
     batches = read_table(spark, tables.metric_states)
-    if not _exists(spark, tables.compacted_states):
+    if compacted is None:
         return batches
-    compacted = read_table(spark, tables.compacted_states)
-    marks = {r["month"]: r["mark"] for r in
-             compacted.groupBy("month").agg(F.max("through_batch").alias("mark")).collect()}
-    mark = F.lit(-1).cast("long")
-    for month, through in marks.items():
-        mark = F.when(F.col("month") == month, F.lit(through).cast("long")).otherwise(mark)
-    newer = batches.where(F.col("batch_id") > mark).drop("batch_id")
-    return compacted.drop("through_batch").unionByName(newer)
+    return compacted.unionByName(batches.where(~_in_batches(folded)).drop("batch_id"))
 
 
 def compact_states(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Fold every month's states into one still-mergeable row per key; returns the current states.
 
-    A month is rewritten whole in the compacted table (staged and moved into
-    place at commit), so a reader sees either the old or the new month.
-    Compacting again folds only batches that arrived since, and leaves the
-    results of every query unchanged.
+    The batches are listed once. Exactly these are merged and recorded, in a row of its own beside the month's
+    states, so a batch that arrives meanwhile stays unfolded and is still read. Compacting again folds only
+    batches that arrived since, and leaves the results of every query unchanged.
     """
-    states = current_states(spark, tables)
-    batches = read_table(spark, tables.metric_states).select("month", "batch_id")
-    newest = batches.groupBy("month").agg(F.max("batch_id").alias("through_batch"))
-    merged = rollup.merge_states(states, ["month", *STATE_KEY]).join(newest, "month", "left")
-    if _exists(spark, tables.compacted_states):
-        kept = read_table(spark, tables.compacted_states).groupBy("month").agg(F.max("through_batch").alias("_kept"))
-        merged = merged.join(kept, "month", "left").withColumn(
-            "through_batch", F.greatest("through_batch", "_kept")
-        ).drop("_kept")
-    write_partitions(cut_lineage(merged), tables.compacted_states, ("month",), STATE_KEY)
+    compacted, folded = _states_without_marks(spark, tables)
+    batches = read_table(spark, tables.metric_states)
+    listed = {r["month"]: r["ids"] for r in batches.groupBy("month").agg(F.collect_set("batch_id").alias("ids")).collect()}
+    states = batches.where(_in_batches(listed) & ~_in_batches(folded)).drop("batch_id")
+    if compacted is not None:
+        states = compacted.unionByName(states)
+    merged = rollup.merge_states(states, ["month", *STATE_KEY])
+    marks = [(month, sorted({*listed.get(month, []), *folded.get(month, [])})) for month in {*listed, *folded}]
+    marks = spark.createDataFrame(marks, "month int, folded array<bigint>")
+    rows = merged.unionByName(marks, allowMissingColumns=True)
+    write_partitions(cut_lineage(rows), tables.compacted_states, ("month",), STATE_KEY)
     return current_states(spark, tables)

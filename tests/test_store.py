@@ -131,20 +131,21 @@ def test_state_compaction_keeps_results_and_is_idempotent(spark, sf_dir):
     tables = states.stored_states(spark, sf_dir)
     assert read_table(spark, tables.metric_states).count() > len(exact), "partial states to compact"
     once = stores.compact_states(spark, tables)
-    assert read_table(spark, tables.compacted_states).count() == len(exact)
+    assert read_table(spark, tables.compacted_states).where("folded IS NULL").count() == len(exact)
     assert keyed(rollup.finalize_states(once), STATE_KEY) == exact
     twice = stores.compact_states(spark, tables)
-    assert read_table(spark, tables.compacted_states).count() == len(exact)
+    assert read_table(spark, tables.compacted_states).where("folded IS NULL").count() == len(exact)
     assert keyed(rollup.finalize_states(twice), STATE_KEY) == exact
     assert keyed(states.metric_state_compaction(spark, sf_dir), STATE_KEY) == exact
 
 
-def test_batches_after_compaction_are_still_counted(spark, sf_dir):
+@pytest.mark.parametrize("batch", [-7, 99_999_999])
+def test_batches_after_compaction_are_still_counted(spark, sf_dir, batch):
     events = logs.events(spark, sf_dir)
     tables = states.stored_states(spark, sf_dir)
     stores.compact_states(spark, tables)
     late = events.where(F.col("dimension_channel") == "Web")
-    stores.write_states(tables, late, F.lit(99_999_999).cast("long"))
+    stores.write_states(tables, late, F.lit(batch).cast("long"))
     want = keyed(rollup.state_totals(events.unionByName(late)), STATE_KEY)
     got = keyed(rollup.finalize_states(stores.current_states(spark, tables)), STATE_KEY)
     assert got == want
