@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def month_of(ts: str | Column) -> Column:
     """``yyyyMM`` of a UTC timestamp as an integer, e.g. 202510."""
@@ -69,9 +71,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the session's checkpoint folder (reliable, survives lost executors).
 
-    Used before a job overwrites partitions of a table it also reads.
+    Used before a job overwrites partitions of a table it also reads, and between the steps of long jobs. The
+    shuffles that led to ``df`` are removed from the executors' disks once it is stored.
     """
     from tallyflow.session import shared_root
 
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    shared_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a new plan, as a plan keeps the setting it was made under
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
