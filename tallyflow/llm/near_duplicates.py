@@ -136,8 +136,8 @@ def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _own_shingles(sets: DataFrame) -> DataFrame:
     """(id, own): how many of a document's shingles no other of the given documents has."""
-    held = sets.select("id", F.explode("set").alias("shingle")).distinct()
-    once = held.groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    held = sets.select("id", F.explode("set").alias("shingle"))
+    once = held.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
     return once.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
 
 
