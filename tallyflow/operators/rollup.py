@@ -1,13 +1,15 @@
 """Per-minute metric states, their merge and finalization, and the KPI views.
 
-Two forms of the same totals:
+Forms of the same totals:
 
 * exact totals, grouped straight from events with ``count(DISTINCT ...)``;
-* mergeable states: additive sums plus Theta sketches of user and order ids,
-  written once per batch and merged on read. A sketch is exact up to
-  ``2**lg_nom_entries`` distinct ids per group and an estimate beyond.
+* mergeable states: additive sums plus the distinct user and order ids as rows,
+  written once per batch and merged on read.
 
-Both are partial-aggregated before the shuffle, so one hot user, channel or
+Sketched states hold Theta sketches in place of the ids, for estimates: exact up
+to ``2**lg_nom_entries`` distinct ids per group.
+
+All are partial-aggregated before the shuffle, so one hot user, channel or
 minute costs one row per map task rather than one row per event.
 """
 
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 from tallyflow.functions.money import cents, is_refund, safe_ratio
 from tallyflow.schemas import STATE_KEY
 
+# Kinds of rows in a stored state.
+TOTALS, USER, ORDER = "totals", "user", "order"
+
 LG_NOM_ENTRIES = 16
 
 # Sub-groups per state key in the first of the two aggregations that build sketches.
@@ -133,9 +138,73 @@ def sketch_id(col: str) -> Column:
     return F.concat(F.lit(SKETCH_ID_PREFIX), F.col(col))
 
 
-def build_states(events: DataFrame, batch: Column | None = None, lg_nom_entries: int = LG_NOM_ENTRIES,
-                 salts: int = STATE_SALTS) -> DataFrame:
-    """Mergeable states per state key (and per batch when ``batch`` is given).
+def _add_up(*more: Column) -> list[Column]:
+    """The additive parts of a state, with further aggregates after them."""
+    sums = ["total_events_state", "total_gmv_state", "refund_sum_state", "refunded_order_count_state"]
+    return [F.sum(c).alias(c) for c in sums] + list(more)
+
+
+def _part(kind: str, id_: Column, *sums: Column) -> Column:
+    """One row of a state; rows of ids have no sums."""
+    events, gmv, refund, refunds = sums or [F.lit(None)] * 4
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        id_.cast("string").alias("id"),
+        events.cast("long").alias("total_events_state"),
+        gmv.cast("double").alias("total_gmv_state"),
+        refund.cast("double").alias("refund_sum_state"),
+        refunds.cast("long").alias("refunded_order_count_state"),
+    )
+
+
+def build_states(events: DataFrame, batch: Column | None = None) -> DataFrame:
+    """Mergeable states per state key (and per batch when ``batch`` is given), exact at any size.
+
+    A key has one row of kind ``totals`` with its sums, and one row for each distinct user and order id. The rows
+    of a hot key are spread by id, and repeated ids are dropped before the shuffle.
+    """
+    keys = state_key_columns(events)
+    if batch is not None:
+        keys = [batch.alias("batch_id"), *keys]
+    refunds = F.when(is_refund(F.col("event_type")), 1).otherwise(0)
+    parts = F.array(
+        _part(TOTALS, F.lit(None), F.lit(1), F.col("gmv"), F.col("refund_amount"), refunds),
+        _part(USER, F.col("user_id")),
+        _part(ORDER, F.col("order_id")),
+    )
+    names = (["batch_id"] if batch is not None else []) + STATE_KEY
+    return merge_states(events.select(*keys, F.inline(parts)), names)
+
+
+def merge_states(states: DataFrame, keys: Sequence[str] = STATE_KEY) -> DataFrame:
+    """Merges partial states to one still-mergeable row of totals per key, and one row per distinct id."""
+    return states.groupBy(*keys, "kind", "id").agg(*_add_up())
+
+
+def finalize_states(states: DataFrame, keys: Sequence[str] = STATE_KEY) -> DataFrame:
+    """Totals and exact distinct counts per key, in the column layout of exact totals."""
+    counts = [
+        F.count_if((F.col("kind") == kind) & F.col("id").isNotNull()).alias(f"{kind}s") for kind in (USER, ORDER)
+    ]
+    merged = merge_states(states, keys).groupBy(*keys).agg(*_add_up(*counts))
+    return _finished(merged, keys, F.col(f"{USER}s"), F.col(f"{ORDER}s"))
+
+
+def _finished(merged: DataFrame, keys: Sequence[str], users: Column, orders: Column) -> DataFrame:
+    return merged.select(
+        *keys,
+        F.col("total_events_state").alias("total_events_count"),
+        cents(F.col("total_gmv_state")).alias("total_gmv_sum"),
+        cents(F.col("refund_sum_state")).alias("total_refund_sum"),
+        F.col("refunded_order_count_state").alias("total_refunded_order_count"),
+        users.alias("unique_users_count"),
+        orders.alias("unique_orders_count"),
+    )
+
+
+def build_sketches(events: DataFrame, batch: Column | None = None, lg_nom_entries: int = LG_NOM_ENTRIES,
+                   salts: int = STATE_SALTS) -> DataFrame:
+    """States of bounded size per state key: sums, and Theta sketches in place of the distinct ids.
 
     Built in two aggregations: first per key and salt (a hash of the event),
     then the salted partial states of a key are merged. The final sketch
@@ -155,33 +224,22 @@ def build_states(events: DataFrame, batch: Column | None = None, lg_nom_entries:
         F.count_if(is_refund(F.col("event_type"))).alias("refunded_order_count_state"),
     )
     names = (["batch_id"] if batch is not None else []) + STATE_KEY
-    return merge_states(partial, names, lg_nom_entries)
+    return merge_sketches(partial, names, lg_nom_entries)
 
 
-def merge_states(states: DataFrame, keys: Sequence[str] = STATE_KEY, lg_nom_entries: int = LG_NOM_ENTRIES) -> DataFrame:
-    """Merges partial states to one still-mergeable row per key."""
-    return states.groupBy(*keys).agg(
-        F.sum("total_events_state").alias("total_events_state"),
-        F.sum("total_gmv_state").alias("total_gmv_state"),
+def merge_sketches(states: DataFrame, keys: Sequence[str] = STATE_KEY, lg_nom_entries: int = LG_NOM_ENTRIES) -> DataFrame:
+    """Merges sketched states to one still-mergeable row per key."""
+    return states.groupBy(*keys).agg(*_add_up(
         F.theta_union_agg("unique_users_state", lg_nom_entries).alias("unique_users_state"),
         F.theta_union_agg("unique_orders_state", lg_nom_entries).alias("unique_orders_state"),
-        F.sum("refund_sum_state").alias("refund_sum_state"),
-        F.sum("refunded_order_count_state").alias("refunded_order_count_state"),
-    )
+    ))
 
 
-def finalize_states(states: DataFrame, keys: Sequence[str] = STATE_KEY, lg_nom_entries: int = LG_NOM_ENTRIES) -> DataFrame:
+def finalize_sketches(states: DataFrame, keys: Sequence[str] = STATE_KEY, lg_nom_entries: int = LG_NOM_ENTRIES) -> DataFrame:
     """Totals and estimated distinct counts per key, in the column layout of exact totals."""
-    merged = merge_states(states, keys, lg_nom_entries)
-    return merged.select(
-        *keys,
-        F.col("total_events_state").alias("total_events_count"),
-        cents(F.col("total_gmv_state")).alias("total_gmv_sum"),
-        cents(F.col("refund_sum_state")).alias("total_refund_sum"),
-        F.col("refunded_order_count_state").alias("total_refunded_order_count"),
-        F.theta_sketch_estimate("unique_users_state").alias("unique_users_count"),
-        F.theta_sketch_estimate("unique_orders_state").alias("unique_orders_count"),
-    )
+    merged = merge_sketches(states, keys, lg_nom_entries)
+    estimates = [F.theta_sketch_estimate(c) for c in ("unique_users_state", "unique_orders_state")]
+    return _finished(merged, keys, *estimates)
 
 
 def estimated_distinct(states: DataFrame, window: Column, window_name: str, sketch: str, out: str,

@@ -86,13 +86,13 @@ def kpis_for_range(states: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def sketched_states(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partial states per publish-day batch, as the ingest appends them."""
-    return rollup.build_states(events(spark, tables_dir), batch=stores.backlog_batch())
+    """Sketched states per publish-day batch."""
+    return rollup.build_sketches(events(spark, tables_dir), batch=stores.backlog_batch())
 
 
 def channel_minute_kpis_sketched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI view from merged sketch states: exact sums, estimated distinct counts."""
-    return rollup.channel_view(rollup.finalize_states(sketched_states(spark, tables_dir)))
+    return rollup.channel_view(rollup.finalize_sketches(sketched_states(spark, tables_dir)))
 
 
 def approx_unique_users_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -162,8 +162,9 @@ def observed_row(observation: Observation, fallback: DataFrame) -> dict:
 
 
 def state_rows_by_batch(spark: SparkSession, tables: IngestTables, batch_ids: list[int]) -> dict[int, int]:
-    """State rows stored per batch, read from the batch partitions only."""
-    rows = read_table(spark, tables.metric_states).where(F.col("batch_id").isin(batch_ids)).groupBy("batch_id").count()
+    """State keys stored per batch, read from the batch partitions only."""
+    stored = read_table(spark, tables.metric_states).where(F.col("batch_id").isin(batch_ids))
+    rows = stored.where(F.col("kind") == rollup.TOTALS).groupBy("batch_id").count()
     return {r["batch_id"]: r["count"] for r in rows.collect()}
 
 
@@ -306,12 +307,13 @@ def backlog_batch(publish_time: str = "publish_time") -> Column:
 
 
 def write_states(tables: IngestTables, events: DataFrame, batch_id: Column) -> int:
-    """Partial states per batch (each batch's partitions replaced); returns the state rows written."""
+    """Partial states per batch (each batch's partitions replaced); returns the number of state keys written."""
     states = rollup.build_states(events, batch=batch_id.cast("long")).withColumn("month", month_of("time_window"))
     observed = Observation("state_rows")
-    rows = states.observe(observed, F.count(F.lit(1)).alias("rows"))
+    keys = F.count_if(F.col("kind") == rollup.TOTALS).alias("rows")
+    rows = states.observe(observed, keys)
     write_partitions(rows, tables.metric_states, ("month", "batch_id"), STATE_KEY)
-    return int(observed_row(observed, states.agg(F.count(F.lit(1)).alias("rows")))["rows"])
+    return int(observed_row(observed, states.agg(keys))["rows"])
 
 
 def _states_without_marks(spark: SparkSession, tables: IngestTables) -> tuple[DataFrame | None, dict[int, list[int]]]:
@@ -345,7 +347,7 @@ def current_states(spark: SparkSession, tables: IngestTables) -> DataFrame:
 
 
 def compact_states(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    """Fold every month's states into one still-mergeable row per key; returns the current states.
+    """Fold every month's states into one still-mergeable state per key; returns the current states.
 
     The batches are listed once. Exactly these are merged and recorded, in a row of its own beside the month's
     states, so a batch that arrives meanwhile stays unfolded and is still read. Compacting again folds only

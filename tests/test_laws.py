@@ -37,6 +37,16 @@ def test_any_split_into_batches_finalizes_to_the_same_states(events, exact, batc
     assert {tuple(r[k] for k in STATE_KEY): r.asDict() for r in merged.collect()} == exact
 
 
+def test_distinct_counts_of_a_busy_minute_are_exact(spark):
+    busy = spark.range(200_000).selectExpr(
+        "timestamp'2025-10-15 10:05:00' AS event_time", "'order_topic' AS topic", "'order' AS event_type", "'Web' AS dimension_channel",
+        "cast(id AS string) AS user_id", "cast(id % 70000 AS string) AS order_id", "1.0D AS gmv", "0.0D AS refund_amount",
+    )
+    batches = rollup.build_states(busy, batch=F.col("user_id").cast("long") % 3)
+    row = rollup.finalize_states(batches).first()
+    assert (row.total_events_count, row.total_gmv_sum, row.unique_users_count, row.unique_orders_count) == (200_000, 200_000.0, 200_000, 70_000)
+
+
 def test_no_python_in_any_plan(spark, sf_dir):
     jobs = [logs.state_key_totals, logs.channel_minute_kpis_true_distinct, logs.replay_inflation_audit,
             logs.payment_status_counts, logs.custom_dimension_rollup, states.channel_minute_kpis_sketched,

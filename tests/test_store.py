@@ -129,12 +129,16 @@ def test_backfill_reads_only_overlapping_months(spark, sf_dir):
 def test_state_compaction_keeps_results_and_is_idempotent(spark, sf_dir):
     exact = keyed(logs.state_key_totals(spark, sf_dir), STATE_KEY)
     tables = states.stored_states(spark, sf_dir)
-    assert read_table(spark, tables.metric_states).count() > len(exact), "partial states to compact"
+    assert read_table(spark, tables.metric_states).where("kind = 'totals'").count() > len(exact), "partial states to compact"
     once = stores.compact_states(spark, tables)
-    assert read_table(spark, tables.compacted_states).where("folded IS NULL").count() == len(exact)
+    compacted = read_table(spark, tables.compacted_states).where("folded IS NULL")
+    assert compacted.where("kind = 'totals'").count() == len(exact)
+    assert compacted.count() == compacted.select(*STATE_KEY, "kind", "id").distinct().count(), "each id once for its key"
     assert keyed(rollup.finalize_states(once), STATE_KEY) == exact
     twice = stores.compact_states(spark, tables)
-    assert read_table(spark, tables.compacted_states).where("folded IS NULL").count() == len(exact)
+    compacted = read_table(spark, tables.compacted_states).where("folded IS NULL")
+    assert compacted.where("kind = 'totals'").count() == len(exact)
+    assert compacted.count() == compacted.select(*STATE_KEY, "kind", "id").distinct().count(), "each id once for its key"
     assert keyed(rollup.finalize_states(twice), STATE_KEY) == exact
     assert keyed(states.metric_state_compaction(spark, sf_dir), STATE_KEY) == exact
 
