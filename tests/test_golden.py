@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.operators import ingest, rollup
+from tallyflow.streaming import live
 from tallyflow.tables import stores
 from tallyflow.tables.layout import read_table
 
@@ -150,3 +151,15 @@ def test_kafka_rows_become_topic_records(spark):
     assert [(e.topic, e.partition, e.offset, e.event_id, e.gmv) for e in events] == [("order_topic", 3, 41, "e1", 100.0)]
     options = kafka_options("broker:9092")
     assert options["subscribe"] == "order_topic,payment_topic" and options["kafka.bootstrap.servers"] == "broker:9092"
+
+
+def test_merging_a_batch_again_changes_nothing(spark, scratch):
+    body = b'{"event_time": "2025-10-15T10:05:00Z", "event_type": "order", "amount": 5, "order_id": "%d"}'
+    rows = [("order_topic", 0, n, dt.datetime(2025, 10, 15, 11), body % (n // 2)) for n in range(4)]
+    records = spark.createDataFrame(rows, SCHEMA)
+    path = f"{scratch}/merged"
+    stores.provision_event_store(spark, ingest.raw_rows(ingest.accepted(ingest.classify(records.limit(1))), F.lit("2025-10-15").cast("timestamp")), path)
+    merge = live.upsert_store_batch(path, f"{scratch}/merge-clock")
+    for _ in range(2):
+        merge(records, 0)
+        assert read_table(spark, path).where("event_id IS NULL").count() == 5
