@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.frames import carry, restore
 
-RANK = 192
+#: Items that share a latent space. It has a direction for each of them, so every item keeps its whole length in it.
+GROUP = 200
 SPARE = 16
 PASSAGE = 32
 STRIDE = 16
-BLOCK = 5_000
+#: Groups searched in one scan of the documents.
+SCAN = 25
 MIN_WORDS = 8
 EDGE = " \t\n.,;:!?\"'()[]{}«»„“”"
 
@@ -28,7 +30,7 @@ def words_of(text: str) -> list[str]:
 
 @dataclass
 class Items:
-    """A block of benchmark items: their words, by number, and the part that is the answer."""
+    """A group of benchmark items: their words, by number, and the part that is the answer."""
 
     ids: list
     words: list[np.ndarray]
@@ -87,12 +89,12 @@ def document_frequencies(docs: DataFrame, text_col: str, vocabulary: dict[str, i
 
 
 def latent_space(benchmark: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:
-    """Directions (words x rank) of the items' TF-IDF matrix by distributed randomised SVD.
+    """Directions (words x items) of the items' TF-IDF matrix by distributed randomised SVD.
 
     With A the matrix and R random columns, each partition adds its part of (AR)'(AR) and of (AR)'A. The first
     orthogonalises AR, and the second then gives the small matrix whose right singular vectors are A's.
     """
-    vocabulary, width = items.vocabulary, min(RANK + SPARE, len(items.ids))
+    vocabulary, width = items.vocabulary, len(items.ids) + SPARE
     random = np.random.default_rng(3).standard_normal((len(weights), width))
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,7 +123,7 @@ def latent_space(benchmark: DataFrame, items: Items, weights: np.ndarray) -> np.
     size, turn = np.linalg.eigh(table[:width])
     good = size > size.max() * 1e-10
     small = (turn[:, good] / np.sqrt(size[good])).T @ table[width:].T
-    return np.linalg.svd(small, full_matrices=False)[2][:RANK].T
+    return np.linalg.svd(small, full_matrices=False)[2][: len(items.ids)].T
 
 
 def common_length(words: np.ndarray, text: np.ndarray) -> int:
@@ -139,7 +141,7 @@ def common_length(words: np.ndarray, text: np.ndarray) -> int:
 
 @dataclass
 class LeakIndex:
-    """Everything needed to search a text for one block of items."""
+    """Everything needed to search a text for one group of items."""
 
     items: Items
     weights: np.ndarray
@@ -148,7 +150,6 @@ class LeakIndex:
     vectors: np.ndarray
 
     def __post_init__(self):
-        self.lookup = _Lookup(self.items.vocabulary)
         # An unknown word has number -1 and so reads the last place of these.
         self.inside = np.append(self.weights**2, 0.0)
         self.mass = np.append(self.weights**2, self.unknown**2)
@@ -156,9 +157,8 @@ class LeakIndex:
     def __reduce__(self):
         return LeakIndex, (self.items, self.weights, self.unknown, self.latent, self.vectors)
 
-    def search(self, text: str, least_cosine: float, least_overlap: float) -> list[tuple[int, float, float]]:
-        """(item's place, share of its words in order, share of its answer's) for every item found."""
-        numbers = self.lookup.numbers(text)
+    def search(self, numbers: np.ndarray, least_cosine: float, least_overlap: float) -> list[tuple[int, float, float]]:
+        """(item's id, share of its words in order, share of its answer's) for every item found in a text's words."""
         starts = np.arange(0, max(len(numbers) - STRIDE, 1), STRIDE)
         ends = np.minimum(starts + PASSAGE, len(numbers))
         sums = np.zeros((2, len(numbers) + 1))
@@ -186,11 +186,11 @@ class LeakIndex:
                 overlap = common_length(words, near) / len(words)
                 if overlap >= least_overlap and overlap > found.get(item, (0, 0))[0]:
                     found[item] = overlap, common_length(answer, near) / len(answer) if len(answer) else 1.0
-        return [(item, *shares) for item, shares in sorted(found.items())]
+        return [(self.items.ids[item], *shares) for item, shares in sorted(found.items())]
 
 
-def build_index(docs: DataFrame, benchmark: DataFrame, items: Items, text_col: str) -> LeakIndex:
-    frequency, total = document_frequencies(docs, text_col, items.vocabulary)
+def build_index(benchmark: DataFrame, items: Items, frequency: np.ndarray, total: int) -> LeakIndex:
+    """The index of one group. ``benchmark`` has its items, ``frequency`` the number of documents with each of its words."""
     weights = np.log((total + 1) / (frequency + 1)) + 0.1
     space = latent_space(benchmark, items, weights)
     latent = (weights[:, None] * space).astype(np.float32)
@@ -205,31 +205,58 @@ def leaks_in(
 ) -> Iterator[Column]:
     """For each block of benchmark items, a column with the items that a document's text holds.
 
-    Items are taken in blocks of bounded size by a hash of their text, so that what goes to executors has a
-    bound whatever the benchmark's size; each block is one scan of the documents.
+    A hash of their text deals items into groups of about ``GROUP``, each with a latent space of its own. A
+    block is ``SCAN`` groups, searched in one scan of the documents, so that what goes to executors has a bound
+    whatever the benchmark's size.
     """
     usable = benchmark.where("text IS NOT NULL").select("item_id", "text")
-    blocks = usable.count() // BLOCK + 1
-    for n in range(blocks):
-        block = usable.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == n)
-        items = _items(sorted(((r.item_id, r.text) for r in block.collect()), key=lambda r: (r[0] is None, r[0], r[1])))
-        if not items.ids:
+    groups = -(-usable.count() // GROUP)
+    usable = usable.withColumn("group", F.pmod(F.xxhash64("text"), F.lit(groups)))
+    for first in range(0, groups, SCAN):
+        members: dict[int, list] = {}
+        for r in usable.where(F.col("group").between(first, first + SCAN - 1)).collect():
+            members.setdefault(r.group, []).append((r.item_id, r.text))
+        found = {g: _items(sorted(rows, key=lambda r: (r[0] is None, *r))) for g, rows in sorted(members.items())}
+        found = {g: items for g, items in found.items() if items.ids}
+        if not found:
             continue
-        index = build_index(docs, block, items, text_col)
-        yield _searcher(index, least_cosine, least_overlap, least_answer)(F.col("text"))
+        vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for items in found.values() for w in items.vocabulary))}
+        frequency, total = document_frequencies(docs, text_col, vocabulary)
+        indexes = []
+        for g, items in found.items():
+            places = np.array([vocabulary[w] for w in items.vocabulary])
+            indexes.append((places, build_index(usable.where(F.col("group") == g), items, frequency[places], total)))
+        yield _searcher(vocabulary, indexes, least_cosine, least_overlap, least_answer)(F.col("text"))
+
+
+class _Block:
+    """The indexes of several groups, and the numbers that each gives to the words of all."""
+
+    def __init__(self, vocabulary: dict[str, int], indexes: list[tuple[np.ndarray, LeakIndex]]):
+        self.lookup, self.groups = _Lookup(vocabulary), []
+        for places, index in indexes:
+            own = np.full(len(vocabulary) + 1, -1)
+            own[places] = np.arange(len(places))
+            self.groups.append((own, index))
+
+    def search(self, text: str, *least: float) -> list[tuple[int, float, float]]:
+        numbers = self.lookup.numbers(text)
+        return [found for own, index in self.groups for found in index.search(own[numbers], *least)]
 
 
-def _searcher(index: LeakIndex, least_cosine: float, least_overlap: float, least_answer: float):
+def _searcher(vocabulary: dict[str, int], indexes: list, least_cosine: float, least_overlap: float, least_answer: float):
     @F.pandas_udf("array<struct<item_id long, overlap double, answer_overlap double>>")
-    def search(texts: pd.Series) -> pd.Series:
-        return pd.Series([
-            [
-                {"item_id": index.items.ids[item], "overlap": overlap, "answer_overlap": answer}
-                for item, overlap, answer in index.search(text or "", least_cosine, least_overlap)
-                if answer >= least_answer
-            ]
-            for text in texts
-        ], dtype=object)
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        block = _Block(vocabulary, indexes)
+        for texts in batches:
+            yield pd.Series([
+                [
+                    {"item_id": item, "overlap": overlap, "answer_overlap": answer}
+                    for item, overlap, answer in block.search(text or "", least_cosine, least_overlap)
+                    if answer >= least_answer
+                ]
+                for text in texts
+            ], dtype=object)
 
     return search
 

@@ -155,6 +155,13 @@ def test_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in contamination.leak_report(docs, benchmark).collect()} == {(i, i) for i in range(10)}
 
 
+def test_exact_copies_are_found_in_a_large_benchmark(spark):
+    r = random.Random(6)
+    items = [(i, " ".join(f"word{r.randrange(20_000)}" for _ in range(30))) for i in range(5_000)]
+    benchmark, docs = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame(items[::25], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.leak_report(docs, benchmark).collect()} == {(i, i) for i, _ in items[::25]}
+
+
 def test_revisits_equal_plain_search(spark):
     r = random.Random(8)
     rows = []
