@@ -144,41 +144,25 @@ class LeakIndex:
     """Everything needed to search a text for one group of items."""
 
     items: Items
-    weights: np.ndarray
-    unknown: float
     latent: np.ndarray
     vectors: np.ndarray
 
-    def __post_init__(self):
-        # An unknown word has number -1 and so reads the last place of these.
-        self.inside = np.append(self.weights**2, 0.0)
-        self.mass = np.append(self.weights**2, self.unknown**2)
-
-    def __reduce__(self):
-        return LeakIndex, (self.items, self.weights, self.unknown, self.latent, self.vectors)
-
-    def search(self, numbers: np.ndarray, least_cosine: float, least_overlap: float) -> list[tuple[int, float, float]]:
+    def search(self, numbers: np.ndarray, least_share: float, least_overlap: float) -> list[tuple[int, float, float]]:
         """(item's id, share of its words in order, share of its answer's) for every item found in a text's words."""
-        starts = np.arange(0, max(len(numbers) - STRIDE, 1), STRIDE)
-        ends = np.minimum(starts + PASSAGE, len(numbers))
-        sums = np.zeros((2, len(numbers) + 1))
-        np.cumsum(self.mass[numbers], out=sums[0, 1:])
-        np.cumsum(self.inside[numbers], out=sums[1, 1:])
-        norm, within = sums[:, ends] - sums[:, starts]
-        # A passage's cosine with any item is at most the share of its length that lies in the items' words.
-        at = np.flatnonzero((within >= least_cosine**2 * norm) & (within > 0))
+        # Sums over each stride of words, two of which make a passage. Words that no item has add nothing.
+        at = np.flatnonzero(numbers >= 0)
         if not len(at):
             return []
+        strides, first = np.unique(at // STRIDE, return_index=True)
+        sums = np.zeros((strides[-1] + 2, self.latent.shape[1]), np.float32)
+        sums[strides] = np.add.reduceat(self.latent[numbers[at]], first)
         found: dict[int, tuple[float, float]] = {}
-        for part in np.array_split(at, len(at) // 512 + 1):
-            places = starts[part][:, None] + np.arange(PASSAGE)
-            use = places < len(numbers)
-            rows = numbers[np.minimum(places, len(numbers) - 1)]
-            projected = (self.latent[rows] * (use & (rows >= 0))[:, :, None]).sum(1)
-            cosine = projected @ self.vectors.T / np.sqrt(np.maximum(norm[part], 1e-9))[:, None]
-            for passage, item in np.argwhere(cosine >= least_cosine).tolist():
+        for part in range(0, len(sums) - 1, 512):
+            passages = sums[part : part + 513]
+            shares = (passages[:-1] + passages[1:]) @ self.vectors.T
+            for passage, item in np.argwhere(shares >= least_share).tolist():
                 words, answer = self.items.words[item], self.items.answers[item]
-                begin = starts[part[passage]]
+                begin = (part + passage) * STRIDE
                 near = numbers[max(begin - len(words), 0) : begin + PASSAGE + len(words)]
                 near = near[near >= 0]
                 if np.isin(words, near).mean() < least_overlap:
@@ -195,13 +179,15 @@ def build_index(benchmark: DataFrame, items: Items, frequency: np.ndarray, total
     space = latent_space(benchmark, items, weights)
     latent = (weights[:, None] * space).astype(np.float32)
     vectors = np.array([latent[w].sum(0) for w in items.words])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return LeakIndex(items, weights, float(np.log(total + 1) + 0.1), latent, vectors.astype(np.float32))
+    # Scaled so that the product with a passage is the share of the item that it holds, or of as much as fits in it.
+    fits = np.array([min(1, PASSAGE / len(w)) for w in items.words])
+    vectors /= np.maximum((vectors**2).sum(1) * fits, 1e-9)[:, None]
+    return LeakIndex(items, latent, vectors.astype(np.float32))
 
 
 def leaks_in(
     docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
-    least_cosine: float = 0.35, least_overlap: float = 0.7, least_answer: float = 0.5,
+    least_share: float = 0.35, least_overlap: float = 0.7, least_answer: float = 0.5,
 ) -> Iterator[Column]:
     """For each block of benchmark items, a column with the items that a document's text holds.
 
@@ -226,7 +212,7 @@ def leaks_in(
         for g, items in found.items():
             places = np.array([vocabulary[w] for w in items.vocabulary])
             indexes.append((places, build_index(usable.where(F.col("group") == g), items, frequency[places], total)))
-        yield _searcher(vocabulary, indexes, least_cosine, least_overlap, least_answer)(F.col("text"))
+        yield _searcher(vocabulary, indexes, least_share, least_overlap, least_answer)(F.col("text"))
 
 
 class _Block:
@@ -244,7 +230,7 @@ class _Block:
         return [found for own, index in self.groups for found in index.search(own[numbers], *least)]
 
 
-def _searcher(vocabulary: dict[str, int], indexes: list, least_cosine: float, least_overlap: float, least_answer: float):
+def _searcher(vocabulary: dict[str, int], indexes: list, least_share: float, least_overlap: float, least_answer: float):
     @F.pandas_udf("array<struct<item_id long, overlap double, answer_overlap double>>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         block = _Block(vocabulary, indexes)
@@ -252,7 +238,7 @@ def _searcher(vocabulary: dict[str, int], indexes: list, least_cosine: float, le
             yield pd.Series([
                 [
                     {"item_id": item, "overlap": overlap, "answer_overlap": answer}
-                    for item, overlap, answer in block.search(text or "", least_cosine, least_overlap)
+                    for item, overlap, answer in block.search(text or "", least_share, least_overlap)
                     if answer >= least_answer
                 ]
                 for text in texts
@@ -265,7 +251,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
     """The benchmark items that each document contains, word for word or paraphrased.
 
     Passages of 32 words are projected into the latent space of the items' TF-IDF matrix (weights from all
-    documents), and those near an item by cosine are candidates. An item is found if at least 0.7 of its words
+    documents). Those that reach far enough along an item's direction are candidates, whatever other words
+    they have, so a short item is found in prose of any kind and in any number of documents. An item is found if at least 0.7 of its words
     occur near the passage in the same order, and 0.5 of its answer's (its last sentence).
 
     Returns the input's columns plus ``leaks``, an array of (item_id, overlap, answer_overlap). Null and empty

@@ -162,6 +162,14 @@ def test_exact_copies_are_found_in_a_large_benchmark(spark):
     assert {(r.doc_id, r.item_id) for r in contamination.leak_report(docs, benchmark).collect()} == {(i, i) for i, _ in items[::25]}
 
 
+def test_short_item_of_common_words_is_found_among_words_no_item_has(spark):
+    item = "which of these rivers is the longest one"
+    others = [(i, " ".join(sorted(item.split(), reverse=True)) + " " + prose(40, i)) for i in range(1, 60)]
+    docs = spark.createDataFrame([(0, f"{prose(40, 700)} {item} {prose(40, 701)}"), *others], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in contamination.leak_report(docs, benchmark).collect()] == [(0, 5)]
+
+
 def test_revisits_equal_plain_search(spark):
     r = random.Random(8)
     rows = []
