@@ -23,10 +23,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: A window of this many characters, and the bits per character that a random string of the class reaches.
 WINDOW = 20
 CLASSES = {"entropy_hex": (re.compile(r"[0-9a-fA-F]{20,}"), 3.0), "entropy_mixed": (re.compile(r"[A-Za-z0-9+/_-]{20,}"), 3.8)}
-#: Strings that look random but are no secrets: UUIDs, numbers and dates, plain words, and paths or names of words.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[\d+/_=-]+|[A-Za-z+/_=-]+|([A-Za-z]*[+/_=-]+|[A-Za-z]{3,}\d{0,4}[+/_=-]*)+"
-)
+#: Strings that look random but are no secrets: UUIDs, numbers and dates, and plain words.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[\d+/_=-]+|[A-Za-z+/_=-]+")
+#: Paths and names are no secrets either if each of their parts is a word, which may end in a short number.
+SEPARATOR = re.compile(r"[+/_=-]+")
+NAME_PART = re.compile(r"[A-Za-z]*|[A-Za-z]{3,}\d{1,4}")
 
 TERMS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -67,11 +68,15 @@ def dense_spans(run: str, bits: float) -> Iterator[tuple[int, int]]:
         yield begun, end
 
 
+def is_allowed(candidate: str) -> bool:
+    return bool(ALLOWED.fullmatch(candidate)) or all(map(NAME_PART.fullmatch, SEPARATOR.split(candidate)))
+
+
 def entropy_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Spans of random-looking strings that no allow-listed form explains and no known span touches."""
     found = []
     for candidate in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(candidate[0]):
+        if is_allowed(candidate[0]):
             continue
         for kind, (chars, bits) in CLASSES.items():
             for run in chars.finditer(text, *candidate.span()):

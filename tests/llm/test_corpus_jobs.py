@@ -129,6 +129,15 @@ def test_secrets(spark):
     assert got == {1: "assign:2:23", 2: "access:0:20", 3: "hex:1:25", 4: "", 5: "", 6: "", 7: "entropy_mixed:4:28"}
 
 
+def test_only_names_made_of_words_are_allowed():
+    # Keys made up for this test.
+    for key in ("kQzWdT4mRbXs7HnLpYvC2gJe", "pRtKwq81ZnbVxd3LmhGyc92TfsJ"):
+        assert [kind for kind, _, _ in credentials.entropy_spans(f"key {key} end", [])] == ["entropy_mixed"]
+    assert credentials.entropy_spans("see docs/chapter12/figure_of-section4 or some/long_path-to/words2024", []) == []
+    # Long runs of one character take no longer than other text.
+    assert credentials.entropy_spans("A" * 5_000 + "1a " + "-" * 5_000 + "1a", []) == []
+
+
 def test_window_entropy_equals_direct_sum():
     run = "aaaaaaaaaaaaaaaaaaaaZk8qW3xT9vLp2RmY6nBc4HsDaaaaaaaaaaaaaaaaaaaaaaa"
     entropy = lambda w: -sum(c / 20 * math.log2(c / 20) for c in Counter(w).values())
