@@ -156,6 +156,13 @@ def test_main_text(spark):
     assert got == {1: "Head & line One two three four", 2: "first", 3: "second", 4: ""}
 
 
+def test_article_tags_around_comments_mark_no_article(spark):
+    page = "<!-- <main> --><div>Site name</div><div>{}</div><article class='comment-body'>Nice</article>"
+    rows = [(i, f"http://a.b/x/{i}", page.format(text)) for i, text in enumerate(["first", "second"])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.main_text_report(pages).collect()} == {0: "first", 1: "second"}
+
+
 def test_leaks(spark):
     items = [(i, prose(30, 500 + i) + ". " + prose(6, 600 + i) + ".") for i in range(20)] + [(99, None), (98, "too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
