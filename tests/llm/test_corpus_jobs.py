@@ -163,6 +163,11 @@ def test_article_tags_around_comments_mark_no_article(spark):
     assert {r.page_id: r.text for r in html_text.main_text_report(pages).collect()} == {0: "first", 1: "second"}
 
 
+def test_only_the_hidden_attribute_hides():
+    page = "<div style='overflow:hidden'><article aria-hidden=\"false\" data-id='menu' title='a hidden id=nav'>Text</article></div><p hidden>no</p><p class=menu>no</p>"
+    assert list(html_text.blocks(page)) == [("Text", True)]
+
+
 def test_leaks(spark):
     items = [(i, prose(30, 500 + i) + ". " + prose(6, 600 + i) + ".") for i in range(20)] + [(99, None), (98, "too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
