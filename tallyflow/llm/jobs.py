@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.llm.contamination import leak_report
 from tallyflow.llm.credentials import secret_report
+from tallyflow.llm.fingerprints import fingerprint_groups
 from tallyflow.llm.html_text import main_text_report
 from tallyflow.llm.language import language_report
 from tallyflow.llm.lines import shared_line_report
@@ -29,6 +30,11 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, folder, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document and the group it shares with almost equal ones."""
+    return fingerprint_groups(_table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether certified rules keep it."""
     return quality_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
