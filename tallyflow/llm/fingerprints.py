@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.llm.frames import broadcast_if_small
 from tallyflow.llm.near_duplicates import connected_components
 from tallyflow.tables.layout import cut_lineage
 
@@ -18,8 +19,8 @@ SEED = 42
 MOST_DIFFERENT = 3
 #: Fingerprints of one cell that a task compares at once.
 BLOCK = 4096
-#: With this many fingerprints, a cell of the plain grid holds some tens by chance; beyond it, finer grids are used.
-PLAIN_GRID = 20_000_000
+#: With so many fingerprints, each meets some ten others by chance. Beyond it, a finer grid is used.
+MANY = 100_000_000
 
 _CHUNK = 1 << 16
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -63,16 +64,23 @@ def bit_counts(prints: np.ndarray) -> np.ndarray:
     return prints - ((prints >> np.uint64(1)) & _PAIRS)
 
 
-def grid_cells(prints: np.ndarray, groups: int = MOST_DIFFERENT) -> np.ndarray:
+def _kept_segments(groups: int, differing: int) -> list[int]:
+    """Masks over a half's 16 counts: of so many groups of segments, all but ``differing``, in every choice."""
+    chosen = combinations(range(groups), groups - differing)
+    return [sum(3 << 2 * i for i in range(16) if i % groups in kept) for kept in chosen]
+
+
+def grid_cells(prints: np.ndarray, groups: int = 4) -> np.ndarray:
     """The cells that each fingerprint is filed in, one row a fingerprint; 0 where there are fewer.
 
-    Counts at a Manhattan distance of 3 at most differ by 1 at most in one half of the segments. So each half is
-    a grid of its own with a cell for every combination of counts. A fingerprint is filed in its own cell, and
-    if its half has an odd number of set bits, also in the cells at distance 1. Of two fingerprints that differ by
-    1 one is odd, and the two meet in the other's cell.
+    Counts at a Manhattan distance of 3 at most differ by 1 at most in one half of the segments. So each half is a
+    grid of its own with a cell for every combination of counts. Fingerprints whose half has equal counts meet in
+    that cell. For those at distance 1, one has an odd number of set bits there: it is filed in all cells around
+    its own, and the even one in its own.
 
-    For finer cells the other half's segments form ``groups`` groups. At most three of them differ, so for each
-    choice of three to leave out, the counts of the others are added to the cell.
+    So that few meet by chance, a cell also has counts of the other half. Its segments form ``groups`` groups, of
+    which three differ at most, or one group less, of which two differ at most if the first half has a difference.
+    For each choice of groups to leave out, the counts of the others are part of the cell.
     """
     counts = bit_counts(prints)
     segment = np.arange(16, dtype=np.uint64) * np.uint64(2)
@@ -84,13 +92,12 @@ def grid_cells(prints: np.ndarray, groups: int = MOST_DIFFERENT) -> np.ndarray:
         at = (own[:, None] >> segment) & np.uint64(3)
         up = np.where(odd & (at < 2), own[:, None] + (np.uint64(1) << segment), low)
         down = np.where(odd & (at > 0), own[:, None] - (np.uint64(1) << segment), low)
-        cells = np.hstack([own[:, None], up, down])
-        for left_out in combinations(range(groups), MOST_DIFFERENT):
-            kept = [i for i in range(16) if i % groups not in left_out]
-            mask = np.uint64(sum(3 << 2 * i for i in kept))
-            name = np.uint64((int(mask) * 2 + half + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-            mixed = (cells | ((other & mask)[:, None] << np.uint64(32))) * np.uint64(0xFF51AFD7ED558CCD) ^ name
-            out.append(np.where(cells == low, np.uint64(0), mixed ^ (mixed >> np.uint64(31))))
+        around = np.hstack([np.where(odd, low, own[:, None]), up, down])
+        for cells, differing in ((own[:, None], MOST_DIFFERENT), (around, MOST_DIFFERENT - 1)):
+            for mask in _kept_segments(groups - MOST_DIFFERENT + differing, differing):
+                name = np.uint64((mask * 8 + differing * 2 + half) * 0x9E3779B97F4A7C15 % (1 << 64))
+                mixed = (cells | ((other & np.uint64(mask))[:, None] << np.uint64(32))) * np.uint64(0xFF51AFD7ED558CCD) ^ name
+                out.append(np.where(cells == low, np.uint64(0), mixed ^ (mixed >> np.uint64(31))))
     return np.hstack(out)
 
 
@@ -136,8 +143,8 @@ def fingerprint_links(prints: DataFrame, groups: int | None = None) -> DataFrame
     cell that holds many fingerprints is spread over many tasks.
     """
     if groups is None:
-        n, groups = prints.count(), MOST_DIFFERENT
-        while n > PLAIN_GRID * 4 ** (groups - MOST_DIFFERENT) and groups < 8:
+        n, groups = prints.count(), 4
+        while n > MANY * 8 ** (groups - 4) and groups < 8:
             groups += 1
 
     def cells(prints: pd.Series) -> pd.Series:
@@ -145,8 +152,8 @@ def fingerprint_links(prints: DataFrame, groups: int | None = None) -> DataFrame
         return pd.Series([row[row != 0] for row in found])
 
     filed = prints.select("print", F.explode(F.pandas_udf(cells, "array<long>")("print")).alias("cell"))
-    sizes = filed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    filed = filed.join(sizes, "cell").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    sizes = cut_lineage(filed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    filed = filed.join(broadcast_if_small(sizes), "cell").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     block = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, block).alias("i"), F.greatest(i, block).alias("j")))
     blocks = filed.select("cell", "print", F.explode(pair).alias("pair")).groupBy("cell", "pair").agg(F.collect_list("print").alias("prints"))
