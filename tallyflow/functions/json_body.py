@@ -3,7 +3,8 @@
 A body is parsed once into ``map<string,string>``: every top-level key maps to
 its value as text (strings unquoted, numbers and nested objects as compact
 JSON, JSON null as null). A map keeps an absent key apart from a key holding
-null, which the event defaults depend on.
+null, which the event defaults depend on. Spark writes numbers anew (``12.50``
+as ``12.5``); :func:`as_written` finds their own text.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 
 BODY_SCHEMA = "map<string,string>"
 
-# Strict JSON, as a standard JSON decoder reads it: no single quotes.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+# Strict JSON, as a standard JSON decoder reads it: no single quotes, no NaN or Infinity.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
-_JSON_SPACE = " \t\n\r"
+# Key of the object that marks the end of a body while it is parsed.
+_END = "end of body"
 
 
 def body_text(value: Column) -> Column:
@@ -32,11 +34,23 @@ def readable_text(value: Column) -> Column:
 def body_fields(text: Column) -> Column:
     """Top-level key -> value text of a JSON object body; null unless the text is one object.
 
-    The parser stops after the first value, so text after the closing brace is
-    checked separately.
+    The parser stops after the first value and ignores what follows. So the text is read as the first of two
+    array elements, and counts only if the second is the end mark: then one object fills the whole text.
     """
-    whole = F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
-    return F.when(whole, F.from_json(text, BODY_SCHEMA, JSON_OPTIONS))
+    ended = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":0}}]')), f"array<{BODY_SCHEMA}>", JSON_OPTIONS)
+    whole = F.filter(F.array(ended), lambda e: (F.size(e) == 2) & F.map_contains_key(F.get(e, F.lit(1)), F.lit(_END)))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
+def as_written(text: Column, key: str, value: Column) -> Column:
+    """A field's value with a number as the body has it, such as ``12.50`` or ``1e3``.
+
+    Only fractions and exponents can differ from what Spark writes. For these the number after the key is taken
+    from the body if it has the same value.
+    """
+    number = F.regexp_extract(text, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = number.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(r"^-?[0-9.]*[.E][0-9E.-]*$") & same, number).otherwise(value)
 
 
 def has_key(fields: Column, key: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions import event_time as et
 from tallyflow.functions import money
-from tallyflow.functions.json_body import body_fields, body_text, field, has_key, readable_text, text_or_default
+from tallyflow.functions.json_body import as_written, body_fields, body_text, field, has_key, readable_text, text_or_default
 
 MALFORMED_JSON = "malformed_json"
 BAD_AMOUNT = "bad_amount"
@@ -86,7 +86,7 @@ def decoded_fields(records: DataFrame) -> DataFrame:
         field(f, "event_id").alias("event_id"),
         field(f, "event_time").alias("event_time"),
         F.when(f.isNotNull(), has_key(f, "event_time")).alias("has_event_time"),
-        *[field(f, k).alias(k) for k in BODY_FIELDS if k not in ("event_id", "event_time")],
+        *[as_written(F.col("_text"), k, field(f, k)).alias(k) for k in BODY_FIELDS if k not in ("event_id", "event_time")],
     ).select(
         *RECORD_KEY,
         "decoded",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions import money
-from tallyflow.functions.channels import close_to_known, is_known
+from tallyflow.functions.channels import KNOWN_CHANNELS, close_to_known, is_known
 from tallyflow.functions.json_body import field, nested_text
 from tallyflow.operators.rollup import minute, rollup_with
 from tallyflow.tables.layout import month_of
@@ -217,7 +219,7 @@ def custom_dimension_rollup(events: DataFrame) -> DataFrame:
     return rollup_with(
         events,
         dimensions={"region": F.coalesce(field(body, "region"), F.lit("N/A"))},
-        measures={"total_shipping_fee": F.coalesce(field(body, "shipping_fee").try_cast("double"), F.lit(0.0))},
+        measures={"total_shipping_fee": F.coalesce(money.amount_from(body, "shipping_fee"), F.lit(0.0))},
     )
 
 
@@ -239,3 +241,28 @@ def refund_heavy(kpis: DataFrame) -> DataFrame:
         (F.col("gmv_refund_rate_ratio") > 1)
         | ((F.col("total_gmv_sum") <= 0) & (F.col("total_refunded_order_count") > 0))
     )
+
+
+def silent_spells(events: DataFrame, records: DataFrame, min_minutes: int = 10, channels: Sequence[str] = KNOWN_CHANNELS) -> DataFrame:
+    """Longest runs of at least ``min_minutes`` minutes in which a channel sent no event.
+
+    Looks at the minutes from the first to the last publish time of ``records``. Each channel gets a mark just
+    before and just after them, so one without events is a single run. The minutes with events are
+    sorted within days; each day's first minute continues from the last one of an earlier day. So a run may span
+    days, and no task gets all minutes of a channel.
+    """
+    span = records.agg(F.unix_seconds(F.min("publish_time")).alias("a"), F.unix_seconds(F.max("publish_time")).alias("b")).where("a IS NOT NULL")
+    span = span.select((F.floor(F.col("a") / 60) - 1).alias("before"), (F.floor(F.col("b") / 60) + 1).alias("after"))
+    at = F.floor(F.unix_seconds("event_time") / 60).alias("at")
+    known = events.where(F.col("dimension_channel").isin(*channels)).select("dimension_channel", at).distinct()
+    marks = span.select(F.explode(F.array(*map(F.lit, channels))).alias("dimension_channel"), F.explode(F.array("before", "after")).alias("at"))
+    active = known.join(F.broadcast(span), F.col("at").between(F.col("before") + 1, F.col("after") - 1)).select(*marks.columns)
+    active = active.unionByName(marks).withColumn("day", F.floor(F.col("at") / 1440))
+    within = Window.partitionBy("dimension_channel", "day").orderBy("at")
+    days = active.groupBy("dimension_channel", "day").agg(F.max("at").alias("last"))
+    earlier = F.lag("last").over(Window.partitionBy("dimension_channel").orderBy("day")).alias("earlier")
+    runs = active.withColumn("previous", F.lag("at").over(within)).join(days.select("dimension_channel", "day", earlier), ["dimension_channel", "day"])
+    runs = runs.withColumn("since", F.coalesce("previous", "earlier") + 1).withColumn("minutes", F.col("at") - F.col("since"))
+    return runs.where(F.col("minutes") >= max(min_minutes, 1)).select(
+        "dimension_channel", F.timestamp_seconds(F.col("since") * 60).alias("silent_from"), F.timestamp_seconds(F.col("at") * 60).alias("silent_until"), "minutes",
+    )

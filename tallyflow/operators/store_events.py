@@ -36,7 +36,10 @@ def events_from_store(rows: DataFrame) -> DataFrame:
         "dimension_channel",
         "order_id",
         "user_id",
+        "ingest_time",
+        "payload_json",
         F.col("amount"),
+        t.alias("payload_type"),
         money.gmv(t, src, amount).alias("gmv"),
         money.refund_amount(t, amount).alias("refund_amount"),
     )
@@ -52,8 +55,7 @@ def deduped_count(rows: DataFrame) -> DataFrame:
 def duplicate_versions(rows: DataFrame) -> DataFrame:
     """Event keys stored more than once, with their version history.
 
-    Payload variants are counted by a 64-bit hash of the text: only the few
-    versions of one key are compared, and the hash keeps the shuffle small.
+    Payloads are compared exactly.
     """
     return (
         rows.where(F.col("event_id").isNotNull())
@@ -63,7 +65,7 @@ def duplicate_versions(rows: DataFrame) -> DataFrame:
             F.count_distinct("ingest_time").alias("version_count"),
             F.min("ingest_time").alias("first_ingest"),
             F.max("ingest_time").alias("last_ingest"),
-            F.count_distinct(F.xxhash64("payload_json")).alias("payload_variants"),
+            F.count_distinct("payload_json").alias("payload_variants"),
         )
         .where(F.col("row_count") >= 2)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.operators import ingest, reports, rollup
+from tallyflow.operators import customers, ingest, reports, rollup
 from tallyflow.session import use_utc
 from tallyflow.sources.topics import log_paths, read_topic_logs
 
@@ -149,3 +149,18 @@ def replay_inflation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records read, accepted and rejected per topic and in total."""
     return reports.ingest_progress(classified_records(spark, tables_dir))
+
+
+def order_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with its successful payments and its refunds, and what is left unpaid."""
+    return customers.reconciled_orders(events(spark, tables_dir))
+
+
+def refund_rate_by_order_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund rates by the day and channel of the refunded order."""
+    return customers.refund_rates(order_payment_reconciliation(spark, tables_dir))
+
+
+def silent_channel_spells(spark: SparkSession, tables_dir: str, min_minutes: int = 10) -> DataFrame:
+    """Stretches of minutes in which a sales channel sent no events."""
+    return reports.silent_spells(events(spark, tables_dir), topic_records(spark, tables_dir), min_minutes)

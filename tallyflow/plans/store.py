@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.operators import ingest, rollup, store_events
+from tallyflow.operators import customers, ingest, rollup, store_events
 from tallyflow.plans.logs import events as log_events
 from tallyflow.schemas import RAW_EVENT, RAW_EVENT_COLUMNS, STATE_KEY
 from tallyflow.session import new_run_dir, use_utc
@@ -175,3 +175,14 @@ def monthly_backfill_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     store_path, states_path = stored_with_states(spark, tables_dir)
     sweep_months(spark, store_path, states_path)
     return rollup.finalize_states(read_table(spark, states_path).drop("month"))
+
+
+def user_retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users first seen on a day and their return on later days, over stored and new events."""
+    seen = ["user_id", "event_time"]
+    return customers.retention(event_store(spark, tables_dir).select(*seen).unionByName(log_events(spark, tables_dir).select(*seen)))
+
+
+def user_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each user has ordered and returned, over stored and new events, each counted once."""
+    return customers.lifetime_value(event_store(spark, tables_dir), log_events(spark, tables_dir))
