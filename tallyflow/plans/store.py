@@ -10,7 +10,7 @@ from tallyflow.plans.logs import events as log_events
 from tallyflow.schemas import RAW_EVENT, RAW_EVENT_COLUMNS, STATE_KEY
 from tallyflow.session import new_run_dir, use_utc
 from tallyflow.tables import stores
-from tallyflow.tables.layout import cut_lineage, month_of, months_between_bounds, read_table, write_partitions
+from tallyflow.tables.layout import month_of, months_between_bounds, read_table, write_partitions
 
 EXAMPLE_BACKFILL = ("2025-10-20 00:00:00", "2025-10-22 00:00:00")
 
@@ -123,8 +123,7 @@ def backfill_range(spark: SparkSession, store_path: str, states_path: str, start
     rebuilt = rollup.build_states(_deduped_events(store.where(in_range))).withColumn("month", month_of("time_window"))
     old = read_table(spark, states_path).where(months)
     kept = old.where((F.col("time_window") < s) | (F.col("time_window") >= e))
-    months_out = cut_lineage(kept.unionByName(rebuilt))
-    write_partitions(months_out, states_path, ("month",), STATE_KEY)
+    write_partitions(kept.unionByName(rebuilt), states_path, ("month",), STATE_KEY)
 
 
 def stored_with_states(spark: SparkSession, tables_dir: str) -> tuple[str, str]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import rollup
 from tallyflow.plans.logs import topic_records
+from tallyflow.plans.states import EXAMPLE_RANGE
 from tallyflow.plans.store import compacted_store
 from tallyflow.schemas import INGESTED_EVENT_COLUMNS, RAW_EVENT_COLUMNS
 from tallyflow.session import new_run_dir
@@ -77,6 +78,13 @@ def stream_ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stores.read_raw_events(spark, tables).select(*INGESTED_EVENT_COLUMNS)
 
 
+def repair_live_metrics(spark: SparkSession, tables_dir: str, start: str = EXAMPLE_RANGE[0], end: str = EXAMPLE_RANGE[1]) -> DataFrame:
+    """Ingest both topics, take redelivered events of [start, end) out of events and metrics; returns the KPI view."""
+    tables = run_ingest(spark, tables_dir, new_run_dir(spark, "live-repair"))
+    stores.repair_range(spark, tables, start, end)
+    return rollup.channel_view(rollup.finalize_states(stores.current_states(spark, tables)))
+
+
 def stream_resume_after_stop(spark: SparkSession, tables_dir: str, stop_batch: int = 1,
                              stop_step: str = "raw_events") -> DataFrame:
     """Stop the ingest part way (after one write of a batch), restart from its checkpoint, return raw events."""

@@ -1,15 +1,21 @@
 """Writing and reading month-partitioned tables.
 
-Every write replaces whole partitions with dynamic partition overwrite: Spark
-stages a partition's files and moves the partition into place when the job
-commits, so a reader sees a month (or a month's batch) either as before or as
-rewritten, never half-written, and a repeated write of the same partitions
-leaves the table unchanged.
+Two layouts, by how a table is changed:
+
+* A table whose partitions name a batch gets new ones with dynamic partition overwrite. A repeated write of the
+  same batch leaves it unchanged.
+* A table split by month only is changed a month at a time, also while others read it. New months are written to a
+  version folder of their own. Once that is complete, one small file in ``_current`` that names each month's
+  version replaces the one before. Readers follow it, so they see all months of a write or none, and a
+  job that fails before the switch leaves the table as it was. Old versions stay for readers that still use them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +37,47 @@ def months_between_bounds(start, end) -> Column:
     return F.col("month").between(month_of(s), month_of(e))
 
 
+def _folder(spark: SparkSession, path: str):
+    """A folder and its file system, whatever store it is in."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    folder, store = _folder(spark, path)
+    return sorted(f.getPath().getName() for f in store.listStatus(folder)) if store.exists(folder) else []
+
+
+def _current_months(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """The number and contents of a table's pointer: the schema, and each month's version folder."""
+    for name in reversed(_names(spark, f"{path}/_current")):
+        file, store = _folder(spark, f"{path}/_current/{name}")
+        content = store.open(file)
+        try:
+            return int(name), json.loads(bytes(content.readAllBytes()))
+        except ValueError:  # a pointer that is being written; the one before holds
+            continue
+        finally:
+            content.close()
+    return 0, {"months": {}}
+
+
+def _switch_months(spark: SparkSession, path: str, version: str, schema: StructType, before: dict) -> None:
+    """Make the months of a finished version folder the current ones.
+
+    Fails if another job has switched one of these months since ``before`` was read, as its rows would be lost.
+    """
+    months = [n.removeprefix("month=") for n in _names(spark, f"{path}/_versions/{version}") if n.startswith("month=")]
+    number, now = _current_months(spark, path)
+    if any(now["months"].get(m) != before["months"].get(m) for m in months):
+        raise RuntimeError(f"another job has changed {path} meanwhile")
+    content = {"schema": schema.jsonValue(), "months": now["months"] | dict.fromkeys(months, version)}
+    file, store = _folder(spark, f"{path}/_current/{number + 1:09d}")
+    out = store.create(file, False)  # fails if another job takes this number
+    out.write(json.dumps(content).encode())
+    out.close()
+
+
 def write_partitions(
     df: DataFrame,
     path: str,
@@ -42,10 +89,17 @@ def write_partitions(
     Rows are rebalanced on the partition columns (AQE splits a large month
     into several tasks and merges small ones) and sorted by key within each
     file, so Parquet min/max statistics skip row groups on key filters.
+    A table split by month alone may be read by the plan of ``df`` itself.
     """
     out = df.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
+    if tuple(partition_by) == ("month",):
+        _, before = _current_months(df.sparkSession, path)
+        version = uuid.uuid4().hex
+        out.write.mode("errorifexists").partitionBy("month").parquet(f"{path}/_versions/{version}")
+        _switch_months(df.sparkSession, path, version, df.schema, before)
+        return
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -55,23 +109,29 @@ def write_partitions(
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """A stored table; of one split by month, the current version of each month."""
+    number, current = _current_months(spark, path)
+    if not number:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    schema, folders = schema or StructType.fromJson(current["schema"]), {}
+    for month, version in sorted(current["months"].items()):
+        folders.setdefault(f"{path}/_versions/{version}", []).append(month)
+    tables = [
+        spark.read.schema(schema).option("basePath", version).parquet(*[f"{version}/month={m}" for m in months])
+        for version, months in folders.items()
+    ]
+    return reduce(DataFrame.unionByName, tables) if tables else spark.createDataFrame([], schema)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written to a folder. Other errors, such as a store that can't be reached, are raised."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return store.exists(folder) and any(not f.getPath().getName().startswith(("_", ".")) for f in store.listStatus(folder))
+    return any(n == "_current" or not n.startswith(("_", ".")) for n in _names(spark, path))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the session's checkpoint folder (reliable, survives lost executors).
 
-    Used before a job overwrites partitions of a table it also reads, and between the steps of long jobs. The
+    Used between the steps of long jobs, and for rows that a job reads several times. The
     shuffles that led to ``df`` are removed from the executors' disks once it is stored.
     """
     from tallyflow.session import shared_root

@@ -4,6 +4,8 @@
   by ``month`` of event time and ``batch_id``;
 * metric states (``metric_states``): partial per-minute states per batch,
   partitioned the same way;
+* both tables' folded months (``raw_events_compacted``, ``metric_states_compacted``): months that compaction or a
+  repair has rewritten, each with the batches that it holds. Readers take them and all other batches;
 * rejects (``rejects``): quarantined records with their reason, partitioned by
   ``batch_id``;
 * the event store: raw event rows partitioned by ``month`` only, rewritten
@@ -13,7 +15,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -21,10 +23,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.operators import rollup
+from tallyflow.operators.store_events import EVENT_KEY, newest_copies
 from tallyflow.schemas import RAW_EVENT_COLUMNS, STATE_KEY
-from tallyflow.tables.layout import cut_lineage, month_of, read_table, table_exists, write_partitions
-
-EVENT_KEY = ["event_id", "event_time"]
+from tallyflow.tables.layout import cut_lineage, month_of, months_between_bounds, read_table, table_exists, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,10 @@ class IngestTables:
     def progress(self) -> str:
         return f"{self.root}/progress"
 
+    @property
+    def compacted_events(self) -> str:
+        return f"{self.root}/raw_events_compacted"
+
     @property
     def compacted_states(self) -> str:
         return f"{self.root}/metric_states_compacted"
@@ -102,6 +107,8 @@ def write_batch(
             "topic",
             "partition",
             "offset",
+            "publish_time",
+            F.col("topic").alias("event_source"),
             "event_id",
             "event_time",
             "event_type",
@@ -109,6 +116,8 @@ def write_batch(
             "order_id",
             "user_id",
             "amount",
+            "gmv",
+            "refund_amount",
             "payload_json",
             ingest_time.cast("timestamp").alias("ingest_time"),
             F.lit(0).cast("tinyint").alias("is_deleted"),
@@ -215,7 +224,8 @@ def record_progress(spark: SparkSession, tables: IngestTables, batches: list[dic
 
 
 def read_raw_events(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    return read_table(spark, tables.raw_events)
+    """The stored event table: every event that the ingest stored, without the copies that repairs removed."""
+    return _current(spark, tables.raw_events, tables.compacted_events)
 
 
 def read_rejects(spark: SparkSession, tables: IngestTables) -> DataFrame:
@@ -230,12 +240,7 @@ def dedupe_latest(raw: DataFrame) -> DataFrame:
     pick the same row. ``row_number() == 1`` is planned with a group limit
     that drops superseded versions before the shuffle.
     """
-    keyed = raw.where(F.col("event_id").isNotNull())
-    newest_first = Window.partitionBy(*EVENT_KEY).orderBy(
-        F.col("ingest_time").desc(), F.col("payload_json").desc(), F.col("event_source").desc()
-    )
-    latest = keyed.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
-    return latest.unionByName(raw.where(F.col("event_id").isNull()))
+    return newest_copies(raw, [F.col("ingest_time"), F.col("payload_json"), F.col("event_source")])
 
 
 def provision_event_store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -273,8 +278,7 @@ def compact_event_store(spark: SparkSession, path: str) -> DataFrame:
     store = read_table(spark, path)
     dirty = months_with_duplicates(store)
     if dirty:
-        rewrite = cut_lineage(dedupe_latest(store.where(F.col("month").isin(dirty))))
-        write_partitions(rewrite, path, ("month",), EVENT_KEY)
+        write_partitions(dedupe_latest(store.where(F.col("month").isin(dirty))), path, ("month",), EVENT_KEY)
     return read_table(spark, path)
 
 
@@ -292,8 +296,7 @@ def upsert_event_store(spark: SparkSession, path: str, new_rows: DataFrame, comp
     if compact:
         touched = sorted(set(touched) | set(months_with_duplicates(read_table(spark, path))))
     store = read_table(spark, path).where(F.col("month").isin(touched))
-    merged = cut_lineage(dedupe_latest(store.unionByName(new_rows)))
-    write_partitions(merged, path, ("month",), EVENT_KEY)
+    write_partitions(dedupe_latest(store.unionByName(new_rows)), path, ("month",), EVENT_KEY)
     return read_table(spark, path)
 
 
@@ -316,52 +319,103 @@ def write_states(tables: IngestTables, events: DataFrame, batch_id: Column) -> i
     return int(observed_row(observed, states.agg(keys))["rows"])
 
 
-def _states_without_marks(spark: SparkSession, tables: IngestTables) -> tuple[DataFrame | None, dict[int, list[int]]]:
-    """The compacted states, and for each month the batches that they hold."""
-    if not table_exists(spark, tables.compacted_states):
+def _without_marks(spark: SparkSession, path: str) -> tuple[DataFrame | None, dict[int, list[tuple[int, int]]]]:
+    """A table's folded months, and for each the batches that it holds, as runs of ids from first to last."""
+    if not table_exists(spark, path):
         return None, {}
-    compacted = read_table(spark, tables.compacted_states)
-    marks = compacted.where(F.col("folded").isNotNull()).select("month", "folded").collect()
-    return compacted.where(F.col("folded").isNull()).drop("folded"), {r["month"]: r["folded"] for r in marks}
+    table = read_table(spark, path)
+    marks = table.where(F.col("folded").isNotNull()).select("month", "folded").collect()
+    return table.where(F.col("folded").isNull()).drop("folded"), {r["month"]: [tuple(run) for run in r["folded"]] for r in marks}
 
 
-def _in_batches(batches: dict[int, list[int]]) -> Column:
-    """Partition filter for the given batches of each month."""
+def _in_runs(folded: dict[int, list[tuple[int, int]]]) -> Column:
+    """Partition filter for the batches that each month holds."""
     held = F.lit(False)
-    for month, ids in batches.items():
-        held = held | ((F.col("month") == month) & F.col("batch_id").isin(ids))
+    for month, runs in folded.items():
+        for first, last in runs:
+            held = held | ((F.col("month") == month) & F.col("batch_id").between(first, last))
     return held
 
 
-def current_states(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    """The metric states readers should use: compacted months plus the batches that aren't folded into them.
+def _current(spark: SparkSession, batches_path: str, folded_path: str) -> DataFrame:
+    """The folded months plus the batches they don't hold, whatever their ids, such as an older day of a backlog."""
+    table, folded = _without_marks(spark, folded_path)
+    batches = read_table(spark, batches_path)
+    if table is None:
+        return batches
+    return table.unionByName(batches.where(~_in_runs(folded)).drop("batch_id"), allowMissingColumns=True)
 
-    Each compacted month lists the batches it holds. A batch that arrives later is read whatever its id, such
-    as an older day of a backlog.
+
+def _finished_batches(spark: SparkSession, tables: IngestTables) -> list[tuple[int, int]]:
+    """Ids of the batches that are stored in all tables, as runs of consecutive ids.
+
+    A batch that is still being written is not among them, so folding never takes its events without its states.
     """
-    compacted, folded = _states_without_marks(spark, tables)
-    batches = read_table(spark, tables.metric_states)
-    if compacted is None:
-        return batches
-    return compacted.unionByName(batches.where(~_in_batches(folded)).drop("batch_id"))
+    recorded = table_exists(spark, tables.progress)
+    ids = read_table(spark, tables.progress if recorded else tables.metric_states).select("batch_id").distinct()
+    run = F.col("batch_id") - F.row_number().over(Window.orderBy("batch_id"))  # the same within a run; one row a batch
+    runs = ids.withColumn("run", run).groupBy("run").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+    return [(r["first"], r["last"]) for r in runs.orderBy("first").collect()]
+
+
+def _fold(rows: DataFrame, months: Sequence[int], batches: list[tuple[int, int]], path: str, sort_by: list[str]) -> None:
+    """Replace whole months by ``rows`` and note in each that it holds ``batches``, in one switch."""
+    marks = rows.sparkSession.createDataFrame([(m, batches) for m in months], "month int, folded array<struct<first:bigint,last:bigint>>")
+    write_partitions(rows.unionByName(marks, allowMissingColumns=True), path, ("month",), sort_by)
+
+
+def current_states(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """The metric states readers should use: folded months plus the batches that they don't hold."""
+    return _current(spark, tables.metric_states, tables.compacted_states)
 
 
 def compact_states(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    """Fold every month's states into one still-mergeable state per key; returns the current states.
+    """Fold the states of months with new batches into one still-mergeable state per key; returns the current states.
 
-    The batches are listed once. Exactly these are merged and recorded, in a row of its own beside the month's
-    states, so a batch that arrives meanwhile stays unfolded and is still read. Compacting again folds only
-    batches that arrived since, and leaves the results of every query unchanged.
+    A month and the list of batches it holds are switched together, so a batch that arrives meanwhile is still
+    read. Months without new batches are left alone. The results of every query stay the same.
     """
-    compacted, folded = _states_without_marks(spark, tables)
+    finished = _finished_batches(spark, tables)
+    _, folded = _without_marks(spark, tables.compacted_states)
     batches = read_table(spark, tables.metric_states)
-    listed = {r["month"]: r["ids"] for r in batches.groupBy("month").agg(F.collect_set("batch_id").alias("ids")).collect()}
-    states = batches.where(_in_batches(listed) & ~_in_batches(folded)).drop("batch_id")
-    if compacted is not None:
-        states = compacted.unionByName(states)
-    merged = rollup.merge_states(states, ["month", *STATE_KEY])
-    marks = [(month, sorted({*listed.get(month, []), *folded.get(month, [])})) for month in {*listed, *folded}]
-    marks = spark.createDataFrame(marks, "month int, folded array<bigint>")
-    rows = merged.unionByName(marks, allowMissingColumns=True)
-    write_partitions(cut_lineage(rows), tables.compacted_states, ("month",), STATE_KEY)
+    done = _in_runs(dict.fromkeys(months_in(batches), finished))
+    months = months_in(batches.where(done & ~_in_runs(folded)))
+    if months:
+        states = _finished_rows(spark, tables.metric_states, tables.compacted_states, months, finished)
+        _fold(rollup.merge_states(states, ["month", *STATE_KEY]), months, finished, tables.compacted_states, STATE_KEY)
     return current_states(spark, tables)
+
+
+def _finished_rows(spark: SparkSession, batches_path: str, folded_path: str, months: Sequence[int], finished: list[tuple[int, int]]) -> DataFrame:
+    """The current rows of some months without those of unfinished batches."""
+    table, folded = _without_marks(spark, folded_path)
+    batches = read_table(spark, batches_path).where(_in_runs(dict.fromkeys(months, finished)) & ~_in_runs(folded)).drop("batch_id")
+    return batches if table is None else table.where(F.col("month").isin(list(months))).unionByName(batches, allowMissingColumns=True)
+
+
+def repair_range(spark: SparkSession, tables: IngestTables, start: str, end: str) -> None:
+    """Take redelivered events of [start, end) out of the stored events and the live metrics.
+
+    Of each event, the copy published last stays. The range's metric states are replaced by states of what is left.
+    Both tables are rewritten by month and switched when a month is complete; other minutes keep their states.
+    Batches that arrive later are added as ever. Repairing again changes nothing.
+    """
+    finished = _finished_batches(spark, tables)
+    inside = lambda at: (F.col(at) >= F.lit(start).cast("timestamp")) & (F.col(at) < F.lit(end).cast("timestamp"))
+    touched = months_between_bounds(start, end)
+    months = months_in(read_raw_events(spark, tables).where(touched))
+    if not months:
+        return
+    events = _finished_rows(spark, tables.raw_events, tables.compacted_events, months, finished)
+    newest = newest_copies(events.where(inside("event_time")), [F.col(c) for c in ("publish_time", "topic", "partition", "offset")])
+    _fold(events.where(~inside("event_time")).unionByName(newest), months, finished, tables.compacted_events, ["topic", "partition", "offset"])
+    rebuild_states(spark, tables, months, finished, inside)
+
+
+def rebuild_states(spark: SparkSession, tables: IngestTables, months: Sequence[int], finished: list[tuple[int, int]], inside: Callable[[str], Column]) -> None:
+    """Replace the states of the minutes that ``inside`` selects by states of the stored events."""
+    states = _finished_rows(spark, tables.metric_states, tables.compacted_states, months, finished)
+    stored = _finished_rows(spark, tables.raw_events, tables.compacted_events, months, finished)
+    fresh = rollup.build_states(stored.where(inside("event_time"))).withColumn("month", month_of("time_window"))
+    kept = rollup.merge_states(states.where(~inside("time_window")), ["month", *STATE_KEY])
+    _fold(kept.unionByName(fresh), months, finished, tables.compacted_states, STATE_KEY)
