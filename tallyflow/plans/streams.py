@@ -8,6 +8,8 @@ order in which the batches arrive.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from tallyflow.plans.states import EXAMPLE_RANGE
 from tallyflow.plans.store import compacted_store
 from tallyflow.schemas import INGESTED_EVENT_COLUMNS, RAW_EVENT_COLUMNS
 from tallyflow.session import new_run_dir
-from tallyflow.sources.topics import land_in_publish_order, read_topic_stream
+from tallyflow.sources.topics import TOPICS, land_in_publish_order, read_topic_stream
 from tallyflow.streaming import ingest as stream_ingest
 from tallyflow.streaming import live
+from tallyflow.streaming.unpaid import ALERT, unpaid_orders
 from tallyflow.tables import stores
 from tallyflow.tables.layout import read_table
 
@@ -178,6 +181,20 @@ def stream_event_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_table(spark, store_path).select(*RAW_EVENT_COLUMNS)
 
 
+def stream_unpaid_order_alerts(spark: SparkSession, tables_dir: str, wait_minutes: int = 15, slices: int = REPLAY_FILES) -> DataFrame:
+    """Alerts for orders without a successful payment ``wait_minutes`` after they came in, each written once."""
+    run = new_run_dir(spark, "stream-unpaid")
+    replayed = replayed_stream(spark, tables_dir, run, slices)
+    alerts = unpaid_orders([replayed.where(F.col("topic") == topic) for topic in TOPICS], timedelta(minutes=wait_minutes))
+    writer = (
+        alerts.writeStream.format("parquet").outputMode("append")
+        .option("path", f"{run}/alerts").option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+    )
+    with_rocksdb_state(spark, writer.start).awaitTermination()
+    return spark.read.schema(ALERT).parquet(f"{run}/alerts")
+
+
 def stream_unique_users_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live per-minute distinct-user estimates from sketch states appended per batch."""
     run = new_run_dir(spark, "stream-sketch")

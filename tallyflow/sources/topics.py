@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.schemas import ORDER_TOPIC, PAYMENT_TOPIC, TOPIC_RECORD
+from tallyflow.tables.layout import order_files
 
 TOPICS = (ORDER_TOPIC, PAYMENT_TOPIC)
 
@@ -78,8 +79,8 @@ def from_kafka(kafka_rows: DataFrame) -> DataFrame:
 def land_in_publish_order(records: DataFrame, folder: str, slices: int) -> None:
     """Write records as ``slices`` Parquet files, each a range of publish time.
 
-    A replay of a backlog in the layout a topic-to-file connector lands it, so
-    a file stream that takes files one by one reads the records in batches.
+    A replay of a backlog in the layout a topic-to-file connector lands it. File streams take files in the order of
+    their modification times, so these are set to follow the publish times.
     """
     (
         records.repartitionByRange(slices, "publish_time", "topic", "partition", "offset")
@@ -87,3 +88,4 @@ def land_in_publish_order(records: DataFrame, folder: str, slices: int) -> None:
         .write.mode("errorifexists")
         .parquet(folder)
     )
+    order_files(records.sparkSession, folder)

@@ -13,6 +13,7 @@ Two layouts, by how a table is changed:
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -48,6 +49,15 @@ def _names(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in store.listStatus(folder)) if store.exists(folder) else []
 
 
+def order_files(spark: SparkSession, path: str) -> None:
+    """Give a folder's data files modification times a second apart, in the order of their names."""
+    names = [n for n in _names(spark, path) if not n.startswith(("_", "."))]
+    last = int(time.time())
+    for back, name in enumerate(reversed(names)):
+        file, store = _folder(spark, f"{path}/{name}")
+        store.setTimes(file, (last - back) * 1000, -1)
+
+
 def _current_months(spark: SparkSession, path: str) -> tuple[int, dict]:
     """The number and contents of a table's pointer: the schema, and each month's version folder."""
     for name in reversed(_names(spark, f"{path}/_current")):

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.operators import rollup
+from tallyflow.operators.ingest import classify
 from tallyflow.operators.store_events import EVENT_KEY, newest_copies
 from tallyflow.schemas import RAW_EVENT_COLUMNS, STATE_KEY
 from tallyflow.tables.layout import cut_lineage, month_of, months_between_bounds, read_table, table_exists, write_partitions
@@ -67,6 +68,15 @@ class IngestTables:
         return f"{self.root}/metric_states_compacted"
 
 
+def raw_event_rows(events: DataFrame, ingest_time: Column, *more: Column) -> DataFrame:
+    """Accepted events as rows of the stored event table, with ``more`` columns after them."""
+    return events.select(
+        "topic", "partition", "offset", "publish_time", F.col("topic").alias("event_source"), "event_id", "event_time", "event_type",
+        "dimension_channel", "order_id", "user_id", "amount", "gmv", "refund_amount", "payload_json",
+        ingest_time.cast("timestamp").alias("ingest_time"), F.lit(0).cast("tinyint").alias("is_deleted"), month_of("event_time").alias("month"), *more,
+    )
+
+
 def write_batch(
     tables: IngestTables,
     classified: DataFrame,
@@ -103,27 +113,7 @@ def write_batch(
             F.count_if(F.col("reason").isNull()).alias("accepted"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         )
-        raw = observed.where(F.col("reason").isNull()).select(
-            "topic",
-            "partition",
-            "offset",
-            "publish_time",
-            F.col("topic").alias("event_source"),
-            "event_id",
-            "event_time",
-            "event_type",
-            "dimension_channel",
-            "order_id",
-            "user_id",
-            "amount",
-            "gmv",
-            "refund_amount",
-            "payload_json",
-            ingest_time.cast("timestamp").alias("ingest_time"),
-            F.lit(0).cast("tinyint").alias("is_deleted"),
-            month_of("event_time").alias("month"),
-            batch_id.cast("long").alias("batch_id"),
-        )
+        raw = raw_event_rows(observed.where(F.col("reason").isNull()), ingest_time, batch_id.cast("long").alias("batch_id"))
         write_partitions(raw, tables.raw_events, ("month", "batch_id"), ("topic", "partition", "offset"))
         after_step("raw_events")
         seen = observed_row(outcome, classified.agg(
@@ -409,13 +399,43 @@ def repair_range(spark: SparkSession, tables: IngestTables, start: str, end: str
     events = _finished_rows(spark, tables.raw_events, tables.compacted_events, months, finished)
     newest = newest_copies(events.where(inside("event_time")), [F.col(c) for c in ("publish_time", "topic", "partition", "offset")])
     _fold(events.where(~inside("event_time")).unionByName(newest), months, finished, tables.compacted_events, ["topic", "partition", "offset"])
-    rebuild_states(spark, tables, months, finished, inside)
+    rebuild_states(spark, tables, months, finished, lambda rows, column, within: rows.where(inside(column) if within else ~inside(column)))
 
 
-def rebuild_states(spark: SparkSession, tables: IngestTables, months: Sequence[int], finished: list[tuple[int, int]], inside: Callable[[str], Column]) -> None:
-    """Replace the states of the minutes that ``inside`` selects by states of the stored events."""
+def rebuild_states(
+    spark: SparkSession, tables: IngestTables, months: Sequence[int], finished: list[tuple[int, int]], select: Callable[[DataFrame, str, bool], DataFrame],
+) -> None:
+    """Replace the states of some minutes by states of the stored events.
+
+    ``select(rows, time column, inside)`` gives the rows in these minutes, or the others.
+    """
     states = _finished_rows(spark, tables.metric_states, tables.compacted_states, months, finished)
     stored = _finished_rows(spark, tables.raw_events, tables.compacted_events, months, finished)
-    fresh = rollup.build_states(stored.where(inside("event_time"))).withColumn("month", month_of("time_window"))
-    kept = rollup.merge_states(states.where(~inside("time_window")), ["month", *STATE_KEY])
+    fresh = rollup.build_states(select(stored, "event_time", True)).withColumn("month", month_of("time_window"))
+    kept = rollup.merge_states(select(states, "time_window", False), ["month", *STATE_KEY])
     _fold(kept.unionByName(fresh), months, finished, tables.compacted_states, STATE_KEY)
+
+
+def restore_events(spark: SparkSession, tables: IngestTables, records: DataFrame) -> None:
+    """Add what the live tables have lost of ``records``, topic records that were read before.
+
+    Events that the stored table lacks by topic, partition and offset are added to their month. Then the
+    minutes of the lost and of all other events read get new states from the stored events, as states can't tell which events
+    they hold. Where nothing is missing, this gives the states they had. Late events go to their own minute, however
+    old. Running it again changes nothing.
+    """
+    place = ["topic", "partition", "offset"]
+    finished = _finished_batches(spark, tables)
+    read = cut_lineage(raw_event_rows(classify(records).where(F.col("reason").isNull()), F.current_timestamp()))
+    months = months_in(read)
+    if not months:
+        return
+    known = read_raw_events(spark, tables).where(F.col("month").isin(months)).select(*place)
+    lost = cut_lineage(read.join(known, place, "left_anti"))
+    if not lost.isEmpty():
+        short = months_in(lost)
+        stored = _finished_rows(spark, tables.raw_events, tables.compacted_events, short, finished)
+        _fold(stored.unionByName(lost, allowMissingColumns=True), short, finished, tables.compacted_events, place)
+    minutes = cut_lineage(read.select(rollup.minute().alias("_minute")).distinct())
+    at = lambda column: F.date_trunc("minute", F.col(column)) == F.col("_minute")
+    rebuild_states(spark, tables, months, finished, lambda rows, column, inside: rows.join(minutes, at(column), "left_semi" if inside else "left_anti"))

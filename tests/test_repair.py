@@ -77,6 +77,22 @@ def test_deduplication_and_counts_run_on_ingested_events(spark, sf_dir, scratch)
     assert stores.dedupe_latest(rows).count() == keys + rows.where("event_id IS NULL").count() < rows.count()
 
 
+@pytest.mark.parametrize("states_written", [False, True])
+def test_lost_events_are_restored_once(spark, sf_dir, scratch, states_written):
+    tables = stores.IngestTables(f"{scratch}/live")
+    records = logs.topic_records(spark, sf_dir)
+    gone = "publish_time >= '2025-10-31 22:00:00' AND publish_time < '2025-11-01 02:00:00'"
+    add_batch(tables, records.where(f"NOT ({gone})"), 0)
+    if states_written:
+        stores.write_states(tables, logs.events(spark, sf_dir), F.lit(0))
+    exact = keyed(logs.state_key_totals(spark, sf_dir), STATE_KEY)
+    again = records.where("publish_time >= '2025-10-31 12:00:00' AND publish_time < '2025-11-01 12:00:00'")
+    for _ in range(2):
+        stores.restore_events(spark, tables, again)
+        assert keyed(rollup.finalize_states(stores.current_states(spark, tables)), STATE_KEY) == exact
+        assert stores.read_raw_events(spark, tables).count() == logs.events(spark, sf_dir).count()
+
+
 def store_row(event_id, day, amount, month=10):
     # A stored event made up for this test.
     at = dt.datetime(2025, month, day)

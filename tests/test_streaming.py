@@ -1,14 +1,19 @@
 """Streaming jobs run to completion equal their batch counterparts; restarts and retries change nothing."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.operators import rollup
 from tallyflow.plans import logs, states, store, streams
 from tallyflow.schemas import RAW_EVENT_COLUMNS
+from tallyflow.sources.topics import land_in_publish_order, read_topic_stream
+from tallyflow.streaming.unpaid import ALERT, unpaid_orders
 from tallyflow.tables import stores
 from tallyflow.tables.layout import read_table
+from tests import brute
 
 KPI_KEY = ["time_window", "dimension_channel"]
 STATE_KEY = ["time_window", "event_source", "event_type", "dimension_channel"]
@@ -126,3 +131,48 @@ def test_stream_sketch_estimates(spark, sf_dir):
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k]["unique_users_count"] - v["unique_users_count"]) <= max(1, 0.02 * v["unique_users_count"])
+
+
+def test_batches_come_in_publish_order(spark, sf_dir, scratch):
+    tables = streams.run_ingest(spark, sf_dir, scratch)
+    batches = read_table(spark, tables.progress).orderBy("batch_id").collect()
+    spans = [spark.read.parquet(*b.input_files).agg(F.min("publish_time"), F.max("publish_time")).first() for b in batches]
+    assert len(spans) > 2 and all(before[1] <= after[0] for before, after in zip(spans, spans[1:]))
+
+
+def unpaid(records, wait):
+    """Alerts by a plain loop over all records."""
+    found = [e for e in map(brute.classify, records) if e["reason"] is None and e["order_id"] not in ("", "None")]
+    first, paid = {}, {}
+    for e in sorted(found, key=lambda e: (e["publish_time"], e["topic"], e["partition"], e["offset"])):
+        data = e["obj"].get("data")
+        if e["event_type"] == "order":
+            first.setdefault(e["order_id"], e)
+        elif e["event_type"] == "payment" and isinstance(data, dict) and data.get("status") == "success":
+            paid.setdefault(e["order_id"], e["publish_time"])
+    end = min(max(r["publish_time"] for r in records if r["topic"] == t) for t in ("order_topic", "payment_topic"))
+    for order_id, e in first.items():
+        deadline = e["publish_time"] + wait
+        if deadline < end and not paid.get(order_id, end) <= deadline:
+            yield order_id, e["publish_time"], deadline, e["dimension_channel"], e["user_id"], e["amount"]
+
+
+@pytest.mark.parametrize("folder, slices", [("sf_dir", 8), ("sf_dir", 3), ("odd_dir", 8)])
+def test_unpaid_orders_are_reported_once(spark, folder, slices, request):
+    folder = request.getfixturevalue(folder)
+    want = sorted(unpaid([r.asDict() for r in logs.topic_records(spark, folder).collect()], dt.timedelta(minutes=15)), key=str)
+    got = sorted(map(tuple, streams.stream_unpaid_order_alerts(spark, folder, slices=slices).collect()), key=str)
+    assert got == want and want
+
+
+def test_waiting_orders_survive_a_restart(spark, sf_dir, scratch):
+    whole = sorted(map(tuple, streams.stream_unpaid_order_alerts(spark, sf_dir).collect()), key=str)
+    records = logs.topic_records(spark, sf_dir)
+    # The stream stops after the records up to a time within a minute of many orders, and starts again with the rest.
+    for run, part in enumerate(("publish_time < '2025-10-30 12:00:00'", "publish_time >= '2025-10-30 12:00:00'")):
+        land_in_publish_order(records.where(part), f"{scratch}/landing/{run}", 2)
+        stream = read_topic_stream(spark, f"{scratch}/landing/*", "*.parquet", 2)
+        alerts = unpaid_orders([stream.where(F.col("topic") == t) for t in ("order_topic", "payment_topic")])
+        writer = alerts.writeStream.format("parquet").option("path", f"{scratch}/alerts").option("checkpointLocation", f"{scratch}/checkpoint")
+        streams.with_rocksdb_state(spark, writer.trigger(availableNow=True).start).awaitTermination()
+    assert sorted(map(tuple, spark.read.schema(ALERT).parquet(f"{scratch}/alerts").collect()), key=str) == whole
