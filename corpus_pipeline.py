@@ -18,17 +18,31 @@ from tallyflow.llm.toxicity import fit_toxicity, score_toxicity
 from tallyflow.session import new_run_dir
 
 
+ROW = "document"
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document's row in one struct, beside the columns that the stages read.
+
+    What a stage adds can then never replace a column of the user's, such as one named ``score`` or ``size``.
+    """
+    read = [c for c in docs.columns if c.lower() in ("doc_id", "text", "source")]
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(ROW), *read)
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model predicts as toxic."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return score_toxicity(whole_rows(docs), model).where("predicted = 0").select(f"{ROW}.*")
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents share, and documents that lose all their text that way."""
-    cleaned = drop_shared_lines(docs).where("n_dropped = 0 OR text RLIKE '[^ \\t-\\r]'")
-    length = {"n_chars": F.char_length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return cleaned.withColumns(length).select(docs.columns)
+    cleaned = drop_shared_lines(whole_rows(docs)).where("n_dropped = 0 OR text RLIKE '[^ \\t-\\r]'")
+    row = F.col(ROW).withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.char_length("text").cast("long"))
+    return cleaned.select(row.alias(ROW)).select(f"{ROW}.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +52,16 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return drop_leaks(whole_rows(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(f"{ROW}.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix: each document as often as it was drawn (``copy`` counts from 1), sources near their targets."""
-    drawn = mix_sources(docs).where("copies > 0")
-    return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns, "copy")
+    """The mix: each document as often as it was drawn (``copy`` counts from 1), sources near their targets.
+
+    Documents that have a column ``copy`` already keep it, without the count.
+    """
+    drawn = mix_sources(whole_rows(docs)).where("copies > 0").select(ROW, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return drawn.select(f"{ROW}.*", *([] if "copy" in map(str.lower, docs.columns) else ["copy"]))
 
 
 STAGES = [

@@ -30,28 +30,34 @@ def words_of(text: str) -> list[str]:
 
 @dataclass
 class Items:
-    """A group of benchmark items: their words, by number, and the part that is the answer."""
+    """A group of benchmark items: their words, by number, and the part that is the answer.
+
+    ``short`` has items of few words, by their first one.
+    """
 
     ids: list
     words: list[np.ndarray]
     answers: list[np.ndarray]
     vocabulary: dict[str, int]
+    short: dict[int, list[tuple[int, np.ndarray]]]
 
 
 def _items(rows: list) -> Items:
     """Number the words of each item. The answer is the last sentence, unless that is the whole item."""
     vocabulary: dict[str, int] = {}
     number = lambda text: np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(text)], np.int64)
-    ids, words, answers = [], [], []
+    ids, words, answers, short = [], [], [], {}
     for item, text in rows:
         whole = number(text)
         if len(whole) < MIN_WORDS:
+            if len(whole):
+                short.setdefault(int(whole[0]), []).append((item, whole))
             continue
         ids.append(item)
         words.append(whole)
         last = number(re.split(r"(?<=[.!?])\s+", text.strip())[-1])
         answers.append(last if len(last) < len(whole) else last[:0])
-    return Items(ids, words, answers, vocabulary)
+    return Items(ids, words, answers, vocabulary, short)
 
 
 class _Lookup(dict):
@@ -149,6 +155,20 @@ class LeakIndex:
 
     def search(self, numbers: np.ndarray, least_share: float, least_overlap: float) -> list[tuple[int, float, float]]:
         """(item's id, share of its words in order, share of its answer's) for every item found in a text's words."""
+        return self._copies(numbers) + self._retrieved(numbers, least_share, least_overlap)
+
+    def _copies(self, numbers: np.ndarray) -> list[tuple[int, float, float]]:
+        """Short items whose whole word sequence occurs."""
+        found = []
+        for first in self.items.short.keys() & set(numbers.tolist() if self.items.short else ()):
+            at = np.flatnonzero(numbers == first)
+            for item, words in self.items.short[first]:
+                begin = at[at <= len(numbers) - len(words)]
+                if (numbers[begin[:, None] + np.arange(len(words))] == words).all(1).any():
+                    found.append((item, 1.0, 1.0))
+        return sorted(found)
+
+    def _retrieved(self, numbers: np.ndarray, least_share: float, least_overlap: float) -> list[tuple[int, float, float]]:
         # Sums over each stride of words, two of which make a passage. Words that no item has add nothing.
         at = np.flatnonzero(numbers >= 0)
         if not len(at):
@@ -176,6 +196,8 @@ class LeakIndex:
 def build_index(benchmark: DataFrame, items: Items, frequency: np.ndarray, total: int) -> LeakIndex:
     """The index of one group. ``benchmark`` has its items, ``frequency`` the number of documents with each of its words."""
     weights = np.log((total + 1) / (frequency + 1)) + 0.1
+    if not items.ids:
+        return LeakIndex(items, np.zeros((len(weights), 0), np.float32), np.zeros((0, 0), np.float32))
     space = latent_space(benchmark, items, weights)
     latent = (weights[:, None] * space).astype(np.float32)
     vectors = np.array([latent[w].sum(0) for w in items.words])
@@ -203,7 +225,7 @@ def leaks_in(
         for r in usable.where(F.col("group").between(first, first + SCAN - 1)).collect():
             members.setdefault(r.group, []).append((r.item_id, r.text))
         found = {g: _items(sorted(rows, key=lambda r: (r[0] is None, *r))) for g, rows in sorted(members.items())}
-        found = {g: items for g, items in found.items() if items.ids}
+        found = {g: items for g, items in found.items() if items.ids or items.short}
         if not found:
             continue
         vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for items in found.values() for w in items.vocabulary))}
@@ -256,7 +278,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
     occur near the passage in the same order, and 0.5 of its answer's (its last sentence).
 
     Returns the input's columns plus ``leaks``, an array of (item_id, overlap, answer_overlap). Null and empty
-    texts have none. Null items and items under eight words are not searched for. Equal items are all found.
+    texts have none. Items under eight words are found by their exact word sequence, those without words never. Equal
+    items are all found.
     """
     found = list(leaks_in(docs, benchmark, text_col))
     none = F.array().cast("array<struct<item_id:bigint,overlap:double,answer_overlap:double>>")

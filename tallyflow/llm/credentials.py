@@ -74,7 +74,9 @@ def is_allowed(candidate: str) -> bool:
 
 def entropy_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Spans of random-looking strings that no allow-listed form explains and no known span touches."""
-    found = []
+    found, taken = [], bytearray(len(text))
+    for _, start, end in known:
+        taken[start:end] = b"\1" * (end - start)
     for candidate in CANDIDATE.finditer(text):
         if is_allowed(candidate[0]):
             continue
@@ -84,7 +86,8 @@ def entropy_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[st
                     continue
                 for start, end in dense_spans(run[0], bits):
                     span = (run.start() + start, run.start() + end)
-                    if not any(a < span[1] and span[0] < b for _, a, b in known + found):
+                    if taken.find(1, *span) < 0:
+                        taken[span[0] : span[1]] = b"\1" * (end - start)
                         found.append((kind, *span))
     return found
 

@@ -243,4 +243,4 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without those that repeat another: one of each group stays, the one with the least id."""
     repeats = near_duplicate_groups(docs, id_col, text_col).where("NOT kept").select(id_col)
-    return docs.join(repeats, id_col, "left_anti").select(docs.columns)
+    return docs.join(repeats, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -108,7 +108,7 @@ def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     follows = Counter(word for _, word in pairs)
     needed = max(2, min(NEIGHBOURS, len(bad) // 50))
     typical = [b" " + b" ".join(w for w in words_of(text) if follows[w] >= needed) for text in bad]
-    samples = [w for text in good for w in windows(words_of(text))[:80]]
+    samples = [w for text in good for w in windows(words_of(text))]
     model = ToxicityModel(
         _trained(samples, ORDINARY_BYTES, 64), _trained([t for t in typical if len(t) > 1], TOXIC_BYTES, 24),
         np.zeros(6), np.ones(6), np.zeros(13),
