@@ -45,12 +45,13 @@ def body_fields(text: Column) -> Column:
 def as_written(text: Column, key: str, value: Column) -> Column:
     """A field's value with a number as the body has it, such as ``12.50`` or ``1e3``.
 
-    Only fractions and exponents can differ from what Spark writes. For these the number after the key is taken
-    from the body if it has the same value.
+    Only fractions and exponents can differ from what Spark writes. If the body has the value in another form only,
+    that form is taken. A nested field of the same name does no harm, as it counts only if it has the same value.
     """
-    number = F.regexp_extract(text, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = number.try_cast("double") == value.try_cast("double")
-    return F.when(value.rlike(r"^-?[0-9.]*[.E][0-9E.-]*$") & same, number).otherwise(value)
+    forms = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*"?(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(forms, lambda form: form.try_cast("double") == value.try_cast("double"))
+    rewritten = value.rlike(r"^-?[0-9.]*[.E][0-9E.-]*$") & ~F.array_contains(forms, value)
+    return F.when(rewritten, F.coalesce(F.get(same, F.lit(0)), value)).otherwise(value)
 
 
 def has_key(fields: Column, key: str) -> Column:

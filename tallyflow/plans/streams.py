@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,8 +103,9 @@ def stream_resume_after_stop(spark: SparkSession, tables_dir: str, stop_batch: i
     first = stream_ingest.start_ingest(stream, tables, f"{run}/checkpoint", stop_hook=stop, record_input_files=True)
     try:
         first.awaitTermination()
-    except Exception:  # the requested stop ends the first run with an error
-        pass
+    except StreamingQueryException as error:
+        if stream_ingest.StopRequested.__name__ not in str(error):
+            raise
     again = read_topic_stream(spark, f"{run}/landing", "*.parquet", FILES_PER_BATCH)
     stream_ingest.start_ingest(again, tables, f"{run}/checkpoint", record_input_files=True).awaitTermination()
     return stores.read_raw_events(spark, tables).select(*RESUME_COLUMNS)

@@ -2,8 +2,8 @@
 
 Each micro-batch is classified once (persisted), then written to the three
 tables with per-batch partition overwrite. The batch's processing time is
-recorded in the progress table on its first attempt and reused on retries,
-so a retried batch rewrites identical partitions. There is no watermark: an
+recorded in the progress table once all are written, and reused if the batch is
+processed again. A batch that failed before that is written anew with a new time. There is no watermark: an
 event of any age updates its own minute, and no state outlives a batch.
 """
 
@@ -25,7 +25,7 @@ class StopRequested(RuntimeError):
 
 
 def batch_clock(spark: SparkSession, tables: stores.IngestTables, batch_id: int) -> dt.datetime:
-    """The ingest time of a batch: recorded on its first attempt, reused on any retry."""
+    """The ingest time of a batch: now, or as recorded if the batch was completed before."""
     done = stores.batch_progress(spark, tables, batch_id)
     if done is not None:
         return done["ingest_time"]

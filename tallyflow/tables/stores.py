@@ -194,12 +194,16 @@ def record_progress(spark: SparkSession, tables: IngestTables, batches: list[dic
     """
     if totals is None:
         totals = progress_totals(spark, tables)
+    if len(batches) == 1:
+        known = [batch_progress(spark, tables, batches[0]["batch_id"])]
+    elif table_exists(spark, tables.progress):
+        known = read_table(spark, tables.progress).where(F.col("batch_id").isin([b["batch_id"] for b in batches])).collect()
+    else:
+        known = []
+    for before in filter(None, known):
+        totals = {"accepted": totals["accepted"] - before["accepted"], "rejected": totals["rejected"] - before["rejected"]}
     rows = []
     for b in batches:
-        before = batch_progress(spark, tables, b["batch_id"]) if len(batches) == 1 else None
-        if before is not None:
-            totals = {"accepted": totals["accepted"] - before["accepted"],
-                      "rejected": totals["rejected"] - before["rejected"]}
         totals = {"accepted": totals["accepted"] + b["accepted"], "rejected": totals["rejected"] + b["rejected"]}
         rows.append((b["batch_id"], ingest_time, b["accepted"], b["rejected"], b["state_rows"], input_files or [],
                      totals["accepted"], totals["rejected"]))

@@ -171,9 +171,14 @@ def test_batch_ingest_is_replaceable(spark, sf_dir, scratch):
     tables = stores.IngestTables(f"{scratch}/ingest")
     first = states.ingest_backlog(spark, sf_dir, tables)
     raw_once = stores.read_raw_events(spark, tables).count()
+    totals = lambda: read_table(spark, tables.progress).select("batch_id", "accepted_total", "rejected_total").orderBy("batch_id").collect()
+    before = totals()
     states.ingest_backlog(spark, sf_dir, tables)
+    assert totals() == before
     assert stores.read_raw_events(spark, tables).count() == raw_once == first["accepted"]
     assert stores.read_rejects(spark, tables).count() == first["rejected"]
+    last = read_table(spark, tables.progress).orderBy("batch_id").collect()[-1]
+    assert (last.accepted_total, last.rejected_total) == (first["accepted"], first["rejected"])
     exact = keyed(logs.state_key_totals(spark, sf_dir), STATE_KEY)
     finalized = rollup.finalize_states(read_table(spark, tables.metric_states).drop("month", "batch_id"))
     assert keyed(finalized, STATE_KEY) == exact

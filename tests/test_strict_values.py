@@ -32,10 +32,10 @@ def test_a_body_is_one_json_object(spark):
 
 
 def test_numbers_are_given_as_written(spark):
-    bodies = ['{"amount":12.50,"user_id":7}', '{"amount": 1e3}', '{"amount":"12.50"}', '{"data":{"amount":1.0},"amount":2.0}', '{"amount":100}']
+    bodies = ['{"amount":12.50,"user_id":7}', '{"amount": 1e3}', '{"amount":"12.50"}', '{"data":{"amount":1.0},"amount":2.0}', '{"amount":100}', '{"data":{"amount":53.0},"amount":"53.00"}']
     rows = [("order_topic", 0, i, None, bytearray(b, "utf-8")) for i, b in enumerate(bodies)]
     got = decoded_fields(spark.createDataFrame(rows, TOPIC_RECORD)).orderBy("offset").collect()
-    assert [r.amount for r in got] == ["12.50", "1e3", "12.50", "2.0", "100"]
+    assert [r.amount for r in got] == ["12.50", "1e3", "12.50", "2.0", "100", "53.00"]
 
 
 def test_a_fee_that_is_no_number_counts_as_zero(spark):
