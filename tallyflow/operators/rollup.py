@@ -190,6 +190,12 @@ def finalize_states(states: DataFrame, keys: Sequence[str] = STATE_KEY) -> DataF
     return _finished(merged, keys, F.col(f"{USER}s"), F.col(f"{ORDER}s"))
 
 
+def window_kpis(states: DataFrame, window: Column, window_name: str) -> DataFrame:
+    """KPIs per (longer window, channel) from per-minute states, with true distinct users and orders over the window."""
+    keys = [window_name, "dimension_channel"]
+    return with_rates(finalize_states(states.withColumn(window_name, window), keys)).select(*keys, *KPI_VIEW_ORDER)
+
+
 def _finished(merged: DataFrame, keys: Sequence[str], users: Column, orders: Column) -> DataFrame:
     return merged.select(
         *keys,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.operators import customers, ingest, reports, rollup
+from tallyflow.operators import body_fields, customers, ingest, reports, rollup
 from tallyflow.session import use_utc
 from tallyflow.sources.topics import log_paths, read_topic_logs
 
@@ -34,6 +34,11 @@ def decode_message_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.decoded_fields(topic_records(spark, tables_dir))
 
 
+def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the message bodies with its JSON types, share of records and first and last sighting."""
+    return body_fields.field_profile(topic_records(spark, tables_dir))
+
+
 def parse_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC event time (microseconds) and parse status of each decodable record."""
     return ingest.parsed_event_times(topic_records(spark, tables_dir))
@@ -59,16 +64,6 @@ def channel_minute_kpis_true_distinct(spark: SparkSession, tables_dir: str) -> D
     return rollup.distinct_kpis(events(spark, tables_dir), rollup.minute(), "time_window")
 
 
-def hourly_channel_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """KPIs per hour and channel, with true distinct users and orders over the hour."""
-    return rollup.distinct_kpis(events(spark, tables_dir), F.date_trunc("hour", "event_time"), "hour_window")
-
-
-def daily_channel_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """KPIs per UTC day and channel, with true distinct users and orders over the day."""
-    return rollup.distinct_kpis(events(spark, tables_dir), F.to_date("event_time"), "day")
-
-
 def unique_users_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct users per minute over all topics, types and channels."""
     return rollup.distinct_per_window(events(spark, tables_dir), rollup.minute(), "minute_window", "user_id", "unique_users_count")

@@ -69,6 +69,18 @@ def channel_minute_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(KPI_VIEW)
 
 
+def hourly_channel_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPIs per hour and channel from the stored per-minute states."""
+    states = stores.current_states(spark, stored_states(spark, tables_dir))
+    return rollup.window_kpis(states, F.date_trunc("hour", "time_window"), "hour_window")
+
+
+def daily_channel_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPIs per UTC day and channel from the stored per-minute states."""
+    states = stores.current_states(spark, stored_states(spark, tables_dir))
+    return rollup.window_kpis(states, F.to_date("time_window"), "day")
+
+
 def channel_kpis_for_range(spark: SparkSession, tables_dir: str, start: str = EXAMPLE_RANGE[0],
                            end: str = EXAMPLE_RANGE[1]) -> DataFrame:
     """KPI rows of minutes in [start, end), reading only the monthly partitions the range touches."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from tallyflow.operators import customers, ingest, rollup, store_events
 from tallyflow.plans.logs import events as log_events
 from tallyflow.schemas import RAW_EVENT, RAW_EVENT_COLUMNS, STATE_KEY
 from tallyflow.session import new_run_dir, use_utc
-from tallyflow.tables import stores
+from tallyflow.tables import erasure, stores
 from tallyflow.tables.layout import month_of, months_between_bounds, read_table, write_partitions
 
 EXAMPLE_BACKFILL = ("2025-10-20 00:00:00", "2025-10-22 00:00:00")
+EXAMPLE_USERS = ("4242",)
 
 
 def event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,6 +179,13 @@ def monthly_backfill_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.finalize_states(read_table(spark, states_path).drop("month"))
 
 
+def erase_user_events(spark: SparkSession, tables_dir: str, user_ids: Sequence[str] = EXAMPLE_USERS) -> DataFrame:
+    """Erase users from a copy of the store and its metric states; returns the whole event table afterwards."""
+    store_path, states_path = stored_with_states(spark, tables_dir)
+    erasure.erase_users(spark, store_path, states_path, user_ids)
+    return read_table(spark, store_path).select(*RAW_EVENT_COLUMNS)
+
+
 def user_retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users first seen on a day and their return on later days, over stored and new events."""
     seen = ["user_id", "event_time"]

@@ -24,6 +24,9 @@ from pyspark.sql.types import StructType
 
 SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Version folders that this process has written and switched to.
+_written_here: set[str] = set()
+
 
 def month_of(ts: str | Column) -> Column:
     """``yyyyMM`` of a UTC timestamp as an integer, e.g. 202510."""
@@ -88,6 +91,27 @@ def _switch_months(spark: SparkSession, path: str, version: str, schema: StructT
     out.close()
 
 
+def drop_superseded(spark: SparkSession, path: str) -> list[str]:
+    """Remove replaced months of a table that this process wrote; returns the folders of all others that aren't current.
+
+    These may include months that another job is still writing.
+    Plans that still read a removed month fail, so this is for data that must not stay, not for saving space.
+    """
+    _, current = _current_months(spark, path)
+    others = []
+    for version in _names(spark, f"{path}/_versions"):
+        folder = f"{path}/_versions/{version}"
+        for name in _names(spark, folder):
+            if not name.startswith("month=") or current["months"].get(name.removeprefix("month=")) == version:
+                continue
+            if folder in _written_here:
+                month, store = _folder(spark, f"{folder}/{name}")
+                store.delete(month, True)
+            else:
+                others.append(f"{folder}/{name}")
+    return others
+
+
 def write_partitions(
     df: DataFrame,
     path: str,
@@ -109,6 +133,7 @@ def write_partitions(
         version = uuid.uuid4().hex
         out.write.mode("errorifexists").partitionBy("month").parquet(f"{path}/_versions/{version}")
         _switch_months(df.sparkSession, path, version, df.schema, before)
+        _written_here.add(f"{path}/_versions/{version}")
         return
     (
         out.write.mode("overwrite")

@@ -8,8 +8,8 @@ JOBS = {
     "state_key_totals": logs.state_key_totals,
     "channel_minute_kpis": states.channel_minute_kpis,
     "channel_minute_kpis_true_distinct": logs.channel_minute_kpis_true_distinct,
-    "hourly_channel_kpis": logs.hourly_channel_kpis,
-    "daily_channel_kpis": logs.daily_channel_kpis,
+    "hourly_channel_kpis": states.hourly_channel_kpis,
+    "daily_channel_kpis": states.daily_channel_kpis,
     "unique_users_per_minute": logs.unique_users_per_minute,
     "unique_orders_per_minute": logs.unique_orders_per_minute,
     "top_gmv_minutes": logs.top_gmv_minutes,
