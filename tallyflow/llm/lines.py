@@ -22,6 +22,14 @@ def _line_hash(line: Column, min_chars: int) -> Column:
     return F.when(F.char_length(key) >= min_chars, F.xxhash64(folded))
 
 
+def _without(lines: str, lost: str) -> Column:
+    """The lines that aren't at a lost position. The positions are in order, so one pass makes a mark for each line."""
+    before = F.concat(F.array(F.lit(-1)), F.col(lost))
+    ends = F.concat(F.col(lost), F.array(F.size(lines)))
+    marks = F.flatten(F.zip_with(before, ends, lambda b, e: F.concat(F.array_repeat(F.lit(False), e - b - 1), F.array(F.lit(True)))))
+    return F.array_compact(F.zip_with(F.col(lines), marks, lambda line, gone: F.when(~gone, line)))
+
+
 def drop_shared_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40, min_docs: int = 5
 ) -> DataFrame:
@@ -33,35 +41,35 @@ def drop_shared_lines(
 
     Lines are compared by a 64-bit hash, so only the hashes are shuffled for counting: first by (line, id),
     which spreads a line that a third of all documents hold, then as partial counts by line. The shared lines are
-    stored before they are joined back: few are broadcast, and with many, Spark can split the rows of a common one. A null or empty
+    stored before they are joined back: few are broadcast, and with many, Spark can split the rows of a common one.
+    A text loses its lines by position, in time that grows with its length, however many lines it loses. A null or empty
     text is one empty line. Rows without an id don't count as documents and keep their text. Rows that repeat
-    an id count once and are treated alike. An empty table gives an empty result.
+    an id count once and each lose their own shared lines. An empty table gives an empty result.
     """
     hashes = lambda text: F.transform(F.split(text, "\n", -1), lambda l: _line_hash(l, min_chars))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    held = (
-        docs.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.array_compact(hashes(text)))).alias("line"))
-    )
+    named = docs.where(F.col(id_col).isNotNull())
+    held = named.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.array_compact(hashes(text)))).alias("line"))
     shared = held.groupBy("line").agg(F.count_distinct("id").alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs)
+    # The text's own hash is taken before its lines are exploded, so once a text and not once a line.
+    hashed = named.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("body"), hashes(text).alias("hashes"))
+    places = hashed.select("id", "body", F.posexplode("hashes").alias("at", "line"))
     losses = (
-        held.join(broadcast_if_small(cut_lineage(shared)), "line")
+        places.where(F.col("line").isNotNull())
+        .join(broadcast_if_small(cut_lineage(shared)), "line")
         .where(F.col("id") != F.col("keeper"))
-        .groupBy("id")
-        .agg(F.collect_set("line").alias("lost"))
+        .groupBy("id", "body")
+        .agg(F.sort_array(F.collect_set("at")).alias("lost"))
     )
-    rows = carry(docs, id=F.col(id_col), text=text).join(losses, "id", "left")
+    rows = carry(docs, id=F.col(id_col), body=F.xxhash64(text), text=text).join(losses, ["id", "body"], "left")
     lines = F.split("text", "\n", -1)
-    kept = F.when(F.col("lost").isNull(), lines).otherwise(
-        F.filter(lines, lambda l: ~F.coalesce(F.array_contains("lost", _line_hash(l, min_chars)), F.lit(False)))
-    )
-    rows = rows.select("_row", F.size(lines).cast("long").alias("n"), kept.alias("kept"))
+    rows = rows.select("_row", "lost", lines.alias("lines"))
     return restore(
         rows,
         **{
-            text_col: F.array_join("kept", "\n"),
-            "n_lines": F.col("n"),
-            "n_dropped": F.col("n") - F.size("kept"),
+            text_col: F.array_join(F.when(F.col("lost").isNull(), F.col("lines")).otherwise(_without("lines", "lost")), "\n"),
+            "n_lines": F.size("lines").cast("long"),
+            "n_dropped": F.when(F.col("lost").isNull(), 0).otherwise(F.size("lost")).cast("long"),
         },
     )
 
