@@ -12,6 +12,9 @@ from tallyflow.tables.layout import cut_lineage
 
 SLICES = 4096
 
+# A document twice as long is 2 ** 0.25 = 1.19 times as likely to be taken: long texts carry more connected prose.
+LENGTH_POWER = 0.25
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeats: float) -> DataFrame:
     """Words to take from each source: ``share`` of all words, split by weight.
@@ -43,6 +46,42 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     return sizes.select("source", "source_size", target.alias("target"))
 
 
+def _length_class(size: Column) -> Column:
+    """Texts of 0 and 1 words, 2 and 3, 4 to 7 and so on."""
+    return F.floor(F.log2(F.greatest(size, F.lit(1)))).cast("int")
+
+
+def copies_by_length(words: DataFrame, max_repeats: float, length_power: float) -> DataFrame:
+    """For each source, the copies that it owes a document of each length class, on average.
+
+    ``words`` has a row for each source and class (source, source_size, target, class, words). Copies grow with length
+    until they stop at ``max_repeats``, and all classes together give the source's target. The longest
+    classes stop first, so a running sum over the few classes of a source finds the level that the others share.
+    """
+    longest_first = Window.partitionBy("source").orderBy(F.col("class").desc())
+    longer = F.coalesce(F.sum("words").over(longest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    likelier = F.pow(F.lit(2.0), F.col("class") * F.lit(float(length_power)))
+    weight_left = F.sum(F.col("words") * likelier).over(longest_first.rowsBetween(0, Window.unboundedFollowing))
+    level = F.when(weight_left > 0, (F.col("target") - longer * F.lit(float(max_repeats))) / weight_left)
+    # The longest class with room below the limit sets the level; without one, all classes are at the limit.
+    has_room = F.col("level") * likelier < F.lit(float(max_repeats))
+    found = F.max(F.when(has_room, F.struct("class", "level"))).over(Window.partitionBy("source"))["level"]
+    rates = words.withColumn("level", level).withColumn("found", found)
+    rate = F.least(F.coalesce(F.col("found") * likelier, F.lit(float(max_repeats))), F.lit(float(max_repeats)))
+    return (
+        rates.withColumn("rate", rate)
+        .groupBy("source", "source_size", "target")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("class", "rate"))).alias("rates"),
+            (F.first("target") - F.sum(_whole(F.col("rate")) * F.col("words"))).alias("owed"),
+        )
+    )
+
+
+def _whole(rate: Column) -> Column:
+    return F.floor(rate + F.lit(1e-12))
+
+
 def _uniform(seed: int) -> Column:
     """A number in (0, 1) drawn from the document's id, the same in every run."""
     return (F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
@@ -56,15 +95,16 @@ def mix_sources(
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
     max_repeats: float = 2,
+    length_power: float = LENGTH_POWER,
     seed: int = 17,
 ) -> DataFrame:
     """How many copies of each document a mix takes so that every source comes near its target.
 
-    A source whose target is r times its size owes each document r copies: floor(r) whole copies are certain,
-    and the rest is its inclusion probability p. Pareto order sampling ranks the documents of a source by the
-    odds of a random number over the odds of p, and takes them in this order until the words owed are reached;
-    the last document is taken if that ends nearer to the target. Returns the input's columns plus ``size``,
-    ``source_size``, ``target`` and ``copies``.
+    A source owes each of its documents a number of copies that grows with the document's length (to the power
+    ``length_power``), up to ``max_repeats``. The whole copies are certain, and the rest is the document's inclusion
+    probability p. Pareto order sampling ranks the documents of a source by the odds of a random number over the odds
+    of p, and takes them in this order until the words owed are reached; the last document is taken if that ends
+    nearer to the target. Returns the input's columns plus ``size``, ``source_size``, ``target`` and ``copies``.
 
     No source is sorted whole: words are summed in narrow slices of the rank, and only the slice in which a
     source reaches its target is put in order. Its last taken rank is then a plain filter for all rows.
@@ -76,19 +116,20 @@ def mix_sources(
         docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
     )
     targets = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    whole = F.floor(rate + F.lit(1e-12))
-    targets = targets.withColumn("whole", whole).withColumn("p", F.greatest(rate - whole, F.lit(0.0)))
-    targets = cut_lineage(targets.withColumn("owed", F.col("target") - F.col("whole") * F.col("source_size")))
+    by_length = slim.groupBy("source", _length_class(F.col("size")).alias("class")).agg(F.sum("size").alias("words"))
+    by_length = by_length.alias("w").join(targets.alias("t"), F.expr("w.source <=> t.source")).select("t.*", "class", "words")
+    targets = cut_lineage(copies_by_length(by_length, max_repeats, length_power))
 
     def ranked(df: DataFrame) -> DataFrame:
-        """The rank is odds / (1 + odds), which orders like the odds ratio and lies in [0, 1]."""
+        """The whole copies, p and the rank: odds / (1 + odds), which orders like the odds ratio and lies in [0, 1]."""
+        rate = F.element_at("rates", _length_class(F.col("size")))
+        df = df.withColumn("whole", _whole(rate)).withColumn("p", F.greatest(rate - F.col("whole"), F.lit(0.0)))
         u, p = _uniform(seed), F.col("p")
         rank = F.when(p > 0, u * (1 - p) / (u * (1 - p) + p * (1 - u))).otherwise(F.lit(1.0))
         return df.withColumn("rank", rank)
 
     known = broadcast_if_small(targets)
-    joined = ranked(slim.alias("d").join(known.alias("t"), F.expr("d.source <=> t.source")).select("d.*", "p", "owed")).where("p > 0")
+    joined = ranked(slim.alias("d").join(known.alias("t"), F.expr("d.source <=> t.source")).select("d.*", "rates", "owed")).where("p > 0").drop("rates")
     sliced = joined.withColumn("slice", F.floor(F.col("rank") * SLICES))
     sums = sliced.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("owed").alias("owed"))
     upto = Window.partitionBy("source").orderBy("slice")
@@ -116,7 +157,7 @@ def mix_sources(
     )
     rows = carry(docs, id=F.col(id_col), source=F.col(source_col), size=word_count(F.col(text_col)))
     rows = rows.alias("d").join(broadcast_if_small(cuts).alias("c"), F.expr("d.source <=> c.source"), "left")
-    rows = ranked(rows.select("d.*", "source_size", "target", "whole", "p", "last", "first"))
+    rows = ranked(rows.select("d.*", "source_size", "target", "rates", "last", "first"))
     mine = F.struct("rank", "id", "size")
     # Without a turning slice the whole source is owed; without a last document, all before the slice's first are.
     drawn = F.when(F.col("p") <= 0, F.lit(False)).when(F.col("first").isNull(), F.lit(True)).when(

@@ -75,6 +75,19 @@ def test_shared_lines_equal_plain_loop(docs, texts):
         assert (r.n_lines, r.n_dropped, r.kept_sha256) == (len(whole), len(whole) - len(kept), digest)
 
 
+def test_long_texts_and_repeated_ids_lose_their_own_shared_lines(spark):
+    shared = [f"a line that all of these documents hold, number {i}" for i in range(20_000)]
+    whole = ["first", *[part for i, line in enumerate(shared) for part in (line, f"own {i}")]]
+    rows = [(i, "\n".join(whole)) for i in range(5)] + [(2, f"own\n{shared[7]}"), (2, f"own\n{shared[7]}"), (None, shared[7])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or -1, r.n_lines, r.n_dropped, r.text) for r in lines.drop_shared_lines(table).collect() if r.doc_id != 0)
+    own = "\n".join(["first", *[f"own {i}" for i in range(20_000)]])
+    assert got == sorted([
+        (-1, 1, 0, shared[7]), (1, 40_001, 20_000, own), (2, 40_001, 20_000, own), (3, 40_001, 20_000, own), (4, 40_001, 0, "\n".join(whole)),
+        (2, 2, 1, "own"), (2, 2, 1, "own"),
+    ])
+
+
 def test_mix_comes_near_targets(docs):
     rows = mixing.source_mix_report(docs).collect()
     assert sorted(rows) == sorted(mixing.source_mix_report(docs.repartition(5)).collect())
@@ -96,6 +109,25 @@ def test_targets_stop_at_twice_the_source(spark):
     assert got == pytest.approx({"a": 20, "b": (465 - 220) * 2 / 3, "c": (465 - 220) / 3, None: 200})
 
 
+def test_longer_documents_are_likelier_and_keep_the_target(spark):
+    """Shares taken against rates found by bisection: min(2, level * length class ** power) copies that give the target."""
+    sizes = {i: [3, 40, 700][i % 3] for i in range(6_000)}
+    table = spark.createDataFrame([(i, "w " * n, "a") for i, n in sizes.items()], "doc_id long, text string, source string")
+    rows = mixing.mix_sources(table, share=0.9).select("doc_id", "copies", "target").collect()
+    assert sum(r.copies * sizes[r.doc_id] for r in rows) == pytest.approx(rows[0].target, abs=700)
+    words = Counter()
+    for n in sizes.values():
+        words[n] += n
+    likelier = {n: 2 ** (mixing.LENGTH_POWER * int(math.log2(n))) for n in words}
+    low, high = 0.0, 10.0
+    for _ in range(60):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(w * min(2, level * likelier[n]) for n, w in words.items()) < rows[0].target else (low, level)
+    for n in words:
+        copies = [r.copies for r in rows if sizes[r.doc_id] == n]
+        assert sum(copies) / len(copies) == pytest.approx(min(2, level * likelier[n]), abs=0.04)
+
+
 def test_quality_counts_equal_plain_loop(spark, docs, texts):
     labels = spark.createDataFrame([(0, 1), (0, 0), (1, None), (None, 1)], "doc_id long, quality int")
     for r in quality.quality_report(docs, labels).collect():
