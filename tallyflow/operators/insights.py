@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Scores above this many robust standard deviations from the channel's median are flagged.
@@ -70,14 +70,15 @@ def hourly_series(events: DataFrame) -> DataFrame:
 
 
 def seasonal_forecast(series: DataFrame, horizon_hours: int = 6, history_days: int = 7) -> DataFrame:
-    """Events and GMV per channel for the next ``horizon_hours`` after each channel's last hour.
+    """Events and GMV per channel for the next ``horizon_hours`` after the newest hour of all channels.
 
     The forecast of an hour is the mean of the same hour of day over the
-    ``history_days`` days before it (hours without events count as 0). All
-    work is grouped by channel and hour of day over hourly totals, whose size
-    depends on the time span, not the event volume.
+    ``history_days`` days before it (hours without events count as 0, so a
+    channel that has fallen silent fades out). All work is grouped by channel and hour of
+    day over hourly totals, whose size depends on the time span, not the event volume.
     """
     last = series.groupBy("dimension_channel").agg(F.max("hour_window").alias("last_hour"))
+    last = last.withColumn("last_hour", F.max("last_hour").over(Window.partitionBy(F.lit(1))))  # one row for each channel
     recent = series.join(last, "dimension_channel").where(
         F.col("hour_window") > F.col("last_hour") - F.expr(f"INTERVAL {history_days} DAYS")
     )

@@ -349,13 +349,12 @@ SELECT a.dimension_channel, a.hour_window, a.step::INTEGER AS step, coalesce(p.f
     round(coalesce(p.fg, 0.0), 2) AS forecast_gmv
 FROM (
     SELECT dimension_channel, t.step, last_hour + t.step * INTERVAL 1 HOUR AS hour_window
-    FROM (SELECT dimension_channel, max(hour_window) AS last_hour FROM hourly GROUP BY ALL), range(1, 7) t(step)
+    FROM (SELECT DISTINCT dimension_channel, (SELECT max(hour_window) FROM hourly) AS last_hour FROM hourly), range(1, 7) t(step)
 ) a
 LEFT JOIN (
     SELECT s.dimension_channel, hour(s.hour_window) AS hod, sum(s.events) / 7.0 AS fe, sum(s.gmv) / 7.0 AS fg
-    FROM hourly s JOIN (SELECT dimension_channel, max(hour_window) AS last_hour FROM hourly GROUP BY ALL) l
-        USING (dimension_channel)
-    WHERE s.hour_window > l.last_hour - INTERVAL 7 DAY
+    FROM hourly s
+    WHERE s.hour_window > (SELECT max(hour_window) FROM hourly) - INTERVAL 7 DAY
     GROUP BY ALL
 ) p ON a.dimension_channel = p.dimension_channel AND hour(a.hour_window) = p.hod"""
 

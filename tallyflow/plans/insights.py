@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tallyflow.operators import insights
 from tallyflow.plans import states as state_plans
 from tallyflow.plans.logs import events, kpi_view_exact
-from tallyflow.plans.store import provisioned_store, write_store_states
+from tallyflow.plans.store import event_store, write_store_states
 from tallyflow.plans.streams import run_ingest
 from tallyflow.operators.store_events import events_from_store
 from tallyflow.session import new_run_dir
-from tallyflow.tables.layout import read_table
+from tallyflow.tables.layout import read_table, table_exists
+from tallyflow.tables.stores import provision_event_store
 
 LATENCY_TARGET_SECONDS = 5.0
 # Records per micro-batch in the latency check, the batch cap of the service being matched.
@@ -55,15 +56,18 @@ def ingest_latency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def provision_tables_and_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def provision_tables_and_views(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Create the raw event table and the metric state table (split by month, sorted by key) and the KPI view.
 
-    Returns one row per table or view: its name, kind, folder, partition
-    columns and row count.
+    Tables that ``folder`` already has are kept as they are; without a folder, a new one is made. Returns one row
+    per table or view: its name, kind, folder, partition columns and row count.
     """
-    store_path = provisioned_store(spark, tables_dir)
-    states_path = new_run_dir(spark, "provisioned-states")
-    write_store_states(events_from_store(read_table(spark, store_path)), states_path)
+    folder = folder or new_run_dir(spark, "provisioned")
+    store_path, states_path = f"{folder}/{state_plans.RAW_VIEW}", f"{folder}/{state_plans.STATES_VIEW}"
+    if not table_exists(spark, store_path):
+        provision_event_store(spark, event_store(spark, tables_dir), store_path)
+    if not table_exists(spark, states_path):
+        write_store_states(events_from_store(read_table(spark, store_path)), states_path)
     raw, states = read_table(spark, store_path), read_table(spark, states_path)
     state_plans.register_views(spark, states.drop("month"), raw)
     listing = [

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import ingest, reports, rollup
 from tallyflow.plans.logs import classified_records, events
-from tallyflow.schemas import INGESTED_EVENT_COLUMNS
+from tallyflow.schemas import INGESTED_EVENT_COLUMNS, STATE_KEY
 from tallyflow.session import new_run_dir
 from tallyflow.tables import stores
-from tallyflow.tables.layout import months_between_bounds, read_table
+from tallyflow.tables.layout import month_of, months_between_bounds, read_table, write_partitions
 
 KPI_VIEW = "metrics_aggregated_minutely"
 STATES_VIEW = "metric_states"
@@ -98,8 +98,11 @@ def kpis_for_range(states: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def sketched_states(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sketched states per publish-day batch."""
-    return rollup.build_sketches(events(spark, tables_dir), batch=stores.backlog_batch())
+    """Store the sketched states of both logs, one batch per publish day, and read them back."""
+    folder = new_run_dir(spark, "sketched-states")
+    states = rollup.build_sketches(events(spark, tables_dir), batch=stores.backlog_batch())
+    write_partitions(states.withColumn("month", month_of("time_window")), folder, ("month", "batch_id"), STATE_KEY)
+    return read_table(spark, folder)
 
 
 def channel_minute_kpis_sketched(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,9 +62,8 @@ def test_forecast_is_the_same_hour_mean_of_the_last_week(spark, sf_dir):
         h = e.event_time.replace(minute=0, second=0, microsecond=0)
         series[(e.dimension_channel, h)][0] += 1
         series[(e.dimension_channel, h)][1] += e.gmv
-    last = {}
-    for (c, h) in series:
-        last[c] = max(last.get(c, h), h)
+    newest = max(h for _, h in series)
+    last = {c: newest for c, _ in series}
     got = {(r.dimension_channel, r.hour_window): r for r in insight_plans.event_volume_forecast(spark, sf_dir).collect()}
     assert len(got) == 6 * len(last)
     for c, lh in last.items():
@@ -86,6 +85,19 @@ def test_latency_check_covers_every_record(spark, sf_dir):
     assert all(r.seconds_to_queryable > 0 and not math.isnan(r.seconds_to_queryable) for r in rows)
 
 
+def test_silent_channels_are_forecast_from_the_newest_hour(spark):
+    rows = [("live", dt.datetime(2025, 10, d, 5), 7, 70.0) for d in range(1, 15)] + [("dead", dt.datetime(2025, 10, 1, 6), 9, 9.0)]
+    series = spark.createDataFrame(rows, "dimension_channel string, hour_window timestamp, events long, gmv double")
+    got = {(r.dimension_channel, r.hour_window): r.forecast_events for r in insights.seasonal_forecast(series, horizon_hours=24).collect()}
+    assert min(h for _, h in got) == dt.datetime(2025, 10, 14, 6)
+    assert got["live", dt.datetime(2025, 10, 15, 5)] == 7 and {n for (c, _), n in got.items() if c == "dead"} == {0}
+
+
+def test_tables_that_exist_are_kept(spark, odd_dir, sf_dir, scratch):
+    first = sorted(insight_plans.provision_tables_and_views(spark, odd_dir, scratch).collect())
+    assert sorted(insight_plans.provision_tables_and_views(spark, sf_dir, scratch).collect()) == first
+
+
 def test_provisioned_tables_and_ad_hoc_sql(spark, sf_dir):
     listing = {r.name: r for r in insight_plans.provision_tables_and_views(spark, sf_dir).collect()}
     assert listing["raw_events"].rows == store.raw_event_count(spark, sf_dir).first().total_count
