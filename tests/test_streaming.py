@@ -176,3 +176,9 @@ def test_waiting_orders_survive_a_restart(spark, sf_dir, scratch):
         writer = alerts.writeStream.format("parquet").option("path", f"{scratch}/alerts").option("checkpointLocation", f"{scratch}/checkpoint")
         streams.with_rocksdb_state(spark, writer.trigger(availableNow=True).start).awaitTermination()
     assert sorted(map(tuple, spark.read.schema(ALERT).parquet(f"{scratch}/alerts").collect()), key=str) == whole
+
+
+def test_alerts_need_no_python_call_for_each_order(spark, sf_dir, scratch):
+    land_in_publish_order(logs.topic_records(spark, sf_dir).limit(10), f"{scratch}/landing", 1)
+    plan = unpaid_orders([read_topic_stream(spark, f"{scratch}/landing", "*.parquet")])._jdf.queryExecution().analyzed().toString()
+    assert "Join LeftOuter" in plan and "Python" not in plan and "Pandas" not in plan
