@@ -152,7 +152,7 @@ def _aligned(a: np.ndarray, b: np.ndarray, at: int) -> list[int]:
     return found
 
 
-def shared_lines(lines: list[str], other: list[str]) -> set[int]:
+def shared_lines(lines: list, other: list) -> set[int]:
     """Positions in ``lines`` on a longest common subsequence with ``other``."""
     head = 0
     while head < min(len(lines), len(other)) and lines[head] == other[head]:
@@ -165,22 +165,14 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
 
 
 def _read(pages: pd.Series) -> pd.DataFrame:
-    """The text in a page's article and main elements, or all its lines if none of them holds text."""
-    rows = []
-    for page in pages:
-        found = list(blocks(page or ""))
-        marked = [text for text, is_main in found if is_main]
-        rows.append((" ".join(marked), None) if marked else (None, [text for text, _ in found]))
-    return pd.DataFrame(rows, columns=["text", "open"], dtype=object)
+    """The lines of each page outside its frame, and which of them lie in an article or main element."""
+    rows = [list(zip(*blocks(page or ""))) or [(), ()] for page in pages]
+    return pd.DataFrame([(list(lines), list(marked)) for lines, marked in rows], columns=["lines", "marked"], dtype=object)
 
 
 def _difference(lines: pd.Series, other: pd.Series) -> pd.Series:
-    out = []
-    for mine, theirs in zip(lines, other):
-        mine = list(mine) if mine is not None else []
-        shared = shared_lines(mine, list(theirs)) if theirs is not None and len(theirs) else set()
-        out.append(" ".join(line for i, line in enumerate(mine) if i not in shared))
-    return pd.Series(out, dtype=object)
+    """Positions of the lines that a page shares with another, both given as the lines' hashes."""
+    return pd.Series([sorted(shared_lines(list(a), list(b))) if b is not None else [] for a, b in zip(lines, other)], dtype=object)
 
 
 def _host_and_folder(url: Column) -> tuple[Column, Column]:
@@ -191,39 +183,48 @@ def _host_and_folder(url: Column) -> tuple[Column, Column]:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of each page: its article without menus, notices, adverts, forms and comments.
 
-    Elements that by name, role or class belong to a page's frame are left out first. If any text is left in
-    article or main elements, it is the result. Otherwise its lines are compared with those of the
-    page at the nearest URL, aligned by longest common subsequence, and the lines that both share are deleted.
+    Elements that by name, role or class belong to a page's frame are left out first. The lines of every page are then compared
+    with those of the page at the nearest URL, aligned by longest common subsequence, and the lines that both share
+    are deleted. Last, markup checks the result: if a page has text in article or main elements, exactly
+    their lines are its text, also those that another page repeats.
 
     Pages of a host are neighbours in the order of their URLs. Pages with equal lines are copies and no use for this,
     so they count as one there. The order is that of a sort over all hosts, cut into slices of bounded size, so a
     host with a third of all pages is never sorted in one task. Of the pages before and after, one in the same folder
-    is preferred. A page alone in its slice is compared with its host's first or last.
+    is preferred. A page alone in its slice is compared with its host's first or last. Only hashes of lines are sorted and
+    compared; the texts are read from the pages again.
 
-    Returns the input's columns plus ``text`` and ``n_chars``. A null or empty page has an empty text.
+    Returns the input's columns plus ``text``, ``n_chars`` and ``n_shared``, the number of lines that the page shares with the
+    one it was compared with. A null or empty page has an empty text.
     """
     host, folder = _host_and_folder(F.col(url_col))
     rows = carry(pages, id=F.col(id_col), url=F.col(url_col), host=host, folder=folder, page=F.col(html_col))
     rows = rows.withColumn("_row", F.col("_row").dropFields(html_col))
-    read = F.pandas_udf(_read, "text string, open array<string>")
-    rows = cut_lineage(rows.select("_row", "id", "url", "host", "folder", read("page").alias("read")).select("*", "read.*").drop("read"))
-    marked = rows.where("text IS NOT NULL").select("_row", "text")
-    unmarked = rows.where("text IS NULL").withColumn("same", F.xxhash64("open"))
+    read = F.pandas_udf(_read, "lines array<string>, marked array<boolean>")
+    rows = rows.select("_row", "id", "url", "host", "folder", read("page").alias("read")).select("*", "read.*").drop("read")
+    rows = rows.withColumn("same", F.xxhash64("lines"))
 
-    different = unmarked.groupBy("host", "same").agg(F.min(F.struct("url", "id", "folder", "open")).alias("p")).select("host", "same", "p.*")
+    hashes = F.transform("lines", lambda line: F.xxhash64(line)).alias("open")
+    places = cut_lineage(rows.select("id", "url", "host", "folder", "same", hashes))
+    different = places.groupBy("host", "same").agg(F.min(F.struct("url", "id", "folder", "open")).alias("p")).select("host", "same", "p.*")
     place = ["host", "url", "id"]
     ordered = different.repartitionByRange(*place).sortWithinPartitions(*place).withColumn("at", F.monotonically_increasing_id())
     near = Window.partitionBy("host", F.shiftright("at", SLICE_BITS)).orderBy("at")
     page = F.struct("folder", "same", "open")
-    sides = ordered.select("host", "same", "folder", F.lag(page).over(near).alias("before"), F.lead(page).over(near).alias("after"))
+    sides = ordered.select("host", "same", "folder", "open", F.lag(page).over(near).alias("before"), F.lead(page).over(near).alias("after"))
     ends = different.groupBy("host").agg(F.min(F.struct("url", "same", "open")).alias("first"), F.max(F.struct("url", "same", "open")).alias("last"))
     beside = [F.when(F.col(f"{side}.folder") == F.col("folder"), F.col(f"{side}.open")) for side in ("before", "after")]
     end = [F.when(F.col(f"{side}.same") != F.col("same"), F.col(f"{side}.open")) for side in ("first", "last")]
-    other = sides.join(ends, "host").select("host", "same", F.coalesce(*beside, "before.open", "after.open", *end).alias("other"))
-    judged = unmarked.join(other, ["host", "same"]).select("_row", F.pandas_udf(_difference, "string")("open", "other").alias("text"))
-    return restore(marked.unionByName(judged), text=F.col("text"), n_chars=F.char_length("text").cast("long"))
+    other = sides.join(ends, "host").select("host", "same", "open", F.coalesce(*beside, "before.open", "after.open", *end).alias("other"))
+    compared = other.select("host", "same", F.pandas_udf(_difference, "array<int>")("open", "other").alias("shared"))
+
+    own = F.filter("lines", lambda line, i: ~F.array_contains("shared", i))
+    article = F.filter("lines", lambda line, i: F.get("marked", i))
+    text = F.array_join(F.when(F.array_contains("marked", True), article).otherwise(own), " ")
+    judged = rows.join(compared, ["host", "same"]).select("_row", text.alias("text"), F.size("shared").cast("long").alias("n_shared"))
+    return restore(judged, text=F.col("text"), n_chars=F.char_length("text").cast("long"), n_shared=F.col("n_shared"))
 
 
 def main_text_report(pages: DataFrame) -> DataFrame:
-    """Per page: its URL, main text and the text's length in code points."""
-    return extract_main_text(pages.select("page_id", "url", "html")).select("page_id", "url", "text", "n_chars")
+    """Per page: its URL, main text, the text's length in code points, and how many lines the page at the nearest URL shares."""
+    return extract_main_text(pages.select("page_id", "url", "html")).select("page_id", "url", "text", "n_chars", "n_shared")

@@ -78,3 +78,10 @@ def test_pipeline_keeps_columns_of_the_user(spark, scratch):
     assert mix.columns == ["doc_id", "text", "source", "n_lines", "score", "size", "copy", "odd.name"]
     got = mix.collect()
     assert {tuple(r) for r in got} <= set(rows) and {r.doc_id for r in got} == set(range(40)) - {5}
+
+
+def test_pages_that_mark_an_article_are_compared_too(spark):
+    page = "<p>All offers</p><article><p>Text {0}.</p><p>Said by both.</p></article><p>Only here {0}</p>"
+    rows = [(n, f"http://a.example/news/{n}", page.format(n)) for n in range(3)]
+    got = html_text.main_text_report(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text, r.n_shared) for r in got} == {(n, f"Text {n}. Said by both.", 2) for n in range(3)}
