@@ -182,3 +182,12 @@ def test_alerts_need_no_python_call_for_each_order(spark, sf_dir, scratch):
     land_in_publish_order(logs.topic_records(spark, sf_dir).limit(10), f"{scratch}/landing", 1)
     plan = unpaid_orders([read_topic_stream(spark, f"{scratch}/landing", "*.parquet")])._jdf.queryExecution().analyzed().toString()
     assert "Join LeftOuter" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_a_larger_log_is_landed_in_more_files_not_larger_ones(spark, sf_dir, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "RECORDS_PER_FILE", 300)
+    tables = streams.run_ingest(spark, sf_dir, scratch)
+    rows = spark.read.parquet(f"{scratch}/landing").groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
+    assert rows[0] <= 600 and rows[1] == logs.topic_records(spark, sf_dir).count()
+    batches = read_table(spark, tables.progress).collect()
+    assert len(batches) == streams.REPLAY_FILES // streams.FILES_PER_BATCH and all(len(b.input_files) > 2 for b in batches)
