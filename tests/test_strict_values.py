@@ -7,7 +7,10 @@ from tallyflow.functions.json_body import body_fields
 from tallyflow.functions.money import amount_from
 from tallyflow.operators.ingest import accepted, classify, decoded_fields
 from tallyflow.operators.reports import custom_dimension_rollup
+from tallyflow.plans import logs
 from tallyflow.schemas import TOPIC_RECORD
+from tallyflow.streaming import live
+from tests.plans import plan_text
 
 
 def test_only_decimal_numbers_are_amounts(spark):
@@ -42,3 +45,8 @@ def test_a_fee_that_is_no_number_counts_as_zero(spark):
     rows = [("order_topic", 0, i, None, bytearray(f'{{"event_time":"2025-11-01","shipping_fee":{fee}}}', "utf-8")) for i, fee in enumerate(['"NaN"', '"Infinity"', '"12d"', '"2.50"', "1"])]
     got = custom_dimension_rollup(accepted(classify(spark.createDataFrame(rows, TOPIC_RECORD)))).collect()
     assert [r.total_shipping_fee for r in got] == [3.5]
+
+
+def test_event_times_are_parsed_once_for_all_uses(spark, sf_dir):
+    late = live.late_revisions(logs.events(spark, sf_dir))
+    assert plan_text(late, "simple").count("make_timestamp(") == 1
