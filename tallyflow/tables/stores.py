@@ -26,7 +26,7 @@ from tallyflow.operators import rollup
 from tallyflow.operators.ingest import classify
 from tallyflow.operators.store_events import EVENT_KEY, newest_copies
 from tallyflow.schemas import RAW_EVENT_COLUMNS, STATE_KEY
-from tallyflow.tables.layout import cut_lineage, month_of, months_between_bounds, read_table, table_exists, write_partitions
+from tallyflow.tables.layout import add_rows, cut_lineage, month_of, months_between_bounds, read_table, table_exists, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -294,6 +294,20 @@ def upsert_event_store(spark: SparkSession, path: str, new_rows: DataFrame, comp
     return read_table(spark, path)
 
 
+def add_event_versions(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
+    """Add new raw rows to the store next to the versions that it has.
+
+    Only the new rows are written, whatever the table's size. :func:`read_event_store` picks the newest version of
+    each event, and :func:`compact_event_store` removes the others when it is due.
+    """
+    add_rows(new_rows.select(*RAW_EVENT_COLUMNS, month_of("event_time").alias("month")), path)
+
+
+def read_event_store(spark: SparkSession, path: str) -> DataFrame:
+    """The store with the newest version of every event; rows without an event id are all kept."""
+    return dedupe_latest(read_table(spark, path))
+
+
 def backlog_batch(publish_time: str = "publish_time") -> Column:
     """Batch id of a record in a backlog run: its publish date as ``yyyyMMdd``.
 

@@ -128,3 +128,17 @@ def test_two_jobs_that_change_one_month_do_not_lose_rows(spark, scratch):
     version = next(iter(before["months"].values()))
     with pytest.raises(RuntimeError, match="another job"):
         layout._switch_months(spark, path, version, RAW_EVENT, before)
+
+
+def test_added_rows_leave_the_stored_ones_where_they_are(spark, scratch):
+    path = f"{scratch}/store"
+    stores.provision_event_store(spark, spark.createDataFrame([store_row("a", 5, 1), store_row("b", 5, 2, 11)], RAW_EVENT), path)
+    before, (_, old) = set(layout.read_table(spark, path).inputFiles()), layout._current_months(spark, path)
+    newer = spark.createDataFrame([store_row("a", 5, 7), store_row(None, 6, 3)], RAW_EVENT).withColumn("ingest_time", F.col("ingest_time") + F.expr("INTERVAL 1 DAY"))
+    stores.add_event_versions(spark, path, newer)
+    amounts = lambda df: sorted(r.payload_json for r in df.collect())
+    assert before < set(layout.read_table(spark, path).inputFiles())
+    assert amounts(stores.read_event_store(spark, path)) == ['{"amount": 2}', '{"amount": 3}', '{"amount": 7}']
+    with pytest.raises(RuntimeError, match="another job"):
+        layout._switch_months(spark, path, old["months"]["202510"], RAW_EVENT, old)
+    assert amounts(stores.compact_event_store(spark, path)) == ['{"amount": 2}', '{"amount": 3}', '{"amount": 7}']
