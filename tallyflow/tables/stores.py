@@ -37,6 +37,10 @@ BATCH_COLUMNS = [
 ]
 
 
+# Runs of batch ids, from first to last, that a folded month holds.
+FOLDED = "array<struct<first:bigint,last:bigint>>"
+
+
 @dataclass(frozen=True)
 class IngestTables:
     """Folders of one ingest destination."""
@@ -368,7 +372,7 @@ def _finished_batches(spark: SparkSession, tables: IngestTables) -> list[tuple[i
 
 def _fold(rows: DataFrame, months: Sequence[int], batches: list[tuple[int, int]], path: str, sort_by: list[str]) -> None:
     """Replace whole months by ``rows`` and note in each that it holds ``batches``, in one switch."""
-    marks = rows.sparkSession.createDataFrame([(m, batches) for m in months], "month int, folded array<struct<first:bigint,last:bigint>>")
+    marks = rows.sparkSession.createDataFrame([(m, batches) for m in months], f"month int, folded {FOLDED}")
     write_partitions(rows.unionByName(marks, allowMissingColumns=True), path, ("month",), sort_by)
 
 
@@ -437,7 +441,8 @@ def rebuild_states(
 def restore_events(spark: SparkSession, tables: IngestTables, records: DataFrame) -> None:
     """Add what the live tables have lost of ``records``, topic records that were read before.
 
-    Events that the stored table lacks by topic, partition and offset are added to their month. Then the
+    Events that the stored table lacks by topic, partition and offset are added to their month, whose other rows stay
+    where they are. Then the
     minutes of the lost and of all other events read get new states from the stored events, as states can't tell which events
     they hold. Where nothing is missing, this gives the states they had. Late events go to their own minute, however
     old. Running it again changes nothing.
@@ -451,9 +456,7 @@ def restore_events(spark: SparkSession, tables: IngestTables, records: DataFrame
     known = read_raw_events(spark, tables).where(F.col("month").isin(months)).select(*place)
     lost = cut_lineage(read.join(known, place, "left_anti"))
     if not lost.isEmpty():
-        short = months_in(lost)
-        stored = _finished_rows(spark, tables.raw_events, tables.compacted_events, short, finished)
-        _fold(stored.unionByName(lost, allowMissingColumns=True), short, finished, tables.compacted_events, place)
+        add_rows(lost.withColumn("folded", F.lit(None).cast(FOLDED)), tables.compacted_events)
     minutes = cut_lineage(read.select(rollup.minute().alias("_minute")).distinct())
     at = lambda column: F.date_trunc("minute", F.col(column)) == F.col("_minute")
     rebuild_states(spark, tables, months, finished, lambda rows, column, inside: rows.join(minutes, at(column), "left_semi" if inside else "left_anti"))

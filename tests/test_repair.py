@@ -142,3 +142,12 @@ def test_added_rows_leave_the_stored_ones_where_they_are(spark, scratch):
     with pytest.raises(RuntimeError, match="another job"):
         layout._switch_months(spark, path, old["months"]["202510"], RAW_EVENT, old)
     assert amounts(stores.compact_event_store(spark, path)) == ['{"amount": 2}', '{"amount": 3}', '{"amount": 7}']
+
+
+def test_restored_events_are_added_without_rewriting_months(spark, sf_dir, scratch):
+    tables = stores.IngestTables(f"{scratch}/live")
+    records = logs.topic_records(spark, sf_dir)
+    add_batch(tables, records.where("offset % 50 > 0"), 0)
+    stores.restore_events(spark, tables, records)
+    assert stores.read_raw_events(spark, tables).count() == logs.events(spark, sf_dir).count()
+    assert 0 < layout.read_table(spark, tables.compacted_events).count() == logs.events(spark, sf_dir).where("offset % 50 = 0").count()
