@@ -21,6 +21,8 @@ STRIDE = 16
 #: Groups searched in one scan of the documents.
 SCAN = 25
 MIN_WORDS = 8
+#: Entries up to which a lookup keeps the other words it meets, so that frequent ones are looked at once.
+KNOWN_WORDS = 400_000
 EDGE = " \t\n.,;:!?\"'()[]{}«»„“”"
 
 
@@ -67,7 +69,10 @@ class _Lookup(dict):
         super().__init__({w + mark: n for w, n in vocabulary.items() for mark in ("", ".", ",", ";", ":", "!", "?")})
 
     def __missing__(self, word: str) -> int:
-        return self.get(word.strip(EDGE), -1) if word[0] in EDGE or word[-1] in EDGE else -1
+        number = self.get(word.strip(EDGE), -1) if word[0] in EDGE or word[-1] in EDGE else -1
+        if len(self) < KNOWN_WORDS:
+            self[word] = number
+        return number
 
     def numbers(self, text: str) -> np.ndarray:
         words = text.lower().split()

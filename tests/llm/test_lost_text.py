@@ -85,3 +85,11 @@ def test_pages_that_mark_an_article_are_compared_too(spark):
     rows = [(n, f"http://a.example/news/{n}", page.format(n)) for n in range(3)]
     got = html_text.main_text_report(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {(r.page_id, r.text, r.n_shared) for r in got} == {(n, f"Text {n}. Said by both.", 2) for n in range(3)}
+
+
+def test_words_outside_the_benchmark_are_looked_at_once(monkeypatch):
+    lookup = contamination._Lookup({"quark": 0})
+    size = len(lookup)
+    assert lookup.numbers("(Quark) other other").tolist() == [0, -1, -1] and lookup.get("(quark)") == 0 and lookup.get("other") == -1
+    monkeypatch.setattr(contamination, "KNOWN_WORDS", size)
+    assert lookup.numbers("more [quark]").tolist() == [-1, 0] and len(lookup) == size + 2
