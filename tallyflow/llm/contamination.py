@@ -18,6 +18,8 @@ GROUP = 200
 SPARE = 16
 PASSAGE = 32
 STRIDE = 16
+#: More than the rounding errors in a passage's share.
+ROUNDING = 1e-3
 #: Groups searched in one scan of the documents.
 SCAN = 25
 MIN_WORDS = 8
@@ -152,11 +154,15 @@ def common_length(words: np.ndarray, text: np.ndarray) -> int:
 
 @dataclass
 class LeakIndex:
-    """Everything needed to search a text for one group of items."""
+    """Everything needed to search a text for one group of items.
+
+    ``shares`` has what each word adds to a passage's share of each item (words x items): the product of the word's
+    and the item's places in the latent space. ``most`` is the largest of these for each word.
+    """
 
     items: Items
-    latent: np.ndarray
-    vectors: np.ndarray
+    shares: np.ndarray
+    most: np.ndarray
 
     def search(self, numbers: np.ndarray, least_share: float, least_overlap: float) -> list[tuple[int, float, float]]:
         """(item's id, share of its words in order, share of its answer's) for every item found in a text's words."""
@@ -174,20 +180,18 @@ class LeakIndex:
         return sorted(found)
 
     def _retrieved(self, numbers: np.ndarray, least_share: float, least_overlap: float) -> list[tuple[int, float, float]]:
-        # Sums over each stride of words, two of which make a passage. Words that no item has add nothing.
+        # Two strides of words make a passage. Words that no item has add nothing.
         at = np.flatnonzero(numbers >= 0)
-        if not len(at):
+        if not len(at) or not self.items.ids:
             return []
-        strides, first = np.unique(at // STRIDE, return_index=True)
-        sums = np.zeros((strides[-1] + 2, self.latent.shape[1]), np.float32)
-        sums[strides] = np.add.reduceat(self.latent[numbers[at]], first)
+        # No item's share is above the sum of what each word adds at most, so most passages need no closer look.
+        most = np.bincount(at // STRIDE, self.most[numbers[at]], minlength=at[-1] // STRIDE + 2)
         found: dict[int, tuple[float, float]] = {}
-        for part in range(0, len(sums) - 1, 512):
-            passages = sums[part : part + 513]
-            shares = (passages[:-1] + passages[1:]) @ self.vectors.T
-            for passage, item in np.argwhere(shares >= least_share).tolist():
+        for passage in np.flatnonzero(most[:-1] + most[1:] >= least_share - ROUNDING).tolist():
+            begin = passage * STRIDE
+            inside = numbers[begin : begin + PASSAGE]
+            for item in np.flatnonzero(self.shares[inside[inside >= 0]].sum(0) >= least_share).tolist():
                 words, answer = self.items.words[item], self.items.answers[item]
-                begin = (part + passage) * STRIDE
                 near = numbers[max(begin - len(words), 0) : begin + PASSAGE + len(words)]
                 near = near[near >= 0]
                 if np.isin(words, near).mean() < least_overlap:
@@ -202,14 +206,15 @@ def build_index(benchmark: DataFrame, items: Items, frequency: np.ndarray, total
     """The index of one group. ``benchmark`` has its items, ``frequency`` the number of documents with each of its words."""
     weights = np.log((total + 1) / (frequency + 1)) + 0.1
     if not items.ids:
-        return LeakIndex(items, np.zeros((len(weights), 0), np.float32), np.zeros((0, 0), np.float32))
+        return LeakIndex(items, np.zeros((len(weights), 0), np.float32), np.zeros(len(weights), np.float32))
     space = latent_space(benchmark, items, weights)
     latent = (weights[:, None] * space).astype(np.float32)
     vectors = np.array([latent[w].sum(0) for w in items.words])
     # Scaled so that the product with a passage is the share of the item that it holds, or of as much as fits in it.
     fits = np.array([min(1, PASSAGE / len(w)) for w in items.words])
     vectors /= np.maximum((vectors**2).sum(1) * fits, 1e-9)[:, None]
-    return LeakIndex(items, latent, vectors.astype(np.float32))
+    shares = latent @ vectors.astype(np.float32).T
+    return LeakIndex(items, shares, np.maximum(shares.max(1), 0))
 
 
 def leaks_in(

@@ -93,3 +93,14 @@ def test_words_outside_the_benchmark_are_looked_at_once(monkeypatch):
     assert lookup.numbers("(Quark) other other").tolist() == [0, -1, -1] and lookup.get("(quark)") == 0 and lookup.get("other") == -1
     monkeypatch.setattr(contamination, "KNOWN_WORDS", size)
     assert lookup.numbers("more [quark]").tolist() == [-1, 0] and len(lookup) == size + 2
+
+
+def test_only_passages_with_enough_of_an_items_words_are_compared_with_items():
+    items = contamination._items([(1, "one two three four five six seven eight")])
+    shares = np.full((8, 1), 0.125, np.float32)
+    index = contamination.LeakIndex(items, shares, shares[:, 0])
+    text = np.full(2000, -1)
+    text[1000:1008] = range(8)
+    assert index.search(text, 0.35, 0.7) == [(1, 1.0, 1.0)]
+    text[1000:1008], text[::16], index.shares = -1, 3, None
+    assert index.search(text, 0.35, 0.7) == []
