@@ -69,7 +69,7 @@ def copies_by_length(words: DataFrame, max_repeats: float, length_power: float)
     rates = words.withColumn("level", level).withColumn("found", found)
     rate = F.least(F.coalesce(F.col("found") * likelier, F.lit(float(max_repeats))), F.lit(float(max_repeats)))
     return (
-        rates.withColumn("rate", rate)
+        rates.withColumn("rate", F.when(F.col("source_size") > 0, rate).otherwise(F.lit(0.0)))
         .groupBy("source", "source_size", "target")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("class", "rate"))).alias("rates"),
@@ -108,8 +108,8 @@ def mix_sources(
 
     No source is sorted whole: words are summed in narrow slices of the rank, and only the slice in which a
     source reaches its target is put in order. Its last taken rank is then a plain filter for all rows.
-    Null texts and texts without words have size 0 and fall wherever their rank does. A null source is a
-    source of its own. Equal rows share a rank and are taken or left together. An empty table gives an empty
+    Null texts and texts without words have size 0 and fall wherever their rank does. Of a source without any words,
+    nothing is taken. A null source is a source of its own. Equal rows share a rank and are taken or left together. An empty table gives an empty
     result.
     """
     slim = cut_lineage(
