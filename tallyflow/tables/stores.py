@@ -4,8 +4,9 @@
   by ``month`` of event time and ``batch_id``;
 * metric states (``metric_states``): partial per-minute states per batch,
   partitioned the same way;
-* both tables' folded months (``raw_events_compacted``, ``metric_states_compacted``): months that compaction or a
-  repair has rewritten, each with the batches that it holds. Readers take them and all other batches;
+* both tables' folded months (``raw_events_compacted``, ``metric_states_compacted``): months that compaction has
+  rewritten and time ranges that a repair has, each with the batches that it holds. Readers take them and the rest of
+  all batches;
 * rejects (``rejects``): quarantined records with their reason, partitioned by
   ``batch_id``;
 * the event store: raw event rows partitioned by ``month`` only, rewritten
@@ -37,8 +38,10 @@ BATCH_COLUMNS = [
 ]
 
 
-# Runs of batch ids, from first to last, that a folded month holds.
-FOLDED = "array<struct<first:bigint,last:bigint>>"
+# Runs of batch ids, from first to last, that a folded month holds: of all its rows, or of those from start to before
+# end, in microseconds.
+FOLDED = "array<struct<first:bigint,last:bigint,start:bigint,end:bigint>>"
+Run = tuple[int, int, int | None, int | None]
 
 
 @dataclass(frozen=True)
@@ -331,34 +334,41 @@ def write_states(tables: IngestTables, events: DataFrame, batch_id: Column) -> i
     return int(observed_row(observed, states.agg(keys))["rows"])
 
 
-def _without_marks(spark: SparkSession, path: str) -> tuple[DataFrame | None, dict[int, list[tuple[int, int]]]]:
-    """A table's folded months, and for each the batches that it holds, as runs of ids from first to last."""
+def _without_marks(spark: SparkSession, path: str) -> tuple[DataFrame | None, dict[int, list[Run]]]:
+    """A table's folded months, and for each the runs of batches that it holds."""
     if not table_exists(spark, path):
         return None, {}
     table = read_table(spark, path)
     marks = table.where(F.col("folded").isNotNull()).select("month", "folded").collect()
-    return table.where(F.col("folded").isNull()).drop("folded"), {r["month"]: [tuple(run) for run in r["folded"]] for r in marks}
+    return table.where(F.col("folded").isNull()).drop("folded"), {r["month"]: [(*run, None, None)[:4] for run in r["folded"]] for r in marks}
 
 
-def _in_runs(folded: dict[int, list[tuple[int, int]]]) -> Column:
-    """Partition filter for the batches that each month holds."""
+def _between(rows: DataFrame, start: int, end: int) -> Column:
+    """Filter for events, or states of minutes, from ``start`` to before ``end``, in microseconds."""
+    at = F.col("event_time" if "event_time" in rows.columns else "time_window")
+    return (at >= F.timestamp_micros(F.lit(start))) & (at < F.timestamp_micros(F.lit(end)))
+
+
+def _in_runs(batches: DataFrame, folded: dict[int, list[Run]]) -> Column:
+    """Filter for the rows of batches that the folded months hold."""
     held = F.lit(False)
     for month, runs in folded.items():
-        for first, last in runs:
-            held = held | ((F.col("month") == month) & F.col("batch_id").between(first, last))
+        for first, last, start, end in runs:
+            run = (F.col("month") == month) & F.col("batch_id").between(first, last)
+            held = held | (run if start is None else run & _between(batches, start, end))
     return held
 
 
 def _current(spark: SparkSession, batches_path: str, folded_path: str) -> DataFrame:
-    """The folded months plus the batches they don't hold, whatever their ids, such as an older day of a backlog."""
+    """The folded months plus what they don't hold of the batches, whatever their ids, such as an older day of a backlog."""
     table, folded = _without_marks(spark, folded_path)
     batches = read_table(spark, batches_path)
     if table is None:
         return batches
-    return table.unionByName(batches.where(~_in_runs(folded)).drop("batch_id"), allowMissingColumns=True)
+    return table.unionByName(batches.where(~_in_runs(batches, folded)).drop("batch_id"), allowMissingColumns=True)
 
 
-def _finished_batches(spark: SparkSession, tables: IngestTables) -> list[tuple[int, int]]:
+def _finished_batches(spark: SparkSession, tables: IngestTables) -> list[Run]:
     """Ids of the batches that are stored in all tables, as runs of consecutive ids.
 
     A batch that is still being written is not among them, so folding never takes its events without its states.
@@ -367,15 +377,28 @@ def _finished_batches(spark: SparkSession, tables: IngestTables) -> list[tuple[i
     ids = read_table(spark, tables.progress if recorded else tables.metric_states).select("batch_id").distinct()
     run = F.col("batch_id") - F.row_number().over(Window.orderBy("batch_id"))  # the same within a run; one row a batch
     runs = ids.withColumn("run", run).groupBy("run").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
-    return [(r["first"], r["last"]) for r in runs.orderBy("first").collect()]
+    return [(r["first"], r["last"], None, None) for r in runs.orderBy("first").collect()]
 
 
-def _fold(rows: DataFrame, months: Sequence[int], batches: list[tuple[int, int]], path: str, sort_by: list[str]) -> None:
-    """Replace whole months by ``rows`` and note in each that it holds ``batches``, in one switch."""
-    marks = rows.sparkSession.createDataFrame([(m, batches) for m in months], f"month int, folded {FOLDED}")
+def _fold(rows: DataFrame, folded: dict[int, list[Run]], path: str, sort_by: list[str]) -> None:
+    """Replace the folded months by ``rows`` and note in each which batches it holds, in one switch."""
+    marks = rows.sparkSession.createDataFrame([*folded.items()], f"month int, folded {FOLDED}")
     write_partitions(rows.unionByName(marks, allowMissingColumns=True), path, ("month",), sort_by)
 
 
+def _fold_range(rows: DataFrame, months: Sequence[int], finished: list[Run], start: int, end: int, path: str, sort_by: list[str]) -> None:
+    """Replace what these months have from ``start`` to before ``end`` by ``rows``, in one switch.
+
+    Only rows that were folded before are written again with them. All others stay in their batches.
+    """
+    table, folded = _without_marks(rows.sparkSession, path)
+    if table is not None:
+        rows = table.where(F.col("month").isin(list(months)) & ~_between(table, start, end)).unionByName(rows, allowMissingColumns=True)
+    held = [(first, last, start, end) for first, last, *_ in finished]
+    others = {m: [run for run in folded.get(m, []) if run[2] is None or run[2] < start or run[3] > end] for m in months}
+    _fold(rows, {m: runs + held for m, runs in others.items()}, path, sort_by)
+
+
 def current_states(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """The metric states readers should use: folded months plus the batches that they don't hold."""
     return _current(spark, tables.metric_states, tables.compacted_states)
@@ -390,18 +413,19 @@ def compact_states(spark: SparkSession, tables: IngestTables) -> DataFrame:
     finished = _finished_batches(spark, tables)
     _, folded = _without_marks(spark, tables.compacted_states)
     batches = read_table(spark, tables.metric_states)
-    done = _in_runs(dict.fromkeys(months_in(batches), finished))
-    months = months_in(batches.where(done & ~_in_runs(folded)))
+    done = _in_runs(batches, dict.fromkeys(months_in(batches), finished))
+    months = months_in(batches.where(done & ~_in_runs(batches, folded)))
     if months:
         states = _finished_rows(spark, tables.metric_states, tables.compacted_states, months, finished)
-        _fold(rollup.merge_states(states, ["month", *STATE_KEY]), months, finished, tables.compacted_states, STATE_KEY)
+        _fold(rollup.merge_states(states, ["month", *STATE_KEY]), dict.fromkeys(months, finished), tables.compacted_states, STATE_KEY)
     return current_states(spark, tables)
 
 
-def _finished_rows(spark: SparkSession, batches_path: str, folded_path: str, months: Sequence[int], finished: list[tuple[int, int]]) -> DataFrame:
+def _finished_rows(spark: SparkSession, batches_path: str, folded_path: str, months: Sequence[int], finished: list[Run]) -> DataFrame:
     """The current rows of some months without those of unfinished batches."""
     table, folded = _without_marks(spark, folded_path)
-    batches = read_table(spark, batches_path).where(_in_runs(dict.fromkeys(months, finished)) & ~_in_runs(folded)).drop("batch_id")
+    batches = read_table(spark, batches_path)
+    batches = batches.where(_in_runs(batches, dict.fromkeys(months, finished)) & ~_in_runs(batches, folded)).drop("batch_id")
     return batches if table is None else table.where(F.col("month").isin(list(months))).unionByName(batches, allowMissingColumns=True)
 
 
@@ -409,23 +433,27 @@ def repair_range(spark: SparkSession, tables: IngestTables, start: str, end: str
     """Take redelivered events of [start, end) out of the stored events and the live metrics.
 
     Of each event, the copy published last stays. The range's metric states are replaced by states of what is left.
-    Both tables are rewritten by month and switched when a month is complete; other minutes keep their states.
-    Batches that arrive later are added as ever. Repairing again changes nothing.
+    In both tables the range is written anew and switched when it is complete, so a repair costs as much as its range
+    has, however much is stored around it. Batches that arrive later are added as ever. Repairing again changes nothing.
     """
     finished = _finished_batches(spark, tables)
-    inside = lambda at: (F.col(at) >= F.lit(start).cast("timestamp")) & (F.col(at) < F.lit(end).cast("timestamp"))
-    touched = months_between_bounds(start, end)
-    months = months_in(read_raw_events(spark, tables).where(touched))
+    months = months_in(read_raw_events(spark, tables).where(months_between_bounds(start, end)))
     if not months:
         return
-    events = _finished_rows(spark, tables.raw_events, tables.compacted_events, months, finished)
-    newest = newest_copies(events.where(inside("event_time")), [F.col(c) for c in ("publish_time", "topic", "partition", "offset")])
-    _fold(events.where(~inside("event_time")).unionByName(newest), months, finished, tables.compacted_events, ["topic", "partition", "offset"])
-    rebuild_states(spark, tables, months, finished, lambda rows, column, within: rows.where(inside(column) if within else ~inside(column)))
+    bounds = spark.range(1).select(*[F.unix_micros(F.lit(t).cast("timestamp")).alias(n) for n, t in (("start", start), ("end", end))]).first()
+
+    def stored() -> DataFrame:
+        events = _finished_rows(spark, tables.raw_events, tables.compacted_events, months, finished)
+        return events.where(_between(events, *bounds))
+
+    newest = newest_copies(stored(), [F.col(c) for c in ("publish_time", "topic", "partition", "offset")])
+    _fold_range(newest, months, finished, *bounds, tables.compacted_events, ["topic", "partition", "offset"])
+    states = rollup.build_states(stored()).withColumn("month", month_of("time_window"))
+    _fold_range(states, months, finished, *bounds, tables.compacted_states, STATE_KEY)
 
 
 def rebuild_states(
-    spark: SparkSession, tables: IngestTables, months: Sequence[int], finished: list[tuple[int, int]], select: Callable[[DataFrame, str, bool], DataFrame],
+    spark: SparkSession, tables: IngestTables, months: Sequence[int], finished: list[Run], select: Callable[[DataFrame, str, bool], DataFrame],
 ) -> None:
     """Replace the states of some minutes by states of the stored events.
 
@@ -435,7 +463,7 @@ def rebuild_states(
     stored = _finished_rows(spark, tables.raw_events, tables.compacted_events, months, finished)
     fresh = rollup.build_states(select(stored, "event_time", True)).withColumn("month", month_of("time_window"))
     kept = rollup.merge_states(select(states, "time_window", False), ["month", *STATE_KEY])
-    _fold(kept.unionByName(fresh), months, finished, tables.compacted_states, STATE_KEY)
+    _fold(kept.unionByName(fresh), dict.fromkeys(months, finished), tables.compacted_states, STATE_KEY)
 
 
 def restore_events(spark: SparkSession, tables: IngestTables, records: DataFrame) -> None:

@@ -69,6 +69,23 @@ def test_repaired_view_keeps_other_minutes(spark, sf_dir):
     assert got == want and got != whole
 
 
+def test_a_repair_writes_its_range_only(spark, sf_dir, scratch):
+    tables = stores.IngestTables(f"{scratch}/live")
+    add_batch(tables, logs.topic_records(spark, sf_dir), 0)
+    for start, end in ((START, END), ("2025-10-31 20:00:00", "2025-10-31 23:00:00"), (START, END)):
+        stores.repair_range(spark, tables, start, end)
+    for path, at in ((tables.compacted_events, "event_time"), (tables.compacted_states, "time_window")):
+        rows = layout.read_table(spark, path).where("folded IS NULL")
+        low, high = rows.agg(F.min(at), F.max(at)).first()
+        assert dt.datetime(2025, 10, 31, 20) <= low and high < dt.datetime.fromisoformat(END)
+    want = logs.events(spark, sf_dir)
+    inside = (F.col("event_time") >= "2025-10-31 20:00:00") & (F.col("event_time") < END)
+    keys = want.where(inside & F.col("event_id").isNotNull()).select("event_id", "event_time").distinct().count()
+    left = keys + want.where(inside & F.col("event_id").isNull()).count() + want.where(~inside).count()
+    assert stores.read_raw_events(spark, tables).count() == left < want.count()
+    assert keyed(rollup.finalize_states(stores.current_states(spark, tables)), STATE_KEY) == keyed(rollup.state_totals(stores.read_raw_events(spark, tables)), STATE_KEY)
+
+
 def test_deduplication_and_counts_run_on_ingested_events(spark, sf_dir, scratch):
     tables = stores.IngestTables(f"{scratch}/live")
     add_batch(tables, logs.topic_records(spark, sf_dir), 0)
