@@ -9,15 +9,15 @@ from tallyflow.operators import insights
 from tallyflow.plans import states as state_plans
 from tallyflow.plans.logs import events, kpi_view_exact
 from tallyflow.plans.store import event_store, write_store_states
-from tallyflow.plans.streams import run_ingest
+from tallyflow.plans.streams import ingest_live
 from tallyflow.operators.store_events import events_from_store
 from tallyflow.session import new_run_dir
 from tallyflow.tables.layout import read_table, table_exists
 from tallyflow.tables.stores import provision_event_store
 
 LATENCY_TARGET_SECONDS = 5.0
-# Records per micro-batch in the latency check, the batch cap of the service being matched.
-LATENCY_BATCH_RECORDS = 5000
+# Seconds over which the latency check publishes the logs.
+LATENCY_REPLAY_SECONDS = 20.0
 
 DEFAULT_AD_HOC_SQL = """
 SELECT k.dimension_channel,
@@ -41,12 +41,17 @@ def event_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.seasonal_forecast(insights.hourly_series(events(spark, tables_dir)))
 
 
-def ingest_latency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per ingest batch: seconds from the batch being picked up to its states being stored and queryable."""
-    run = new_run_dir(spark, "latency")
-    tables = run_ingest(spark, tables_dir, run, batch_records=LATENCY_BATCH_RECORDS)
-    progress = read_table(spark, tables.progress)
-    seconds = (F.unix_micros("written_at") - F.unix_micros("ingest_time")) / F.lit(1_000_000.0)
+def ingest_latency_check(spark: SparkSession, tables_dir: str, replay_seconds: float = LATENCY_REPLAY_SECONDS) -> DataFrame:
+    """Per ingest batch: seconds from its first record being published to its states being stored and queryable.
+
+    The logs are published anew over ``replay_seconds`` while they are ingested.
+    """
+    tables, published = ingest_live(spark, tables_dir, new_run_dir(spark, "latency"), replay_seconds)
+    times = spark.createDataFrame([*published.items()], "file string, published double")
+    files = read_table(spark, tables.progress).select("*", F.explode("input_files").alias("_path"))
+    files = files.withColumn("file", F.element_at(F.split("_path", "/"), -1)).join(F.broadcast(times), "file")
+    progress = files.groupBy("batch_id", "accepted", "rejected", "written_at").agg(F.min("published").alias("published"))
+    seconds = F.unix_micros("written_at") / F.lit(1_000_000.0) - F.col("published")
     return progress.select(
         "batch_id",
         (F.col("accepted") + F.col("rejected")).alias("records"),

@@ -85,6 +85,18 @@ def test_latency_check_covers_every_record(spark, sf_dir):
     assert all(r.seconds_to_queryable > 0 and not math.isnan(r.seconds_to_queryable) for r in rows)
 
 
+def test_latency_counts_from_publishing_and_batches_take_what_has_arrived(spark, scratch):
+    # Made-up records, published all at once: later batches have waited for those before them.
+    records = spark.range(60_000).selectExpr(
+        "'order_topic' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(1761900000 + id) AS publish_time", "CAST('{}' AS BINARY) AS value")
+    records.write.parquet(f"{scratch}/order_topic_log.parquet")
+    records.limit(0).write.parquet(f"{scratch}/payment_topic_log.parquet")
+    rows = sorted(insight_plans.ingest_latency_check(spark, scratch, replay_seconds=0).collect(), key=lambda r: r.batch_id)
+    assert len(rows) == 4 and sum(r.records for r in rows) == 60_000
+    waits = [r.seconds_to_queryable for r in rows]
+    assert 0 < waits[0] and waits == sorted(waits)
+
+
 def test_silent_channels_are_forecast_from_the_newest_hour(spark):
     rows = [("live", dt.datetime(2025, 10, d, 5), 7, 70.0) for d in range(1, 15)] + [("dead", dt.datetime(2025, 10, 1, 6), 9, 9.0)]
     series = spark.createDataFrame(rows, "dimension_channel string, hour_window timestamp, events long, gmv double")
